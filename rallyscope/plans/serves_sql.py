@@ -400,3 +400,13 @@ scored AS (
   SELECT *, {weights_case('pass_outcome', LEGACY)} AS point_probability FROM kept
 )""",
     PROFILE_CTE, grid_cte(h="5.0"), curves_cte()) + best_two_sql()
+
+PLAYER_CURVES_LONG_SQL = _with(*_report_base(), grid_cte(h="5.0"), curves_cte(), _LONG,
+                               "peaks AS (" + peaks_sql("curves", "server") + ")") + """
+SELECT l.server, l.serve_velocity, l.perc_type, l.series_label, l.percentage,
+       (p.server IS NOT NULL) AS is_peak,
+       CASE WHEN p.server IS NOT NULL THEN
+            printf('%.3g', l.percentage * 100) || '% at ' || printf('%.3g', l.serve_velocity)
+            || ' km/h' END AS peak_label
+FROM long l LEFT JOIN peaks p
+  ON l.perc_type = 'point_prob' AND p.server = l.server AND p.serve_velocity = l.serve_velocity"""

@@ -39,6 +39,7 @@ CASES = {
     "nested_curves": (speed.nested_curves, serves_sql.NESTED_CURVES_SQL),
     "sorted_speed_profile": (speed.sorted_speed_profile, serves_sql.SORTED_SPEED_PROFILE_SQL),
     "curves_wide": (speed.curves_wide, serves_sql.CURVES_WIDE_SQL),
+    "player_curves_long": (speed.player_curves_long, serves_sql.PLAYER_CURVES_LONG_SQL),
     "optimal_speed_by_type": (speed.optimal_speed_by_type,
                               serves_sql.OPTIMAL_SPEED_BY_TYPE_SQL),
     "optimal_speed_main_type": (speed.optimal_speed_main_type,
