@@ -41,8 +41,9 @@ def significant_text(c: str | Column, digits: int = 3) -> Column:
     """Number as text with ``digits`` significant digits, no trailing zeros.
 
     ``57.0732`` gives ``'57.1'``, ``63.0`` gives ``'63'``, ``99.96`` gives
-    ``'100'``.  Exact halves round to even (``50.25`` gives ``'50.2'``), as
-    C's ``%.3g`` does.
+    ``'100'``.  Rounding works on the decimal value (binary noise below 1e-6
+    of the last digit is ignored) and exact halves go to even, so ``47.15``
+    gives ``'47.2'`` however the double happens to be stored.
     """
     x = _col(c)
     magnitude = F.floor(F.log10(F.abs(x)))
@@ -50,7 +51,8 @@ def significant_text(c: str | Column, digits: int = 3) -> Column:
     # One branch per possible number of decimals keeps it a plain expression.
     formatted = F.lit(None).cast("string")
     for d in range(9, -1, -1):
-        formatted = F.when(decimals == d, F.format_string(f"%.{d}f", F.bround(x, d))
+        formatted = F.when(decimals == d,
+                           F.format_string(f"%.{d}f", round_half_even(x, d))
                            ).otherwise(formatted)
     stripped = F.when(formatted.contains("."),
                       F.regexp_replace(F.regexp_replace(formatted, "0+$", ""), r"\.$", "")

@@ -4,7 +4,8 @@ Membership is written directly as ``list_contains`` tests on the request's
 lists, and smoothing as a band join, independently of the Spark plans.
 """
 
-from rallyscope.plans.serves_sql import (BASE, _with, curves_cte, grid_cte, peaks_sql)
+from rallyscope.plans.serves_sql import (BASE, _with, curves_cte, grid_cte, label_sql,
+                                         peaks_sql)
 
 VALID_CTE = """
 valid AS (
@@ -63,6 +64,6 @@ SELECT request_id, serve_velocity, 'ace_perc', 'Ace Percentage', ace_perc FROM c
 
 SLICE_PEAKS_SQL = (_with(*_SLICE) + "\nSELECT request_id, serve_velocity, "
                    "point_prob AS percentage, "
-                   "printf('%.3g', point_prob * 100) || '% at ' || printf('%.3g', serve_velocity)"
-                   " || ' km/h' AS peak_label FROM ("
+                   + label_sql("point_prob", "serve_velocity")
+                   + " AS peak_label FROM ("
                    + peaks_sql("curves", "request_id") + ") AS p")

@@ -107,6 +107,22 @@ def curves_cte(profile: str = "profile", grid: str = "grid", keys=("server",),
 )"""
 
 
+def sig_text(expr: str, digits: int = 3) -> str:
+    """Text of a number to ``digits`` significant digits, no trailing zeros."""
+    d = f"greatest(0, {digits - 1} - CAST(floor(log10(abs({expr}))) AS INTEGER))"
+    arms = " ".join(
+        f"WHEN {d} = {k} THEN printf('%.{k}f', round_even(round(({expr}) * {10 ** k}, 6), 0)"
+        f" / {10 ** k})" for k in range(10))
+    text = f"(CASE {arms} END)"
+    stripped = (f"(CASE WHEN contains({text}, '.') THEN "
+                f"regexp_replace(regexp_replace({text}, '0+$', ''), '\\.$', '') ELSE {text} END)")
+    return f"(CASE WHEN ({expr}) = 0 THEN '0' ELSE {stripped} END)"
+
+
+def label_sql(value: str, velocity: str) -> str:
+    return f"{sig_text(value + ' * 100')} || '% at ' || {sig_text(velocity)} || ' km/h'"
+
+
 def _with(*ctes: str) -> str:
     return "WITH " + ",".join(ctes)
 
@@ -406,7 +422,7 @@ PLAYER_CURVES_LONG_SQL = _with(*_report_base(), grid_cte(h="5.0"), curves_cte(),
 SELECT l.server, l.serve_velocity, l.perc_type, l.series_label, l.percentage,
        (p.server IS NOT NULL) AS is_peak,
        CASE WHEN p.server IS NOT NULL THEN
-            printf('%.3g', l.percentage * 100) || '% at ' || printf('%.3g', l.serve_velocity)
-            || ' km/h' END AS peak_label
+            {label} END AS peak_label
 FROM long l LEFT JOIN peaks p
-  ON l.perc_type = 'point_prob' AND p.server = l.server AND p.serve_velocity = l.serve_velocity"""
+  ON l.perc_type = 'point_prob' AND p.server = l.server AND p.serve_velocity = l.serve_velocity
+""".replace("{label}", label_sql("l.percentage", "l.serve_velocity"))
