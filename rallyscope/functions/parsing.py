@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A plain decimal literal surrounded by optional white space.
-NUMBER_PATTERN = r"^\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)\s*$"
+# Characters a plain decimal literal may contain; white space is trimmed first.
+NUMBER_CHARS = "0123456789+-.eE"
+WHITE_SPACE = " \t\n\r\f\u000b"
 
 # Day zero of spreadsheet day serials.
 SERIAL_EPOCH = "1899-12-30"
@@ -27,18 +28,28 @@ def _col(c: str | Column) -> Column:
 
 
 def parse_number(c: str | Column) -> Column:
-    """Text to double; NULL when the trimmed text is not a decimal literal."""
-    text = F.regexp_extract(_col(c), NUMBER_PATTERN, 1)
-    return F.when(text != "", text.cast("double"))
+    """Text to double; NULL unless the trimmed text is a plain decimal literal.
 
+    The text may only hold digits, signs, a point and an exponent marker, so
+    ``NaN``, ``Infinity`` and type suffixes are rejected before ``try_cast``
+    checks the syntax.  Both steps are cheap, code-generated expressions.
+    """
+    text = F.btrim(_col(c), F.lit(WHITE_SPACE))
+    plain = F.length(F.translate(text, NUMBER_CHARS, "")) == 0
+    return F.when(plain & (F.length(text) > 0), text.try_cast("double"))
 
-def parse_whole(c: str | Column) -> Column:
-    """Text to int when it is a whole number (``'7.0'`` is 7), else NULL."""
-    value = parse_number(c)
+
+def whole_number(value: Column) -> Column:
+    """A parsed double to int when it is whole and fits, else NULL."""
     return F.when((value == F.floor(value)) & (F.abs(value) <= _INT_LIMIT),
                   value.cast("int"))
 
 
+def parse_whole(c: str | Column) -> Column:
+    """Text to int when it is a whole number (``'7.0'`` is 7), else NULL."""
+    return whole_number(parse_number(c))
+
+
 def serial_to_date(c: str | Column) -> Column:
     """Spreadsheet day serial text to a date; the fraction of a day is dropped."""
     value = parse_number(c)

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rallyscope.functions.parsing import (normalize_serve_type, not_in, parse_flag,
-                                          parse_number, parse_whole, serial_to_date)
+                                          parse_number, parse_whole, serial_to_date,
+                                          whole_number)
 from rallyscope.operators.dedupe import latest_rows
 from rallyscope.presets import EXCLUDED_SERVERS
 
@@ -28,14 +29,20 @@ LEGACY_CLEAN_COLUMNS = [
 
 
 def with_typed_columns(df: DataFrame) -> DataFrame:
-    """Parse the numeric text columns and normalise ``serve_type`` in place."""
-    return df.withColumns({
-        "server": parse_whole("server"),
+    """Parse the numeric text columns and normalise ``serve_type`` in place.
+
+    Each text is parsed once into a double in a lower projection; the whole
+    number checks then read that double instead of re-parsing the text.
+    """
+    whole = ["server", "server_position", "reciever_position"]
+    parsed = df.withColumns({f"_num_{c}": parse_number(c) for c in whole})
+    return parsed.withColumns({
+        "server": whole_number(F.col("_num_server")),
         "serve_type": normalize_serve_type("serve_type"),
         "serve_speed": parse_number("serve_speed"),
-        "server_position": parse_whole("server_position"),
-        "reciever_position": parse_whole("reciever_position"),
-    })
+        "server_position": whole_number(F.col("_num_server_position")),
+        "reciever_position": whole_number(F.col("_num_reciever_position")),
+    }).drop(*[f"_num_{c}" for c in whole])
 
 
 def keep_servers(df: DataFrame, excluded=EXCLUDED_SERVERS) -> DataFrame:
