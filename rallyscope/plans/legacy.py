@@ -9,11 +9,12 @@ one-hot design rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rallyscope.functions.parsing import parse_flag, parse_number, parse_whole
 from rallyscope.operators.cleaning import clean_legacy, keep_servers, legacy_typed
+from rallyscope.operators.features import level_table
 from rallyscope.operators.reshape import to_long
 from rallyscope.operators.sampling import exact_sample_flag, ordered_row_ids
 from rallyscope.operators.smoothing import CURVE_RATES, kernel_smooth
@@ -99,27 +100,6 @@ def model_frame(spark: SparkSession, root: str) -> DataFrame:
                            "serve_tape", "seam_positioning", "label")
 
 
-def level_table(frame: DataFrame, columns: list[str]) -> DataFrame:
-    """Sorted levels of each categorical column; index 1 is the baseline.
-
-    A column whose levels all read as numbers sorts numerically, any other
-    by code point.  The table has one row per distinct value, so it is small
-    and safe to collect.
-    """
-    cells = frame.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("level"))
-        for c in columns])).alias("_c")).select("_c.*")
-    levels = cells.filter(F.col("level").isNotNull()).distinct()
-    numeric = F.min(parse_number("level").isNotNull().cast("int")).over(
-        Window.partitionBy("column_name")) == 1
-    levels = levels.withColumn("_numeric", numeric)
-    w = Window.partitionBy("column_name").orderBy(
-        F.when(F.col("_numeric"), parse_number("level")).asc_nulls_last(), F.col("level"))
-    return (levels.withColumn("level_index", F.row_number().over(w).cast("int"))
-                  .select("column_name", "level", "level_index",
-                          (F.col("level_index") == 1).alias("is_baseline")))
-
-
 def factor_levels(spark: SparkSession, root: str) -> DataFrame:
     """Level table of every categorical modelling column."""
     return level_table(model_frame(spark, root), FACTOR_COLUMNS)
