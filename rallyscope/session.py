@@ -41,14 +41,19 @@ def build_session(master: str = "local[*]", app_name: str = "rallyscope",
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder for checkpoints and intermediate tables."""
+    """The cluster-wide folder for checkpoints and intermediate tables.
+
+    This is ``spark.checkpoint.dir`` as the cluster sets it.  When a session
+    has none (a bare local session), a folder under the SQL warehouse - the
+    place the session already writes managed tables - is set instead.
+    """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every "
-            "executor can reach before running jobs that cut lineage")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        path = f"{warehouse.rstrip('/')}/_checkpoints"
+        spark.conf.set("spark.checkpoint.dir", path)
     return path.rstrip("/")
 
 
