@@ -39,12 +39,26 @@ from rallyscope.presets import CURRENT
 from rallyscope.sources.tables import SERVE_LOG
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+
+
 def serve_stream(spark: SparkSession, source: str, files_per_batch: int | None = None
                  ) -> DataFrame:
-    """The serve log read as a stream of new files, with the declared schema."""
+    """The serve log read as a stream of new files, with the declared schema.
+
+    ``source`` is a folder that receives new Parquet files, or a single
+    Parquet file (then its folder is watched for that file name only).
+    """
     reader = spark.readStream.schema(SERVE_LOG)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if _is_file(spark, source):
+        parent, name = source.rstrip("/").rsplit("/", 1)
+        return reader.option("pathGlobFilter", name).parquet(parent)
     return reader.parquet(source)
 
 
