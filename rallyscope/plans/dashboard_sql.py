@@ -4,8 +4,8 @@ Membership is written directly as ``list_contains`` tests on the request's
 lists, and smoothing as a band join, independently of the Spark plans.
 """
 
-from rallyscope.plans.serves_sql import (BASE, _with, curves_cte, grid_cte, label_sql,
-                                         peaks_sql)
+from rallyscope.plans.serves_sql import (BASE, _with, best_two_sql, curves_cte, grid_cte,
+                                         label_sql, peaks_sql)
 
 VALID_CTE = """
 valid AS (
@@ -67,3 +67,5 @@ SLICE_PEAKS_SQL = (_with(*_SLICE) + "\nSELECT request_id, serve_velocity, "
                    + label_sql("point_prob", "serve_velocity")
                    + " AS peak_label FROM ("
                    + peaks_sql("curves", "request_id") + ") AS p")
+
+SLICE_OPTIMAL_SPEED_SQL = _with(*_SLICE) + best_two_sql(keys="request_id")
