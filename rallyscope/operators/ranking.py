@@ -40,7 +40,8 @@ def alternate_slots(rows: DataFrame, keys: list[str], value: str = "point_prob",
 
 
 def best_two(curves: DataFrame, keys: list[str], value: str = "point_prob",
-             x: str = "serve_velocity", with_second: bool = True) -> DataFrame:
+             x: str = "serve_velocity", with_second: bool = True,
+             carry: list[str] | None = None) -> DataFrame:
     """One row per group: the best and second-best grid points.
 
     Points rank by value (rounded for comparison) descending with NULLs last,
@@ -48,20 +49,22 @@ def best_two(curves: DataFrame, keys: list[str], value: str = "point_prob",
     to whole km/h, probabilities to three places, with a +/- 2 km/h range.
     """
     w = Window.partitionBy(*keys).orderBy(_compare(value).desc_nulls_last(), F.col(x).asc())
-    ranked = (curves.select(*keys, x, value)
+    kept = list(carry or [])
+    ranked = (curves.select(*keys, x, value, *kept)
                     .withColumn("_pos", F.row_number().over(w))
                     .filter(F.col("_pos") <= (2 if with_second else 1)))
 
     def pick(pos: int, c: str):
         return F.max(F.when(F.col("_pos") == pos, F.col(c)))
 
-    agg = [pick(1, x).alias("_v1"), pick(1, value).alias("_p1")]
+    agg = [pick(1, x).alias("_v1"), pick(1, value).alias("_p1"),
+           *[F.max(c).alias(c) for c in kept]]
     if with_second:
         agg += [pick(2, x).alias("_v2"), pick(2, value).alias("_p2"),
                 F.max(F.col("_pos")).alias("_npos")]
     best = ranked.groupBy(*keys).agg(*agg)
     v1 = round_half_even("_v1", 0)
-    cols = [*keys, v1.alias("optimal_serve_velocity"),
+    cols = [*keys, *kept, v1.alias("optimal_serve_velocity"),
             round_half_even("_p1", 3).alias("optimal_point_prob"),
             range_label(v1).alias("optimal_velocity_range")]
     if with_second:

@@ -77,15 +77,18 @@ def smoothing_grid(profile: DataFrame, keys: list[str], x: str = "serve_speed",
 
 def kernel_smooth(profile: DataFrame, keys: list[str], rates: dict[str, str],
                   bandwidth: float | str, x: str = "serve_speed",
-                  out: str = "serve_velocity") -> DataFrame:
+                  out: str = "serve_velocity", carry: list[str] | None = None) -> DataFrame:
     """Smooth each ``rates`` column (input name -> output name) per group.
 
     ``bandwidth`` is a number, or the name of a column of ``profile`` that
-    is constant within each group (as for per-request slices).  Returns one
-    row per grid point: ``keys``, ``j``, ``out`` and the smoothed rates.
+    is constant within each group (as for per-request slices).  ``carry``
+    names further per-group constants to keep.  Returns one row per grid
+    point: ``keys``, ``j``, ``out``, the carried columns and the smoothed
+    rates.
     """
     ys = list(rates)
-    cols = [*keys, x, *ys] + ([bandwidth] if isinstance(bandwidth, str) else [])
+    kept = list(carry or [])
+    cols = [*keys, x, *ys] + ([bandwidth] if isinstance(bandwidth, str) else []) + kept
     bounded = _with_bounds(profile.select(*cols), keys, x)
 
     sigma = F.lit(KERNEL_SCALE) * _bandwidth(bandwidth)
@@ -102,18 +105,19 @@ def kernel_smooth(profile: DataFrame, keys: list[str], rates: dict[str, str],
     tagged = F.concat(
         F.transform(reachable, lambda j: F.struct(j.alias("j"), F.lit(True).alias("c"))),
         F.array(F.struct((F.col("_r") - 1).cast("int").alias("j"), F.lit(False).alias("c"))))
-    pairs = bounded.select(*keys, x, *ys, "_lo", "_hi", "_n",
+    pairs = bounded.select(*keys, x, *ys, *kept, "_lo", "_hi", "_n",
                            sigma.alias("_sigma"), reach.alias("_reach"),
                            F.explode(tagged).alias("_t"))
     g = _grid_value(F.col("_t.j"))
-    pairs = pairs.select(*keys, F.col("_t.j").alias("j"), g.alias(out), x, *ys,
+    pairs = pairs.select(*keys, F.col("_t.j").alias("j"), g.alias(out), x, *ys, *kept,
                          F.col("_t.c").alias("_c"), "_sigma", "_reach")
     in_reach = F.col("_c") & (F.abs(F.col(x) - F.col(out)) <= F.col("_reach"))
     weight = F.when(in_reach, F.exp(F.lit(-0.5) * F.pow((F.col(x) - F.col(out))
                                                         / F.col("_sigma"), 2)))
     sums = [F.sum(weight).alias("_wsum")]
     sums += [F.sum(weight * F.col(y)).alias(f"_wy_{i}") for i, y in enumerate(ys)]
-    agg = pairs.groupBy(*keys, "j").agg(F.max(out).alias(out), *sums)
-    return agg.select(*keys, "j", out,
+    agg = pairs.groupBy(*keys, "j").agg(F.max(out).alias(out),
+                                        *[F.max(c).alias(c) for c in kept], *sums)
+    return agg.select(*keys, "j", out, *kept,
                       *[F.try_divide(F.col(f"_wy_{i}"), F.col("_wsum")).alias(name)
                         for i, name in enumerate(rates.values())])

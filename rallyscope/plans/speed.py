@@ -8,21 +8,20 @@ bounded by (groups x distinct speeds).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rallyscope.functions.labels import peak_label
-from rallyscope.operators.peaks import local_peaks
-from rallyscope.operators.profiles import score, speed_profile
-from rallyscope.operators.ranking import (alternate_slots, best_two, most_frequent,
-                                          top_k_with_ties)
-from rallyscope.operators.reshape import nest_curve, to_long, to_wide
+from rallyscope.functions.labels import peak_label, series_label
+from rallyscope.functions.parsing import not_in
+from rallyscope.operators.peaks import local_peaks, mark_peaks
+from rallyscope.operators.profiles import point_probability, score, speed_profile
+from rallyscope.operators.ranking import alternate_slots, best_two, top_k_with_ties
+from rallyscope.operators.reshape import RATE_SERIES, nest_curve, to_wide
 from rallyscope.operators.sampling import ordered_row_ids
 from rallyscope.operators.smoothing import CURVE_RATES, kernel_smooth, smoothing_grid
 from rallyscope.plans.serves import clean_serves
 from rallyscope.presets import CURRENT, REPORT, Preset
 from rallyscope.sources.tables import read_table
-from rallyscope.functions.parsing import not_in
 
 
 def profile_of(clean: DataFrame, keys: list[str], weights: dict) -> DataFrame:
@@ -76,18 +75,20 @@ def earn_curve_peaks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def player_curves_long(spark: SparkSession, root: str) -> DataFrame:
-    """All players' curves in long form (report weights, h = 5), peaks labelled."""
-    curves = player_speed_curves(spark, root, REPORT)
-    long = to_long(curves, ["server", "serve_velocity"])
-    peaks = (local_peaks(curves.select("server", "serve_velocity", "point_prob"), ["server"])
-             .select("server", "serve_velocity", F.lit("point_prob").alias("perc_type"),
-                     F.lit(True).alias("_peak")))
-    out = long.join(peaks, ["server", "serve_velocity", "perc_type"], "left")
-    is_peak = F.coalesce(F.col("_peak"), F.lit(False))
-    return out.select("server", "serve_velocity", "perc_type", "series_label", "percentage",
-                      is_peak.alias("is_peak"),
-                      F.when(is_peak, peak_label("percentage", "serve_velocity"))
-                      .alias("peak_label"))
+    """All players' curves in long form (report weights, h = 5), peaks labelled.
+
+    Peaks are flagged on the wide curves with a window, then the three rates
+    are unpivoted, so the curves are computed once and never joined back.
+    """
+    curves = mark_peaks(player_speed_curves(spark, root, REPORT), ["server"], name="_peak")
+    long = (curves.unpivot(["server", "serve_velocity", "_peak"], RATE_SERIES,
+                           "perc_type", "percentage")
+            .withColumn("series_label", series_label("perc_type")))
+    is_peak = (F.col("perc_type") == "point_prob") & F.col("_peak")
+    return long.select("server", "serve_velocity", "perc_type", "series_label", "percentage",
+                       is_peak.alias("is_peak"),
+                       F.when(is_peak, peak_label("percentage", "serve_velocity"))
+                       .alias("peak_label"))
 
 
 def curves_wide(spark: SparkSession, root: str) -> DataFrame:
@@ -110,32 +111,48 @@ def sorted_speed_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def optimal_speed_by_type(spark: SparkSession, root: str) -> DataFrame:
-    """Best smoothed speed for every (player, serve type) pair."""
+    """Best smoothed speed for every (player, serve type) pair.
+
+    The pair's serve count is summed from its profile with a window in the
+    smoother's own partitioning, so the log is read once.
+    """
     keys = ["server", "serve_type"]
-    clean = clean_serves(spark, root)
-    profile = profile_of(clean, keys, CURRENT.weights)
-    best = best_two(curves_of(profile, keys, CURRENT.bandwidth), keys, with_second=False)
-    serves = clean.groupBy(*keys).agg(F.count(F.lit(1)).alias("serves"))
-    b, s = best.alias("b"), serves.alias("s")
-    cond = [F.col(f"b.{k}").eqNullSafe(F.col(f"s.{k}")) for k in keys]
-    return b.join(s, cond, "inner").select(
-        "b.server", "b.serve_type", "s.serves", "b.optimal_serve_velocity",
-        "b.optimal_point_prob", "b.optimal_velocity_range")
-
-
-def main_type_clean(clean: DataFrame) -> DataFrame:
-    """Serves of each player's most-used type(s), NULL type matching NULL."""
-    main = most_frequent(clean, ["server"], "serve_type").select("server", "serve_type")
-    c, m = clean.alias("c"), main.alias("m")
-    cond = [F.col("c.server").eqNullSafe(F.col("m.server")),
-            F.col("c.serve_type").eqNullSafe(F.col("m.serve_type"))]
-    return c.join(m, cond, "left_semi")
+    profile = profile_of(clean_serves(spark, root), keys, CURRENT.weights)
+    profile = profile.withColumn("serves", F.sum("serves").over(Window.partitionBy(*keys)))
+    curves = kernel_smooth(profile, keys, CURVE_RATES, CURRENT.bandwidth, carry=["serves"])
+    return best_two(curves, keys, with_second=False, carry=["serves"])
+
+
+def main_type_profile(clean: DataFrame, weights: dict) -> DataFrame:
+    """Per-speed profile of each player's most-used serve type(s), in one pass.
+
+    Partial sums are kept per (player, type, speed); type totals and the
+    per-player maximum come from windows over that small table, and the kept
+    types are summed back per (player, speed).  The serve rows are read and
+    shuffled once, and no window ever spans one player's serves.
+    """
+    p = point_probability("pass_outcome", weights)
+    sums = (clean.groupBy("server", "serve_type", "serve_speed")
+            .agg(F.count(F.lit(1)).alias("_n"), F.sum(p).alias("_p"),
+                 F.count_if(p == 0.0).alias("_err"), F.count_if(p == 1.0).alias("_ace")))
+    by_type = Window.partitionBy("server", "serve_type")
+    by_player = Window.partitionBy("server")
+    sums = sums.withColumn("_type_n", F.sum("_n").over(by_type))
+    sums = sums.withColumn("_top", F.max("_type_n").over(by_player))
+    kept = sums.filter(F.col("_type_n") == F.col("_top"))
+    per = (kept.groupBy("server", "serve_speed")
+           .agg(F.sum("_n").alias("serves"), F.sum("_p").alias("_p"),
+                F.sum("_err").alias("_err"), F.sum("_ace").alias("_ace")))
+    return per.select("server", "serve_speed", "serves",
+                      (F.col("_p") / F.col("serves")).alias("avg_prob"),
+                      (F.col("_err") / F.col("serves")).alias("avg_err_perc"),
+                      (F.col("_ace") / F.col("serves")).alias("avg_ace_perc"))
 
 
 def optimal_speed_main_type(spark: SparkSession, root: str) -> DataFrame:
     """Optimal speeds on each player's main serve type (report constants)."""
     clean = clean_serves(spark, root).filter(not_in("server", REPORT.excluded_servers))
-    profile = profile_of(main_type_clean(clean), ["server"], REPORT.weights)
+    profile = main_type_profile(clean, REPORT.weights)
     return best_two(curves_of(profile, ["server"], REPORT.bandwidth), ["server"])
 
 
