@@ -166,27 +166,34 @@ def validate_serve_log(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upload_quality_report(spark: SparkSession, root: str) -> DataFrame:
-    """Per workbook: stored rows, exact repeats, corrected serves, rejected serves."""
+    """Per workbook: stored rows, exact repeats, corrected serves, rejected serves.
+
+    One chain over the log: rows collapse to (file, serve, version) with a
+    copy count - a map-side combined aggregate, so even a serve re-uploaded
+    millions of times costs one row per task - then a window over each
+    serve's few versions marks the latest one and whether cleaning rejects
+    it, and two small aggregates roll that up per file.
+    """
     raw = serve_log(spark, root)
     versions = (raw.groupBy("source_file", "serve_id", "recorded_at")
-                .agg(F.count(F.lit(1)).alias("_copies")))
-    per_serve = (versions.groupBy("source_file", "serve_id")
-                 .agg(F.sum("_copies").alias("_rows"),
-                      F.count(F.lit(1)).alias("_versions")))
+                .agg(F.count(F.lit(1)).alias("_copies"),
+                     F.max("server").alias("server"), F.max("serve_speed").alias("serve_speed")))
+    newest = Window.partitionBy("serve_id").orderBy(F.col("recorded_at").desc())
+    marked = versions.withColumn(
+        "_rejected", ((F.row_number().over(newest) == 1)
+                      & rejection_reason().isNotNull()).cast("int"))
+    per_serve = (marked.groupBy("source_file", "serve_id")
+                 .agg(F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_versions"),
+                      F.max("_rejected").alias("_rejected")))
     per_file = (per_serve.groupBy("source_file")
-                .agg(F.sum("_rows").alias("rows"),
-                     F.sum("_versions").alias("_pairs"),
-                     F.count_if(F.col("_versions") > 1).alias("corrected_serves")))
-    latest = latest_rows(raw)
-    rejected = (latest.select("source_file", "server", "serve_speed")
-                .filter(rejection_reason().isNotNull())
-                .groupBy("source_file").agg(F.count(F.lit(1)).alias("rejected_serves")))
-    return (per_file.join(rejected, "source_file", "left")
-            .select("source_file", F.col("rows").cast("bigint").alias("rows"),
-                    (F.col("rows") - F.col("_pairs")).cast("bigint").alias("repeated_rows"),
-                    F.col("corrected_serves").cast("bigint").alias("corrected_serves"),
-                    F.coalesce(F.col("rejected_serves"), F.lit(0)).cast("bigint")
-                    .alias("rejected_serves")))
+                .agg(F.sum("_rows").alias("rows"), F.sum("_versions").alias("_pairs"),
+                     F.count_if(F.col("_versions") > 1).alias("corrected_serves"),
+                     F.sum("_rejected").alias("rejected_serves")))
+    return per_file.select(
+        "source_file", F.col("rows").cast("bigint").alias("rows"),
+        (F.col("rows") - F.col("_pairs")).cast("bigint").alias("repeated_rows"),
+        F.col("corrected_serves").cast("bigint").alias("corrected_serves"),
+        F.col("rejected_serves").cast("bigint").alias("rejected_serves"))
 
 
 def player_match_summary(spark: SparkSession, root: str) -> DataFrame:
