@@ -165,11 +165,17 @@ def _deltas(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator
                                           "d_err", "d_ace"])
 
 
+def _version(c: str):
+    """Microseconds from 1970 to the wall-clock time ``c``; needs no time zone."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_diff("MICROSECOND", epoch, F.col(c))
+
+
 def profile_deltas(stream: DataFrame, weights: dict | None = None) -> DataFrame:
     """Stream of profile changes, one retraction and one insertion per new version."""
     typed = stream.select(
         "serve_id",
-        F.unix_micros(F.col("recorded_at").cast("timestamp")).alias("version"),
+        _version("recorded_at").alias("version"),
         rejection_reason().isNull().alias("counted"),
         parse_whole("server").alias("server"),
         parse_number("serve_speed").alias("serve_speed"),
