@@ -134,3 +134,18 @@ def test_smoothed_values_stay_within_input_range(spark, rows, h):
     for r in curves:
         if r["point_prob"] is not None:
             assert lo - 1e-12 <= r["point_prob"] <= hi + 1e-12
+
+
+def test_wide_form_undoes_long_form(spark, tiny_root):
+    from rallyscope.operators.reshape import to_long, to_wide
+    from rallyscope.plans.speed import player_speed_curves
+    from rallyscope.presets import REPORT
+    from tests.oracle import rows_of_spark
+    curves = player_speed_curves(spark, tiny_root, REPORT)
+    keys = ["server", "serve_velocity"]
+    back = to_wide(to_long(curves, keys), keys).select(*curves.columns)
+    assert rows_of_spark(back) == rows_of_spark(curves)
+    long = to_long(curves, keys)
+    assert long.count() == 3 * curves.count()
+    assert long.filter(F.col("percentage").isNull()).count() == \
+        3 * curves.filter(F.col("point_prob").isNull()).count()
