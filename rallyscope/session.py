@@ -32,6 +32,7 @@ def build_session(master: str = "local[*]", app_name: str = "rallyscope",
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     spark = builder.getOrCreate()
     if checkpoint_dir and not spark.conf.get("spark.checkpoint.dir", None):
