@@ -30,13 +30,17 @@ def _col(c: str | Column) -> Column:
 def parse_number(c: str | Column) -> Column:
     """Text to double; NULL unless the trimmed text is a plain decimal literal.
 
-    The text may only hold digits, signs, a point and an exponent marker, so
-    ``NaN``, ``Infinity`` and type suffixes are rejected before ``try_cast``
-    checks the syntax.  Both steps are cheap, code-generated expressions.
+    The text may only hold digits, signs, a point, an exponent marker and
+    white space, so ``NaN``, ``Infinity`` and type suffixes are rejected
+    before ``try_cast`` checks the syntax.  The cast itself trims outer white
+    space and rejects inner white space and empty text, so no separate trim
+    is needed.  The input is referenced only twice: filters that Catalyst
+    pushes below the projection inline this expression, and filters do not
+    share common subexpressions.
     """
-    text = F.btrim(_col(c), F.lit(WHITE_SPACE))
-    plain = F.length(F.translate(text, NUMBER_CHARS, "")) == 0
-    return F.when(plain & (F.length(text) > 0), text.try_cast("double"))
+    text = _col(c)
+    plain = F.length(F.translate(text, NUMBER_CHARS + WHITE_SPACE, "")) == 0
+    return F.when(plain, text.try_cast("double"))
 
 
 def whole_number(value: Column) -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rallyscope.functions.parsing import (normalize_serve_type, not_in, parse_flag,
+from rallyscope.functions.parsing import (normalize_serve_type, parse_flag,
                                           parse_number, parse_whole, serial_to_date,
                                           whole_number)
 from rallyscope.operators.dedupe import latest_rows
@@ -46,9 +46,14 @@ def with_typed_columns(df: DataFrame) -> DataFrame:
 
 
 def keep_servers(df: DataFrame, excluded=EXCLUDED_SERVERS) -> DataFrame:
-    """Drop rows without a team server or without a speed."""
-    return df.filter(F.col("server").isNotNull() & not_in("server", excluded)
-                     & F.col("serve_speed").isNotNull())
+    """Drop rows without a team server or without a speed.
+
+    Each column appears once in the condition (``NOT IN`` of a NULL server
+    is NULL, which the ``coalesce`` turns into a drop), because Catalyst
+    inlines the parsing expressions into this filter.
+    """
+    team_server = F.coalesce(~F.col("server").isin(list(excluded)), F.lit(False))
+    return df.filter(team_server & F.col("serve_speed").isNotNull())
 
 
 def clean_current(latest: DataFrame, excluded=EXCLUDED_SERVERS,

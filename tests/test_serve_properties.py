@@ -10,7 +10,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from rallyscope.functions.labels import peak_label, range_label, round_half_even
-from rallyscope.functions.parsing import parse_number, parse_whole, serial_to_date
+from rallyscope.functions.parsing import (NUMBER_CHARS, WHITE_SPACE, parse_number,
+                                          parse_whole, serial_to_date)
 from rallyscope.operators.peaks import local_peaks
 from rallyscope.operators.ranking import best_two, top_k_with_ties
 from rallyscope.plans import serves
@@ -83,6 +84,28 @@ def test_text_parsing_rules(spark):
                    (-1, -1.0), (100, 100.0), (None, None), (3, 3.0)]
 
 
+def _plain_number(text):
+    """The parse rule stated directly: trim, allowed characters only, then a float."""
+    if text is None:
+        return None
+    body = text.strip(WHITE_SPACE)
+    if not body or any(ch not in NUMBER_CHARS for ch in body):
+        return None
+    try:
+        return float(body)
+    except ValueError:
+        return None
+
+
+@given(st.lists(st.text(alphabet="0123456789+-.eE \t\n\u000b\u00a0xn", max_size=6),
+                min_size=1, max_size=300))
+@settings(max_examples=15, deadline=None)
+def test_number_parsing_matches_the_rule(spark, texts):
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = [r["n"] for r in df.select("i", parse_number("t").alias("n")).orderBy("i").collect()]
+    assert got == [_plain_number(t) for t in texts]
+
+
 def test_day_serials_and_rounding(spark):
     df = spark.createDataFrame([("45292",), ("45292.75",), ("x",), ("NaN",)], "d string")
     dates = [r[0] for r in df.select(serial_to_date("d")).collect()]
