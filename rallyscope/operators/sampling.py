@@ -2,9 +2,10 @@
 
 A ``row_number()`` over an unpartitioned window pulls every row into one
 task.  Instead, rows are cut into ordered buckets (bucket boundaries are a
-handful of quantiles fixed on the driver as literals), numbered within their
-bucket, and shifted by the running count of the buckets before them.  Only
-the bucket counts travel to the driver.
+handful of quantiles fixed on the driver as literals, refined on the second
+order column for a hot first value), numbered within their bucket, and
+shifted by the running count of the buckets before them.  Only the bucket
+counts travel to the driver.
 
 The exact sample follows the same idea: every row gets a seeded hash, the
 rows are bucketed by hash prefix, whole buckets below the cut are kept, and
@@ -33,23 +34,45 @@ def _offsets_expr(bucket: Column, counts: list[tuple[int, int]]) -> Column:
     return F.element_at(F.create_map(*pairs), bucket)
 
 
+def _interval_index(cuts: list[float], value: Column) -> Column:
+    """How many of the ascending literal ``cuts`` lie strictly below ``value``."""
+    if not cuts:
+        return F.lit(0)
+    arr = F.array(*[F.lit(float(c)) for c in cuts])
+    return F.size(F.filter(arr, lambda c: c < value))
+
+
 def ordered_row_ids(df: DataFrame, order: list[str], name: str = "row_id",
                     buckets: int = 64) -> DataFrame:
     """Add ``name`` = 1..N following ascending ``order`` (no NULLs expected).
 
-    Rows equal in the first order column share a bucket, so the numbering
-    is exact; the first column should not be dominated by a single value.
+    Rows are cut into ordered intervals of the first order column.  A value
+    of that column that holds a large share of the rows shows up as a cut
+    repeated in the quantiles; its rows are cut again by quantiles of the
+    second order column, so one hot value never becomes one task.  Every
+    bucket is an interval of the full order, which keeps the numbering exact.
     """
     first = order[0]
     probs = [i / buckets for i in range(1, buckets)]
-    cuts = df.agg(F.percentile_approx(F.col(first).cast("double"), probs, 10000)
-                  .alias("q")).first()["q"] or []
-    cuts = sorted(set(float(c) for c in cuts if c is not None))
-    if cuts:
-        arr = F.array(*[F.lit(c) for c in cuts])
-        bucket = F.size(F.filter(arr, lambda c: c < F.col(first).cast("double")))
-    else:
-        bucket = F.lit(0)
+    quantiles = [float(c) for c in (df.agg(
+        F.percentile_approx(F.col(first).cast("double"), probs, 10000).alias("q"))
+        .first()["q"] or []) if c is not None]
+    cuts = sorted(set(quantiles))
+    x = F.col(first).cast("double")
+    bucket = _interval_index(cuts, x) * (buckets + 1)
+    hot = sorted({c for c in quantiles if quantiles.count(c) > 1})
+    if hot and len(order) > 1:
+        y = F.col(order[1]).cast("double")
+        sub = (df.filter(x.isin(hot))
+                 .groupBy(x.alias("_v"))
+                 .agg(F.percentile_approx(y, probs, 10000).alias("q"))
+                 .collect())
+        inner = F.lit(0)
+        for r in sub:
+            sub_cuts = sorted(set(float(c) for c in (r["q"] or []) if c is not None))
+            inner = F.when(x == F.lit(float(r["_v"])), 1 + _interval_index(sub_cuts, y)
+                           ).otherwise(inner)
+        bucket = bucket + inner
     tagged = df.withColumn("_bucket", bucket.cast("int"))
     counts = [(r["_bucket"], r["n"]) for r in
               tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("n")).collect()]
