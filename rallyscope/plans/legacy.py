@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rallyscope.functions.parsing import parse_flag, parse_number, parse_whole
-from rallyscope.operators.cleaning import clean_legacy, keep_servers, legacy_typed
+from rallyscope.operators.cleaning import clean_legacy, keep_servers, legacy_typed, quarantine
 from rallyscope.operators.features import level_table
 from rallyscope.operators.reshape import to_long
 from rallyscope.operators.sampling import exact_sample_flag, ordered_row_ids
@@ -42,6 +42,17 @@ def clean_legacy_serves(spark: SparkSession, root: str) -> DataFrame:
     return clean_legacy(legacy_log(spark, root))
 
 
+def quarantine_legacy_serves(spark: SparkSession, root: str) -> DataFrame:
+    """Legacy rows that the legacy cleaning drops, with the first reason.
+
+    The same rules as for the current log (server not a whole number,
+    server 0 or 99, speed not a number), applied to every legacy row; the
+    legacy sheet holds one row per serve, so nothing is superseded.  Together
+    with ``clean_legacy_serves`` it accounts for every legacy row.
+    """
+    return quarantine(legacy_log(spark, root))
+
+
 def unify_serve_logs(spark: SparkSession, root: str) -> DataFrame:
     """Current and legacy clean serves in one table, tagged by source."""
     common = ["serve_id", "server", "serve_type", "serve_speed", "server_position",

@@ -35,6 +35,15 @@ lclean AS (
 
 CLEAN_LEGACY_SERVES_SQL = _with(LEGACY_TYPED_CTE, _lclean()) + "\nSELECT * FROM lclean"
 
+QUARANTINE_LEGACY_SERVES_SQL = f"""
+SELECT serve_id, reason, server, serve_speed FROM (
+  SELECT serve_id, server, serve_speed,
+         CASE WHEN {_whole('server')} IS NULL THEN 'bad_server'
+              WHEN {_whole('server')} IN (0, 99) THEN 'excluded_server'
+              WHEN {_num('serve_speed')} IS NULL THEN 'bad_speed' END AS reason
+  FROM legacy_serve_log) AS q
+WHERE reason IS NOT NULL"""
+
 UNIFY_SERVE_LOGS_SQL = (
     "WITH cur AS (" + CLEAN_SERVES_SQL.replace("WITH ", "WITH ", 1) + "), "
     + LEGACY_TYPED_CTE + "," + _lclean() + """

@@ -12,6 +12,8 @@ from tests.oracle import assert_matches
 
 CASES = {
     "clean_legacy_serves": (legacy.clean_legacy_serves, legacy_sql.CLEAN_LEGACY_SERVES_SQL),
+    "quarantine_legacy_serves": (legacy.quarantine_legacy_serves,
+                                 legacy_sql.QUARANTINE_LEGACY_SERVES_SQL),
     "unify_serve_logs": (legacy.unify_serve_logs, legacy_sql.UNIFY_SERVE_LOGS_SQL),
     "missing_rate_by_type": (legacy.missing_rate_by_type, legacy_sql.MISSING_RATE_BY_TYPE_SQL),
     "seam_zone": (legacy.seam_zone, legacy_sql.SEAM_ZONE_SQL),
@@ -62,3 +64,11 @@ def test_design_matrix_shape(spark, small_root):
     first = dm.first()
     assert first["label"] in (0.0, 1.0)
     assert set(r["split"] for r in dm.select("split").distinct().collect()) <= {"train", "test"}
+
+
+def test_clean_and_quarantined_legacy_rows_cover_the_sheet(spark, odd_root):
+    total = legacy.legacy_log(spark, odd_root).count()
+    kept = legacy.clean_legacy_serves(spark, odd_root).count()
+    rejected = legacy.quarantine_legacy_serves(spark, odd_root)
+    assert kept + rejected.count() == total
+    assert rejected.select("serve_id").distinct().count() == rejected.count()
