@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rallyscope.session import scratch_path
 from rallyscope.sources.tables import table_path
-from rallyscope.streaming.serve_stream import (current_clean, current_profile, current_rows,
-                                               stream_clean, stream_latest, stream_profile)
+from rallyscope.streaming.serve_stream import (current_clean, current_profile,
+                                               current_quarantine, current_rows, stream_clean,
+                                               stream_latest, stream_profile)
 
 
 def stream_latest_serves(spark: SparkSession, root: str) -> DataFrame:
@@ -35,6 +36,18 @@ def stream_clean_serves(spark: SparkSession, root: str) -> DataFrame:
         "recorded_at")
 
 
+def stream_quarantine_serves(spark: SparkSession, root: str) -> DataFrame:
+    """Serves whose latest streamed version cleaning rejects, with the reason.
+
+    Kept by the same cleaning stream as ``stream_clean_serves``: a
+    correction that fixes a rejected serve removes it from this table, and
+    one that breaks an accepted serve adds it.
+    """
+    work = scratch_path(spark, "clean-serves-stream")
+    stream_clean(spark, table_path(root, "serve_log"), f"{work}/store", f"{work}/checkpoint")
+    return current_quarantine(spark, f"{work}/store")
+
+
 def stream_speed_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per-player, per-speed profile kept exact under repeats and corrections."""
     work = scratch_path(spark, "speed-profile-stream")

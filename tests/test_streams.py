@@ -62,6 +62,9 @@ def test_streams_survive_restart_and_match_batch(spark, odd_root, scratch_dir, o
 
     clean = ss.current_clean(spark, f"{runs['clean'][1]}/store")
     assert rows_of_spark(clean) == rows_of_spark(serves.clean_serves(spark, odd_root))
+    rejected = ss.current_quarantine(spark, f"{runs['clean'][1]}/store")
+    assert rows_of_spark(rejected) == rows_of_spark(
+        serves.quarantine_serves(spark, odd_root).select("serve_id", "reason"))
 
     profile = ss.current_profile(spark, f"{runs['profile'][1]}/store")
     got = {(r[0], r[1]): tuple(r) for r in profile.collect()}
