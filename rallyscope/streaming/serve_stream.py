@@ -24,7 +24,8 @@ arrival, so no watermark is needed.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +47,32 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
 
 
+def _numbered_dirs(spark: SparkSession, path: str, prefix: str,
+                   complete: bool = False) -> list[tuple[int, str]]:
+    """Sub-folders ``<prefix><number>...`` of ``path`` as (number, path), ascending.
+
+    With ``complete`` only folders that Spark marked finished (``_SUCCESS``)
+    are listed.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    out = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if not (status.isDirectory() and name.startswith(prefix)):
+            continue
+        digits = name[len(prefix):].split("-", 1)[0]
+        if not digits.isdigit():
+            continue
+        if complete and not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            continue
+        out.append((int(digits), status.getPath().toString()))
+    return sorted(out)
+
+
 def serve_stream(spark: SparkSession, source: str, files_per_batch: int | None = None
                  ) -> DataFrame:
     """The serve log read as a stream of new files, with the declared schema.
@@ -84,8 +111,59 @@ def stream_latest(spark: SparkSession, source: str, store: str, checkpoint: str,
     _run(serve_stream(spark, source, files_per_batch), upsert, checkpoint)
 
 
+# --- stores and compaction -----------------------------------------------
+
+def _snapshot_root(store: str) -> str:
+    return f"{store.rstrip('/')}-snapshots"
+
+
+def _reader(spark: SparkSession, schema=None):
+    return spark.read.schema(schema) if schema is not None else spark.read
+
+
 def read_store(spark: SparkSession, store: str, schema=SERVE_LOG) -> DataFrame:
-    return spark.read.schema(schema).parquet(store)
+    """The rows of a store that reads still need, without the epoch column.
+
+    That is the newest complete snapshot (if the store was compacted) plus
+    the epochs written after it; older epochs are pruned by their folder
+    name and never opened.
+    """
+    rows = _reader(spark, schema).parquet(store)
+    snapshots = _numbered_dirs(spark, _snapshot_root(store), "upto=", complete=True)
+    if not snapshots:
+        return rows.drop("epoch")
+    upto, path = snapshots[-1]
+    newer = rows.filter(F.col("epoch") > upto).drop("epoch")
+    return _reader(spark, schema).parquet(path).unionByName(newer)
+
+
+def compact_store(spark: SparkSession, store: str,
+                  fold: Callable[[DataFrame], DataFrame], schema=None) -> int | None:
+    """Fold a store's rows up to its newest epoch into one new snapshot.
+
+    ``fold`` keeps what reads need from a set of rows (the latest version
+    per serve, or the summed deltas per profile point), so reads after a
+    compaction cost one snapshot plus the epochs since, not the whole
+    history.  Epochs committed while this runs are left for the next
+    compaction.  Each snapshot goes to a new folder and nothing is deleted;
+    a snapshot is read only once Spark has marked it complete.  Returns the
+    last epoch the snapshot covers, or None for an empty store.
+    """
+    epochs = _numbered_dirs(spark, store, "epoch=")
+    if not epochs:
+        return None
+    upto = epochs[-1][0]
+    snapshots = _numbered_dirs(spark, _snapshot_root(store), "upto=", complete=True)
+    if snapshots and snapshots[-1][0] >= upto:
+        return snapshots[-1][0]
+    rows = _reader(spark, schema).parquet(store)
+    since = snapshots[-1][0] if snapshots else -1
+    fresh = rows.filter((F.col("epoch") > since) & (F.col("epoch") <= upto)).drop("epoch")
+    if snapshots:
+        fresh = _reader(spark, schema).parquet(snapshots[-1][1]).unionByName(fresh)
+    target = f"{_snapshot_root(store)}/upto={upto:012d}-{uuid.uuid4().hex[:12]}"
+    fold(fresh).write.parquet(target)
+    return upto
 
 
 def current_rows(spark: SparkSession, store: str) -> DataFrame:
@@ -93,6 +171,11 @@ def current_rows(spark: SparkSession, store: str) -> DataFrame:
     return latest_rows(read_store(spark, store)).select(*SERVE_LOG.fieldNames())
 
 
+def compact_latest(spark: SparkSession, store: str) -> int | None:
+    """Snapshot the current rows of a store written by ``stream_latest``."""
+    return compact_store(spark, store, latest_rows, SERVE_LOG)
+
+
 # --- cleaned rows ---------------------------------------------------------
 
 CLEAN_STORE_COLUMNS = CLEAN_COLUMNS + ["reason"]
@@ -114,17 +197,21 @@ def stream_clean(spark: SparkSession, source: str, store: str, checkpoint: str,
 
 def current_clean(spark: SparkSession, store: str) -> DataFrame:
     """Clean serves as of now: latest version per serve, if that version passes."""
-    rows = spark.read.parquet(store)
-    latest = latest_rows(rows)
+    latest = latest_rows(read_store(spark, store, None))
     return latest.filter(F.col("reason").isNull()).select(*CLEAN_COLUMNS)
 
 
 def current_quarantine(spark: SparkSession, store: str) -> DataFrame:
     """Serves whose latest version is rejected, with the reason."""
-    latest = latest_rows(spark.read.parquet(store))
+    latest = latest_rows(read_store(spark, store, None))
     return latest.filter(F.col("reason").isNotNull()).select("serve_id", "reason")
 
 
+def compact_clean(spark: SparkSession, store: str) -> int | None:
+    """Snapshot the latest cleaned version per serve of a ``stream_clean`` store."""
+    return compact_store(spark, store, latest_rows)
+
+
 # --- profile deltas -------------------------------------------------------
 
 _STATE_SCHEMA = ("version long, counted boolean, server int, serve_speed double, "
@@ -195,7 +282,7 @@ def stream_profile(spark: SparkSession, source: str, store: str, checkpoint: str
 
 def current_profile(spark: SparkSession, store: str) -> DataFrame:
     """Per-player, per-speed profile as the sum of all stored deltas."""
-    deltas = spark.read.schema(DELTA_SCHEMA).parquet(store)
+    deltas = read_store(spark, store, DELTA_SCHEMA)
     sums = (deltas.groupBy("server", "serve_speed")
             .agg(F.sum("d_serves").alias("serves"), F.sum("d_prob").alias("_p"),
                  F.sum("d_err").alias("_err"), F.sum("d_ace").alias("_ace"))
@@ -204,3 +291,14 @@ def current_profile(spark: SparkSession, store: str) -> DataFrame:
                        (F.col("_p") / F.col("serves")).alias("avg_prob"),
                        (F.col("_err") / F.col("serves")).alias("avg_err_perc"),
                        (F.col("_ace") / F.col("serves")).alias("avg_ace_perc"))
+
+
+def _summed_deltas(deltas: DataFrame) -> DataFrame:
+    return (deltas.groupBy("server", "serve_speed")
+            .agg(F.sum("d_serves").alias("d_serves"), F.sum("d_prob").alias("d_prob"),
+                 F.sum("d_err").alias("d_err"), F.sum("d_ace").alias("d_ace")))
+
+
+def compact_profile(spark: SparkSession, store: str) -> int | None:
+    """Snapshot a ``stream_profile`` delta store as one summed delta per point."""
+    return compact_store(spark, store, _summed_deltas, DELTA_SCHEMA)

@@ -85,3 +85,39 @@ def test_rerun_without_new_files_changes_nothing(spark, tiny_root, scratch_dir):
     first = rows_of_spark(ss.current_rows(spark, store))
     ss.stream_latest(spark, source, store, ckpt)
     assert rows_of_spark(ss.current_rows(spark, store)) == first
+
+
+def test_compacted_stores_read_the_same(spark, odd_root, scratch_dir):
+    base = os.path.join(scratch_dir, "stream-compact")
+    parts = _split(odd_root, os.path.join(base, "parts"), 6, "shuffled")
+    source = os.path.join(base, "incoming")
+    runs = {
+        "latest": (ss.stream_latest, ss.compact_latest),
+        "clean": (ss.stream_clean, ss.compact_clean),
+        "profile": (ss.stream_profile, ss.compact_profile),
+    }
+    # One file per batch; compact after two and after four files, so the
+    # final reads combine the second snapshot with the last two epochs.
+    for upto in (2, 4, 6):
+        _staged(parts, source, upto)
+        for key, (job, compact) in runs.items():
+            folder = os.path.join(base, key)
+            job(spark, source, f"{folder}/store", f"{folder}/checkpoint", files_per_batch=1)
+            if upto < 6:
+                assert compact(spark, f"{folder}/store") == upto - 1
+
+    store = {key: os.path.join(base, key, "store") for key in runs}
+    for key in runs:
+        assert len(os.listdir(store[key] + "-snapshots")) == 2
+    assert rows_of_spark(ss.current_rows(spark, store["latest"])) == \
+        rows_of_spark(serves.latest_serves(spark, odd_root))
+    assert rows_of_spark(ss.current_clean(spark, store["clean"])) == \
+        rows_of_spark(serves.clean_serves(spark, odd_root))
+    assert rows_of_spark(ss.current_quarantine(spark, store["clean"])) == rows_of_spark(
+        serves.quarantine_serves(spark, odd_root).select("serve_id", "reason"))
+    got = {(r[0], r[1]): tuple(r) for r in ss.current_profile(spark, store["profile"]).collect()}
+    want = {(r[0], r[1]): tuple(r) for r in speed.player_speed_profile(spark, odd_root).collect()}
+    assert got.keys() == want.keys()
+    for k in want:
+        assert got[k][2] == want[k][2]
+        assert got[k][3:] == pytest.approx(want[k][3:], abs=1e-9)
