@@ -121,3 +121,22 @@ def test_compacted_stores_read_the_same(spark, odd_root, scratch_dir):
     for k in want:
         assert got[k][2] == want[k][2]
         assert got[k][3:] == pytest.approx(want[k][3:], abs=1e-9)
+
+
+def test_unfinished_snapshot_is_ignored(spark, tiny_root, scratch_dir):
+    base = os.path.join(scratch_dir, "stream-partial-snapshot")
+    parts = _split(tiny_root, os.path.join(base, "parts"), 3, "recorded_at")
+    source = os.path.join(base, "incoming")
+    _staged(parts, source, 3)
+    store, ckpt = os.path.join(base, "store"), os.path.join(base, "ckpt")
+    ss.stream_latest(spark, source, store, ckpt, files_per_batch=1)
+    before = rows_of_spark(ss.current_rows(spark, store))
+    # A compaction that stopped before finishing: a folder without _SUCCESS
+    # holding a file that is not Parquet (made up for the test).
+    partial = os.path.join(store + "-snapshots", "upto=000000000099-unfinished")
+    os.makedirs(partial)
+    with open(os.path.join(partial, "part-00000.parquet"), "w") as f:
+        f.write("not parquet")
+    assert rows_of_spark(ss.current_rows(spark, store)) == before
+    assert ss.compact_latest(spark, store) == 2
+    assert rows_of_spark(ss.current_rows(spark, store)) == before
