@@ -43,7 +43,8 @@ def _interval_index(cuts: list[float], value: Column) -> Column:
 
 
 def ordered_row_ids(df: DataFrame, order: list[str], name: str = "row_id",
-                    buckets: int = 64) -> DataFrame:
+                    buckets: int = 64,
+                    uniform_range: tuple[float, float] | None = None) -> DataFrame:
     """Add ``name`` = 1..N following ascending ``order`` (no NULLs expected).
 
     Rows are cut into ordered intervals of the first order column.  A value
@@ -51,12 +52,18 @@ def ordered_row_ids(df: DataFrame, order: list[str], name: str = "row_id",
     repeated in the quantiles; its rows are cut again by quantiles of the
     second order column, so one hot value never becomes one task.  Every
     bucket is an interval of the full order, which keeps the numbering exact.
+    When the first column is known to be spread evenly over
+    ``uniform_range`` (a hash), even cuts replace the quantile pass.
     """
     first = order[0]
     probs = [i / buckets for i in range(1, buckets)]
-    quantiles = [float(c) for c in (df.agg(
-        F.percentile_approx(F.col(first).cast("double"), probs, 10000).alias("q"))
-        .first()["q"] or []) if c is not None]
+    if uniform_range is not None:
+        low, high = uniform_range
+        quantiles = [low + (high - low) * q for q in probs]
+    else:
+        quantiles = [float(c) for c in (df.agg(
+            F.percentile_approx(F.col(first).cast("double"), probs, 10000).alias("q"))
+            .first()["q"] or []) if c is not None]
     cuts = sorted(set(quantiles))
     x = F.col(first).cast("double")
     bucket = _interval_index(cuts, x) * (buckets + 1)
@@ -82,8 +89,12 @@ def ordered_row_ids(df: DataFrame, order: list[str], name: str = "row_id",
                   .drop("_bucket"))
 
 
+# Range of ``seeded_hash``: 15 hexadecimal digits, so 0 <= value < 2**60.
+SEEDED_HASH_RANGE = (0.0, float(2 ** 60))
+
+
 def seeded_hash(keys: list[str], seed: int) -> Column:
-    """A 64-bit hash of the seed and the key text, stable across runs."""
+    """A 60-bit hash of the seed and the key text, stable across runs."""
     text = F.concat_ws("|", F.lit(str(seed)), *[F.col(k).cast("string") for k in keys])
     return F.conv(F.substring(F.md5(text), 1, 15), 16, 10).cast("bigint")
 

@@ -56,3 +56,14 @@ def test_exact_sample_takes_the_floor_share(spark, share):
     flagged = sampling.exact_sample_flag(df, ["a", "b"], share, 1234)
     assert flagged.filter("in_sample").count() == int(np.floor(1500 * share))
     assert flagged.count() == 1500
+
+
+def test_even_cuts_for_a_hash_number_the_same(spark):
+    df = (spark.range(3000).withColumnRenamed("id", "serve_id")
+          .withColumn("_h", sampling.seeded_hash(["serve_id"], 99)))
+    by_quantiles = {r["serve_id"]: r["row_id"] for r in
+                    sampling.ordered_row_ids(df, ["_h", "serve_id"]).collect()}
+    by_even_cuts = {r["serve_id"]: r["row_id"] for r in sampling.ordered_row_ids(
+        df, ["_h", "serve_id"], uniform_range=sampling.SEEDED_HASH_RANGE).collect()}
+    assert by_even_cuts == by_quantiles
+    assert sorted(by_even_cuts.values()) == list(range(1, 3001))
