@@ -23,11 +23,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types a
 from pyspark.sql.pandas.types import to_arrow_schema
 from tokenizers import Tokenizer
 
-from rallyscope.llm.storage import read_table, staged, text_slices
+from rallyscope.llm.storage import local_table, read_table, slice_bounds, staged
 
 SEQUENCE_TOKENS = 1024
 END_TOKEN = 0
 BYTES_PER_ID = 4
+SLICE_BYTES = 16 << 20
 
 #: How byte-level vocabularies split text before merging bytes.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
@@ -65,23 +66,25 @@ def _encoders(tokenizer_json: str):
     return fast, slow
 
 
-#: Longer blank runs exceed the fast splitter's backtracking limit.
-LONG_BLANKS = re.compile(r"\s{1000}")
+#: Longer blank runs exceed the fast splitter's backtracking limit.  A run that
+#: long covers four neighbours of a sample of every 250th character.
+LONG_BLANKS, SAMPLED_BLANKS = re.compile(r"\s{1000}"), re.compile(r"\s{4}")
 
 
 def encode(text: str, tokenizer_json: str) -> np.ndarray:
     """Token ids of one whole text."""
     fast, slow = _encoders(tokenizer_json)
-    if LONG_BLANKS.search(text):
+    if SAMPLED_BLANKS.search(text[::250]) and LONG_BLANKS.search(text):
         return np.array(slow.encode(text, add_special_tokens=False).ids, "<u4")
-    return np.array(fast.encode_ordinary(text), "<u4")
+    return fast.encode_to_numpy(text, disallowed_special=())
 
 
 def _token_rows(tokenizer_json: str, end_token: int, schema: pa.Schema):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, total = TaskContext.get().partitionId(), 0
         end = np.array([end_token], "<u4")
-        for batch in text_slices(batches, "text"):
+        for batch in (b.slice(i, j - i) for b in batches
+                      for i, j in slice_bounds(b.column("text"), SLICE_BYTES)):
             ids = [np.concatenate([encode(t or "", tokenizer_json), end])
                    for t in batch.column("text").to_pylist()]
             counts = np.array([len(x) for x in ids], np.int64)
@@ -128,7 +131,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id",
     for r in totals:
         offsets.append((r.part, before))
         before += r.n
-    bases = spark.createDataFrame(offsets, "part int, base long")
+    bases = local_table(spark, offsets, "part int, base long")
     first = F.col("base") + F.col("part_start")
     placed = tokens.join(bases, "part").withColumn("first", first)
     return placed.select("id", "doc_tokens", F.explode(_pieces(length)).alias("p")).select(

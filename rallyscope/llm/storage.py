@@ -1,12 +1,13 @@
-"""Reading corpus tables and staging intermediate ones in the shared folder."""
+"""Shared steps of the corpus operators: reading, staging, functions over texts."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from rallyscope.session import scratch_path
 
@@ -27,20 +28,51 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], column: str,
-                max_bytes: int = 16 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that one slice holds about ``max_bytes`` of text.
+def local_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """Rows held by the driver as a table whose exact size the planner knows,
+    so that it broadcasts the table in a join only while that is small."""
+    fields = to_arrow_schema(T.StructType.fromDDL(schema))
+    columns = list(zip(*rows)) or [()] * len(fields)
+    return spark.createDataFrame(
+        pa.table([pa.array(c, f.type) for c, f in zip(columns, fields)], schema=fields))
 
-    A single longer text gets a slice of its own; texts are never cut.
+
+def slice_bounds(texts: pa.Array, max_bytes: int) -> Iterator[tuple[int, int]]:
+    """Row ranges that hold about ``max_bytes`` of text each.
+
+    A single longer text gets a range of its own; texts are never cut.
     """
-    for batch in batches:
-        sizes = pc.binary_length(batch.column(column)).fill_null(0).to_numpy(
-            zero_copy_only=False)
-        start, held = 0, 0
-        for i, size in enumerate(sizes.tolist()):
-            if held and held + size > max_bytes:
-                yield batch.slice(start, i - start)
-                start, held = i, 0
-            held += size
-        if start < batch.num_rows:
-            yield batch.slice(start)
+    sizes = pc.binary_length(texts).fill_null(0).to_pylist()
+    start, held = 0, 0
+    for i, size in enumerate(sizes):
+        if held and held + size > max_bytes:
+            yield start, i
+            start, held = i, 0
+        held += size
+    if start < len(sizes):
+        yield start, len(sizes)
+
+
+def text_function(prepare: Callable[[], Callable[[pa.Array], pa.Array]], returns: str,
+                  max_bytes: int = 16 << 20):
+    """A column function over texts: ``prepare()`` runs once per task and gives
+    the function that maps an array of whole texts to as many results.
+
+    Only the text column travels to Python; a row's other columns stay where
+    they are, whatever their names.
+    """
+    def run(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        apply = prepare()
+        for texts in arrays:
+            for start, end in slice_bounds(texts, max_bytes):
+                yield apply(texts.slice(start, end - start))
+
+    return F.arrow_udf(run, returns, F.ArrowUDFType.SCALAR_ITER).asNondeterministic()
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``df`` has it in any letter case."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
