@@ -53,21 +53,30 @@ def slice_bounds(texts: pa.Array, max_bytes: int) -> Iterator[tuple[int, int]]:
         yield start, len(sizes)
 
 
-def text_function(prepare: Callable[[], Callable[[pa.Array], pa.Array]], returns: str,
-                  max_bytes: int = 16 << 20):
-    """A column function over texts: ``prepare()`` runs once per task and gives
-    the function that maps an array of whole texts to as many results.
+def array_function(prepare: Callable[[], Callable[[pa.Array], pa.Array]], returns: str):
+    """A column function over Arrow arrays: ``prepare()`` runs once per task and
+    gives the function that maps an array of values to as many results.
 
-    Only the text column travels to Python; a row's other columns stay where
-    they are, whatever their names.
+    Only the function's own column travels to Python; a row's other columns
+    stay where they are, whatever their names.
     """
+    def run(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        apply = prepare()
+        yield from map(apply, arrays)
+
+    return F.arrow_udf(run, returns).asNondeterministic()
+
+
+def text_function(prepare: Callable[[], Callable[[pa.Array], pa.Array]], returns: str,
+                  max_bytes: int = 16 << 20):
+    """As ``array_function``, for whole texts, about ``max_bytes`` of them at a time."""
     def run(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         apply = prepare()
         for texts in arrays:
             for start, end in slice_bounds(texts, max_bytes):
                 yield apply(texts.slice(start, end - start))
 
-    return F.arrow_udf(run, returns, F.ArrowUDFType.SCALAR_ITER).asNondeterministic()
+    return F.arrow_udf(run, returns).asNondeterministic()
 
 
 def free_name(df: DataFrame, name: str) -> str:
