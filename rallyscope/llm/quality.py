@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from rallyscope.llm.calibration import logistic_line
 from rallyscope.llm.statistics import NAMES, text_statistics
 from rallyscope.llm.storage import (array_function, free_name, read_table, staged,
                                     text_function)
@@ -100,23 +101,7 @@ def fit_quality(rows: DataFrame, label_col: str = "quality", statistics: str = "
     model = QualityModel(means, np.array(whiteners), np.array(offsets))
     steps = train.select("y", F.round(_apply(model.difference, "x")).alias("d"))
     return QualityModel(means, model.whiteners, model.offsets,
-                        *_calibrate(steps.groupBy("y", "d").count().toPandas().to_numpy()))
-
-
-def _calibrate(cells: np.ndarray) -> tuple[float, float]:
-    """Logistic line through (label, difference, rows), with smoothed targets."""
-    y, d, n = cells.T.astype(float)
-    ones, zeros = n[y == 1].sum(), n[y == 0].sum()
-    target = np.where(y == 1, (ones + 1) / (ones + 2), 1 / (zeros + 2))
-    x = np.column_stack([d, np.ones(len(d))])
-    n = n / n.sum()
-    line = np.array([0.1, 0.0])
-    for _ in range(50):
-        p = 1 / (1 + np.exp(-x @ line))
-        gradient = x.T @ (n * (target - p)) - [0.0, 1e-3 * line[1]]
-        curve = (x * (n * p * (1 - p))[:, None]).T @ x + np.diag([1e-6, 1e-3])
-        line = line + np.clip(np.linalg.solve(curve, gradient), -1, 1)
-    return float(max(line[0], 1e-3)), float(line[1])
+                        *logistic_line(*steps.groupBy("y", "d").count().toPandas().to_numpy().T))
 
 
 def _apply(function, statistics: str) -> Column:
