@@ -1,8 +1,27 @@
-"""Turning raw classifier outputs into probabilities."""
+"""What the classifiers share: their labelled rows and probabilities from raw outputs."""
 
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import DataFrame, functions as F
+
+#: Labelled documents that a classifier is fitted on at most, give or take a few.
+LABELLED_DOCUMENTS = 100_000
+
+
+def labelled(rows: DataFrame, labels: DataFrame, label_col: str, id_col: str = "doc_id",
+             most: int = LABELLED_DOCUMENTS) -> DataFrame:
+    """The ``rows`` that have a label, with it.
+
+    Ids with contradicting labels take the lower one.  More than ``most``
+    labelled ids are thinned by a hash, so the labels can go to every executor
+    and texts stay where they are.
+    """
+    one = labels.dropna(subset=[id_col, label_col]).groupBy(id_col).agg(
+        F.min(label_col).alias(label_col))
+    part = F.lit(most) / F.greatest(F.lit(one.count()), F.lit(1))
+    thinned = one.filter(F.pmod(F.xxhash64(id_col), F.lit(1 << 30)) < part * (1 << 30))
+    return rows.join(F.broadcast(thinned), id_col)
 
 
 def logistic_line(label: np.ndarray, value: np.ndarray, rows: np.ndarray

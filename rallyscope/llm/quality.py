@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from rallyscope.llm.calibration import logistic_line
+from rallyscope.llm.calibration import labelled, logistic_line
 from rallyscope.llm.statistics import NAMES, text_statistics
 from rallyscope.llm.storage import (array_function, free_name, read_table, staged,
                                     text_function)
@@ -120,20 +120,14 @@ def with_quality(rows: DataFrame, model: QualityModel | None, statistics: str =
     return rows.withColumn(result, _apply(model.score, statistics) if model else F.lit(0.5))
 
 
-def labels_per_document(labels: DataFrame, label_col: str, id_col: str = "doc_id") -> DataFrame:
-    """One label for each id; ids with contradicting labels take the lower one."""
-    return labels.dropna(subset=[id_col, label_col]).groupBy(id_col).agg(
-        F.min(label_col).alias(label_col))
-
-
 def keep_good(docs: DataFrame, labels: DataFrame, keep_at: float = KEEP_AT) -> DataFrame:
     """The rows of ``docs`` that score at least ``keep_at``, with unchanged columns.
 
-    The model learns from every row of ``docs`` with a ``quality`` in
+    The model learns from the rows of ``docs`` with a ``quality`` in
     ``labels``; where it cannot learn, every row is kept.
     """
-    known = labels_per_document(labels, "quality")
-    model = fit_quality(with_statistics(docs.select("doc_id", "text").join(known, "doc_id")))
+    known = labelled(docs.select("doc_id", "text"), labels, "quality")
+    model = fit_quality(with_statistics(known))
     if model is None:
         return docs
     stats, score = free_name(docs, "statistics"), free_name(docs, "score")
@@ -148,7 +142,7 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     rows = staged(with_statistics(docs).select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "statistics"),
         "statistics")
-    known = labels_per_document(read_table(spark, root, "labels"), "quality")
-    model = fit_quality(rows.filter("NOT held_out").join(known, "doc_id"))
+    labels = read_table(spark, root, "labels")
+    model = fit_quality(labelled(rows.filter("NOT held_out"), labels, "quality"))
     return with_quality(rows, model).select(
         "doc_id", "held_out", "score", (F.col("score") >= KEEP_AT).cast("int").alias("predicted"))

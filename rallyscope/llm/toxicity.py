@@ -18,9 +18,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from rallyscope.llm.calibration import logistic_line
+from rallyscope.llm.calibration import labelled, logistic_line
 from rallyscope.llm.hashing import SpanHashes
-from rallyscope.llm.quality import labels_per_document
 from rallyscope.llm.storage import (free_name, read_table, slice_bounds, staged,
                                     text_function)
 
@@ -263,7 +262,7 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity score of every document, learnt without the held-out fifth."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
     docs = read_table(spark, root, "documents").select("doc_id", "text", held_out.alias("held_out"))
-    known = labels_per_document(read_table(spark, root, "labels"), "toxic")
-    model = fit_toxicity(docs.filter("NOT held_out").join(known, "doc_id"))
+    labels = read_table(spark, root, "labels")
+    model = fit_toxicity(labelled(docs.filter("NOT held_out"), labels, "toxic"))
     return with_toxicity(docs, model).select(
         "doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
