@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from rallyscope.llm.storage import read_table, slice_bounds, staged, text_function
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 #: An n-gram is this many bytes of lower-case text in which all but letters are blanks.
 GRAM_BYTES = 4
 PROBES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
