@@ -12,13 +12,17 @@ below rest on it.
 * **Pivots.**  Each region has a pivot document; each document is compared with
   the pivot it shares most regions with, and joins its group if linked.
 * **Recursion.**  Regions whose documents are by then in one group are done.
-  The others choose new pivots, until few pairs from different groups are
-  left; all of those are compared.  So no link between groups is missed, while
-  a region full of near copies costs one comparison per document.
+  The others choose new pivots, a few times or until few pairs from different
+  groups are left; all of those are compared.  So no link between groups is
+  missed, while a region full of near copies costs one comparison a document.
+* **Windows.**  A document's profile counts its shingles in 32 fixed pivot sets.
+  Profiles cannot lie further apart than the documents, so most pairs outside
+  the window are dismissed without reading their shingles.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import count
 
@@ -31,8 +35,12 @@ from rallyscope.llm.hashing import SpanHashes, mixed
 from rallyscope.llm.storage import read_table, staged, text_function
 
 SLICE_BYTES = 4 << 20
-#: Every pair left is compared once there are this many per document and region.
+#: Every pair left is compared once there are this many per document and region,
 PAIRS_PER_ROW = 4
+#: or after this many turns of pivots.
+PIVOT_TURNS = 2
+#: Pivot sets of a profile; a count of up to 255 takes one byte.
+PIVOT_SETS = 32
 
 BLANKS = bytes(32 if b == 32 or 9 <= b <= 13 else b | 32 if 65 <= b <= 90 else b
                for b in range(256))
@@ -126,6 +134,51 @@ def _shingled(words: int, percent: int):
     return text_function(prepare, SHINGLED, SLICE_BYTES)
 
 
+def profile(shingles: np.ndarray) -> bytes:
+    """How many of the shingles lie in each pivot set, one byte for each count."""
+    counts = np.bincount((shingles & np.uint64(PIVOT_SETS - 1)).astype(np.int64),
+                         minlength=PIVOT_SETS)
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+
+
+def _pairs_within_reach(percent: int):
+    """From rows in order of region and size: pairs from different groups that may be linked.
+
+    Each row meets those before it in its region, nearest first, as long as
+    sizes allow; only rows that can still meet a later one are kept in memory.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ("region", "size", "node", "component", "profile")
+        kept = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            new = [batch.column(n) for n in names]
+            new = [c.to_numpy() for c in new[:4]] + [np.frombuffer(
+                b"".join(new[4].to_pylist()), np.uint8).reshape(-1, PIVOT_SETS)]
+            old = len(kept[0]) if kept else 0
+            rows = [np.concatenate(x) for x in zip(kept, new)] if kept else new
+            region, size, node, component, profiles = rows
+            later, found = np.arange(max(old, 1), len(region)), []
+            back = 1
+            while len(later):
+                earlier = later - back
+                meets = (region[later] == region[earlier]) & (size[later] * percent <= size[earlier] * 100)
+                later, earlier = later[meets], earlier[meets]
+                apart = component[later] != component[earlier]
+                a, b = later[apart], earlier[apart]
+                differ = np.abs(profiles[a].astype(np.int16) - profiles[b]).sum(axis=1)
+                near = differ * (100 + percent) <= (size[a] + size[b]) * (100 - percent)
+                found.append(np.column_stack([node[a[near]], node[b[near]]]))
+                back += 1
+                later = later[later >= back]
+            pairs = np.unique(np.sort(np.concatenate(found or [np.zeros((0, 2), np.int64)])), axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+            open_ = (region == region[-1]) & (size * 100 >= size[-1] * percent)
+            kept = [x[open_] for x in rows]
+    return run
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose sets are similar enough, compared shingle by shingle."""
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
@@ -137,9 +190,8 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def _groups(regions: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Components of the links between sets, found region by region."""
-    near = F.col("size_a") * 100 >= F.col("size_b") * percent
-    near &= F.col("size_b") * 100 >= F.col("size_a") * percent
-    links, component, linked = None, None, 0
+    regions = staged(regions.join(sets.select("node", "profile"), "node"), "profiled")
+    links, component = None, None
     for turn in count():
         rows = regions
         if component is None:
@@ -155,26 +207,24 @@ def _groups(regions: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         size, pairs = open_.agg(F.sum("rows"), F.sum((F.col("rows") ** 2 - F.col("same")) / 2)).first()
         if not size:
             break
-        other = rows.select("region", F.col("node").alias("b"), F.col("size").alias("size_b"),
-                            F.col("component").alias("component_b"))
-        mine = rows.withColumnsRenamed({"node": "a", "size": "size_a"})
-        last = pairs <= PAIRS_PER_ROW * size or (links is not None and not linked)
+        last = pairs <= PAIRS_PER_ROW * size or turn == PIVOT_TURNS
         if last:
-            apart = (F.col("component") < F.col("component_b")) & near
-            chosen = mine.join(other, "region").filter(apart).select("a", "b").distinct()
+            ordered = rows.repartition("region").sortWithinPartitions("region", "size")
+            chosen = ordered.mapInArrow(_pairs_within_reach(percent), "a long, b long").distinct()
         else:
             # All regions rank documents alike, so a group of copies mostly has one pivot.
             rank = F.xxhash64("node", F.lit(turn))
             pivot = rows.groupBy("region").agg(
                 F.min(F.struct(rank.alias("rank"), "component", "node", "size")).alias("p"))
-            shared = mine.join(pivot, "region").filter("component <> p.component").select(
-                "a", "size_a", F.col("p.node").alias("b"), F.col("p.size").alias("size_b"))
-            shared = shared.filter(near).groupBy("a", "b").count()
+            shared = rows.join(pivot, "region").filter(
+                (F.col("component") != F.col("p.component"))
+                & (F.col("size") * 100 >= F.col("p.size") * percent)
+                & (F.col("p.size") * 100 >= F.col("size") * percent))
+            shared = shared.groupBy(F.col("node").alias("a"), F.col("p.node").alias("b")).count()
             chosen = shared.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
         found = staged(_linked(chosen, sets, percent), "links")
-        linked = found.count()
         links = found if links is None else links.unionByName(found)
-        if linked:
+        if not found.isEmpty():
             component = connected_components(links)
         if last:
             break
@@ -213,11 +263,15 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     texts = slim.withColumn("text_key", text_key).join(
         one, (F.col("text_key") == F.col("one_key")) & F.col("id").eqNullSafe(F.col("one_id")))
     def prepare():
-        return lambda part: pa.array([x.view(np.int64) for x in
-                                      shingle_sets(part.to_pylist(), words)], pa.list_(pa.int64()))
-    build = text_function(prepare, "array<long>", SLICE_BYTES)
-    sets = staged(texts.select("node", build(F.col("text")).alias("shingles")).dropDuplicates(["node"]),
-                  "shingle-sets")
+        def apply(part: pa.Array) -> pa.Array:
+            built = shingle_sets(part.to_pylist(), words)
+            return pa.StructArray.from_arrays(
+                [pa.array([s.view(np.int64) for s in built], pa.list_(pa.int64())),
+                 pa.array([profile(s) for s in built], pa.binary())], ["shingles", "profile"])
+        return apply
+    build = text_function(prepare, "shingles array<long>, profile binary", SLICE_BYTES)
+    sets = texts.select("node", build(F.col("text")).alias("s")).select("node", "s.*")
+    sets = staged(sets.dropDuplicates(["node"]), "shingle-sets")
     component = _groups(regions, sets, percent)
 
     named = rows.filter("node IS NOT NULL").groupBy("node").agg(F.min("id").alias("id"))
