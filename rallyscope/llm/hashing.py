@@ -32,7 +32,7 @@ class SpanHashes:
 
     def __init__(self, raw: bytes):
         values = BYTE_VALUES[np.frombuffer(raw, np.uint8)]
-        up, self.down = _powers(1 << max(22, len(raw).bit_length()))
+        up, self.down = _powers(1 << max(20, len(raw).bit_length()))
         self.sums = np.zeros(len(raw) + 1, np.uint64)
         np.cumsum(values * up[:len(raw)], out=self.sums[1:])
 

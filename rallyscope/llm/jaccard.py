@@ -11,10 +11,10 @@ below rest on it.
   Texts that merely share a passage hardly ever meet.
 * **Pivots.**  Each region has a pivot document; each document is compared with
   the pivot it shares most regions with, and joins its group if linked.
-* **Recursion.**  Regions whose documents are by then in one group are done.
-  The others choose new pivots, a few times or until few pairs from different
-  groups are left; all of those are compared.  So no link between groups is
-  missed, while a region full of near copies costs one comparison a document.
+* **Groups.**  Documents that the pivots have joined are one group.  Within a
+  region only pairs from different groups are left to compare, and all of them
+  are.  So no link between groups is missed, while a region full of near
+  copies costs about one comparison per document.
 * **Windows.**  A document's profile counts its shingles in 32 fixed pivot sets.
   Profiles cannot lie further apart than the documents, so most pairs outside
   the window are dismissed without reading their shingles.
@@ -24,7 +24,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -34,11 +33,7 @@ from rallyscope.llm.components import connected_components
 from rallyscope.llm.hashing import SpanHashes, mixed
 from rallyscope.llm.storage import read_table, staged, text_function
 
-SLICE_BYTES = 4 << 20
-#: Every pair left is compared once there are this many per document and region,
-PAIRS_PER_ROW = 4
-#: or after this many turns of pivots.
-PIVOT_TURNS = 2
+SLICE_BYTES = 1 << 20
 #: Pivot sets of a profile; a count of up to 255 takes one byte.
 PIVOT_SETS = 32
 
@@ -191,44 +186,25 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _groups(regions: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Components of the links between sets, found region by region."""
     regions = staged(regions.join(sets.select("node", "profile"), "node"), "profiled")
-    links, component = None, None
-    for turn in count():
-        rows = regions
-        if component is None:
-            rows = rows.withColumn("component", F.col("node"))
-        else:
-            rows = rows.join(component, "node", "left").withColumn(
-                "component", F.coalesce("component", "node"))
-        groups = rows.groupBy("region", "component").agg(F.count("*").alias("n"))
-        open_ = groups.groupBy("region").agg(
-            F.sum("n").alias("rows"), F.sum(F.col("n") * F.col("n")).alias("same"),
-            F.count("*").alias("groups")).filter("groups > 1")
-        rows = staged(rows.join(open_.select("region"), "region"), "open-regions")
-        size, pairs = open_.agg(F.sum("rows"), F.sum((F.col("rows") ** 2 - F.col("same")) / 2)).first()
-        if not size:
-            break
-        last = pairs <= PAIRS_PER_ROW * size or turn == PIVOT_TURNS
-        if last:
-            ordered = rows.repartition("region").sortWithinPartitions("region", "size")
-            chosen = ordered.mapInArrow(_pairs_within_reach(percent), "a long, b long").distinct()
-        else:
-            # All regions rank documents alike, so a group of copies mostly has one pivot.
-            rank = F.xxhash64("node", F.lit(turn))
-            pivot = rows.groupBy("region").agg(
-                F.min(F.struct(rank.alias("rank"), "component", "node", "size")).alias("p"))
-            shared = rows.join(pivot, "region").filter(
-                (F.col("component") != F.col("p.component"))
-                & (F.col("size") * 100 >= F.col("p.size") * percent)
-                & (F.col("p.size") * 100 >= F.col("size") * percent))
-            shared = shared.groupBy(F.col("node").alias("a"), F.col("p.node").alias("b")).count()
-            chosen = shared.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
-        found = staged(_linked(chosen, sets, percent), "links")
-        links = found if links is None else links.unionByName(found)
-        if not found.isEmpty():
-            component = connected_components(links)
-        if last:
-            break
-    return component
+
+    # All regions rank documents alike, so a group of copies mostly has one pivot.
+    pivot = regions.groupBy("region").agg(
+        F.min(F.struct(F.xxhash64("node").alias("rank"), "node", "size")).alias("p"))
+    shared = regions.join(pivot, "region").filter(
+        (F.col("node") != F.col("p.node"))
+        & (F.col("size") * 100 >= F.col("p.size") * percent)
+        & (F.col("p.size") * 100 >= F.col("size") * percent))
+    shared = shared.groupBy(F.col("node").alias("a"), F.col("p.node").alias("b")).count()
+    nearest = shared.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
+    links = staged(_linked(nearest, sets, percent), "links")
+
+    # What the pivots have joined needs no more comparisons within.
+    found = connected_components(links)
+    rows = regions.join(found, "node", "left").withColumn(
+        "component", F.coalesce("component", "node"))
+    ordered = rows.repartition("region").sortWithinPartitions("region", "size")
+    apart = ordered.mapInArrow(_pairs_within_reach(percent), "a long, b long").distinct()
+    return connected_components(links.unionByName(_linked(apart, sets, percent)))
 
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -275,13 +251,10 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     component = _groups(regions, sets, percent)
 
     named = rows.filter("node IS NOT NULL").groupBy("node").agg(F.min("id").alias("id"))
-    if component is None:
-        named = named.select("node", F.col("id").alias("component_id"))
-    else:
-        named = named.join(component, "node", "left").withColumn(
-            "component", F.coalesce("component", "node"))
-        least = named.groupBy("component").agg(F.min("id").alias("component_id"))
-        named = named.join(least, "component").select("node", "component_id")
+    named = named.join(component, "node", "left").withColumn(
+        "component", F.coalesce("component", "node"))
+    least = named.groupBy("component").agg(F.min("id").alias("component_id"))
+    named = named.join(least, "component").select("node", "component_id")
     return rows.join(named, "node", "left").select(
         F.col("id").alias(id_col), F.col("size").alias("n_shingles"),
         F.when(F.col("node").isNull(), F.col("id")).otherwise(F.col("component_id"))
@@ -292,3 +265,17 @@ def linked_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents whose four-word shingles are at least 85% alike."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     return similar_documents(docs, words=4, percent=85)
+
+
+def keep_one(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
+             percent: int = 80) -> DataFrame:
+    """``docs`` with one row left of each group of similar documents.
+
+    The row with the smallest id stays.  Texts without words are similar to
+    nothing and stay, as do rows without an id.  Rows that repeat an id count
+    as one document: they stay or leave together.
+    """
+    groups = similar_documents(docs, id_col, text_col, words, percent)
+    led = groups.groupBy(id_col).agg(F.min("component_id").alias("first"))
+    leaving = led.filter(F.col("first") < F.col(id_col)).select(id_col)
+    return docs.join(leaving, id_col, "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
