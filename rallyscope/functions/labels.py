@@ -13,6 +13,10 @@ SERIES_LABELS = {
 }
 
 
+# Smaller numbers are shown as 0.
+MOST_DECIMALS = 9
+
+
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -31,10 +35,8 @@ def round_half_even(c: str | Column, digits: int) -> Column:
 
 def range_label(c: str | Column, half_width: int = 2) -> Column:
     """Whole-number speed range text: 63 gives ``'[61, 65]'``."""
-    v = _col(c).cast("bigint")
-    return F.when(v.isNotNull(),
-                  F.concat(F.lit("["), (v - half_width).cast("string"), F.lit(", "),
-                           (v + half_width).cast("string"), F.lit("]")))
+    v = F.rint(_col(c).cast("double"))
+    return F.when(v.isNotNull(), F.format_string("[%.0f, %.0f]", v - half_width, v + half_width))
 
 
 def significant_text(c: str | Column, digits: int = 3) -> Column:
@@ -47,10 +49,11 @@ def significant_text(c: str | Column, digits: int = 3) -> Column:
     """
     x = _col(c)
     magnitude = F.floor(F.log10(F.abs(x)))
-    decimals = F.greatest(F.lit(0), F.lit(digits - 1) - magnitude).cast("int")
+    decimals = F.least(F.greatest(F.lit(0), F.lit(digits - 1) - magnitude),
+                       F.lit(MOST_DECIMALS)).cast("int")
     # One branch per possible number of decimals keeps it a plain expression.
     formatted = F.lit(None).cast("string")
-    for d in range(9, -1, -1):
+    for d in range(MOST_DECIMALS, -1, -1):
         formatted = F.when(decimals == d,
                            F.format_string(f"%.{d}f", round_half_even(x, d))
                            ).otherwise(formatted)

@@ -18,6 +18,8 @@ WHITE_SPACE = " \t\n\r\f\u000b"
 
 # Day zero of spreadsheet day serials.
 SERIAL_EPOCH = "1899-12-30"
+# Serials of 0001-01-01 and 9999-12-31.
+FIRST_SERIAL, LAST_SERIAL = -693593, 2958465
 
 # Largest magnitude accepted as a whole number (fits a 32-bit int).
 _INT_LIMIT = 2147483647
@@ -55,9 +57,12 @@ def parse_whole(c: str | Column) -> Column:
 
 
 def serial_to_date(c: str | Column) -> Column:
-    """Spreadsheet day serial text to a date; the fraction of a day is dropped."""
+    """Spreadsheet day serial text to a date; the fraction of a day is dropped.
+
+    Numbers that lead outside the years 1 to 9999 are no dates and give NULL.
+    """
     value = parse_number(c)
-    return F.when(value.isNotNull(),
+    return F.when((value >= FIRST_SERIAL) & (value < LAST_SERIAL + 1),
                   F.date_add(F.lit(SERIAL_EPOCH).cast("date"),
                              F.floor(value).cast("int")))
 

@@ -94,11 +94,15 @@ def kernel_smooth(profile: DataFrame, keys: list[str], rates: dict[str, str],
     sigma = F.lit(KERNEL_SCALE) * _bandwidth(bandwidth)
     reach = F.lit(REACH_SIGMAS) * sigma
     step = _step()
-    first = F.greatest(F.lit(0), (F.ceil(F.try_divide(F.col(x) - reach - F.col("_lo"), step))
-                                  - 1).cast("int"))
-    last = F.least(F.col("_n") - 1,
-                   (F.floor(F.try_divide(F.col(x) + reach - F.col("_lo"), step)) + 1)
-                   .cast("int"))
+
+    def index(place, beyond: int):
+        """Grid index of a place, held to the grid before it becomes an integer."""
+        near = F.try_divide(place - F.col("_lo"), step) + beyond
+        held = F.greatest(F.lit(-1.0), F.least(near, F.col("_n").cast("double")))
+        return F.when(near.isNotNull(), held)
+
+    first = F.greatest(F.lit(0), F.ceil(index(F.col(x) - reach, -1)).cast("int"))
+    last = F.least(F.col("_n") - 1, F.floor(index(F.col(x) + reach, 1)).cast("int"))
     single = F.col("_n") == 1
     reachable = F.when(single, F.array(F.lit(0))).otherwise(
         F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<int>")))

@@ -108,8 +108,12 @@ def distinct_counts(spark: SparkSession, root: str) -> DataFrame:
     stacked = raw.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
         for c in names])).alias("_cell")).select("_cell.*")
-    return (stacked.distinct()
-            .groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_values")))
+    counts = (stacked.distinct()
+              .groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_values")))
+    # An empty log still has its columns.
+    every = spark.range(1).select(F.explode(F.array(*[F.lit(c) for c in names])).alias("column_name"))
+    return every.join(counts, "column_name", "left").select(
+        "column_name", F.coalesce("distinct_values", F.lit(0).cast("bigint")).alias("distinct_values"))
 
 
 def serve_outcome_mix(spark: SparkSession, root: str) -> DataFrame:
@@ -162,7 +166,7 @@ def validate_serve_log(spark: SparkSession, root: str) -> DataFrame:
                           for name, rule in rules.items()])
     long = counts.unpivot(["rows"], list(rules), "column_name", "failed")
     return long.select("column_name", "rows", F.col("failed").cast("bigint").alias("failed"),
-                       (F.col("failed") / F.col("rows")).alias("failed_share"))
+                       F.try_divide("failed", "rows").alias("failed_share"))
 
 
 def upload_quality_report(spark: SparkSession, root: str) -> DataFrame:

@@ -35,8 +35,7 @@ SERVE_COLUMNS = ["server", "serve_type", "serve_speed", "server_position", "reci
 
 def _sheet_cells(cells: DataFrame, sheet: str) -> DataFrame:
     return (cells.filter(F.col("sheet_name") == sheet)
-            .select("source_file", "row_num", "col_num", "cell_text")
-            .dropDuplicates(["source_file", "row_num", "col_num"]))
+            .select("source_file", "row_num", "col_num", "cell_text"))
 
 
 def header_names(cells: DataFrame, sheet: str = SERVE_SHEET) -> DataFrame:
@@ -54,21 +53,23 @@ def land_rows(cells: DataFrame, sheet: str = SERVE_SHEET,
 
     A note row is a row 2 whose only non-empty cell is in column 1 (a scout's
     remark above the data).  Values keep their text exactly; a cell with no
-    entry is NULL.
+    entry is NULL, and so is every value of a workbook without a header.
     """
     names = SERVE_COLUMNS if columns is None else columns
     data = _sheet_cells(cells, sheet).filter(F.col("row_num") >= 2)
-    filled = F.col("cell_text") != ""
-    rows = (data.groupBy("source_file", "row_num")
-            .agg(F.map_from_entries(F.collect_list(F.struct("col_num", "cell_text")))
-                 .alias("_cells"),
-                 F.count_if(filled).alias("_filled"),
-                 F.min(F.when(filled, F.col("col_num"))).alias("_first")))
-    note = (F.col("row_num") == 2) & (F.col("_filled") == 1) & (F.col("_first") == 1)
-    rows = rows.filter(~note)
-    joined = rows.join(header_names(cells, sheet), "source_file", "inner")
-    picked = [F.element_at(F.col("_cells"), F.try_element_at(F.col("_columns"), F.lit(n)))
-              .alias(n) for n in names]
+    rows = data.groupBy("source_file", "row_num").agg(
+        F.array_sort(F.collect_set(F.struct("col_num", "cell_text"))).alias("_cells"))
+    filled = F.filter("_cells", lambda c: c["cell_text"] != "")
+    note = ((F.col("row_num") == 2) & (F.size(filled) == 1)
+            & (F.try_element_at(filled, F.lit(1))["col_num"] == 1))
+    rows = rows.filter(~F.coalesce(note, F.lit(False)))
+    joined = rows.join(header_names(cells, sheet), "source_file", "left")
+
+    def cell(name: str):
+        place = F.try_element_at(F.col("_columns"), F.lit(name))
+        return F.try_element_at(F.filter("_cells", lambda c: c["col_num"] == place), F.lit(1))
+
+    picked = [cell(n)["cell_text"].alias(n) for n in names]
     return joined.select("source_file", F.col("row_num").cast("bigint").alias("source_row"),
                          *picked)
 
@@ -150,16 +151,19 @@ def workbook_cells_from_bytes(name: str, data: bytes) -> list[tuple]:
 
 
 def scan_xlsx(spark: SparkSession, path: str) -> DataFrame:
-    """Decode every ``.xlsx`` under ``path`` into the workbook_cells schema."""
+    """Decode every ``.xlsx`` under ``path`` into the workbook_cells schema.
+
+    ``source_file`` is the file's full path, as uploads in different folders
+    may have the same name.
+    """
     files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
              .option("recursiveFileLookup", "true").load(path)
              .select("path", "content"))
 
     def decode(batches):
         for pdf in batches:
-            rows = []
             for p, content in zip(pdf["path"], pdf["content"]):
-                rows += workbook_cells_from_bytes(posixpath.basename(p), bytes(content))
-            yield pd.DataFrame(rows, columns=WORKBOOK_CELLS.fieldNames())
+                yield pd.DataFrame(workbook_cells_from_bytes(p, bytes(content)),
+                                   columns=WORKBOOK_CELLS.fieldNames())
 
     return files.mapInPandas(decode, WORKBOOK_CELLS)

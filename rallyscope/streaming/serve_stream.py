@@ -2,7 +2,7 @@
 
 Scouts keep uploading rows: new serves, exact re-uploads and corrections
 that arrive days later.  The jobs here read the log as a file stream with
-its declared schema and keep three tables current:
+its declared schema and keep two tables current:
 
 * a **version store** of serve rows: every micro-batch writes the newest
   row per serve it saw to its own folder ``epoch=N``; the current table is
@@ -12,11 +12,9 @@ its declared schema and keep three tables current:
 * a **cleaned store**: the same, with each row's clean columns and its
   status (clean or rejected, with the reason), so a correction that turns
   an accepted serve into a rejected one removes it, and the other way round.
-* a **profile delta store**: a keyed state per serve (``applyInPandasWithState``)
-  remembers the version that is currently counted; when a newer version
-  arrives it emits a retraction of the old contribution and the new one.
-  The per-player, per-speed profile is the sum of all deltas, so repeats
-  count once and corrections move a serve between speeds exactly.
+The per-player, per-speed profile is read from the cleaned store: an aggregate
+over the latest versions, so repeats count once and corrections move a serve
+between speeds exactly.
 
 Late rows are never dropped: versions are ordered by ``recorded_at``, not by
 arrival, so no watermark is needed.
@@ -25,18 +23,14 @@ arrival, so no watermark is needed.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from rallyscope.functions.parsing import parse_number, parse_whole
 from rallyscope.operators.cleaning import CLEAN_COLUMNS, rejection_reason, with_typed_columns
 from rallyscope.operators.dedupe import latest_rows
-from rallyscope.operators.profiles import point_probability
-from rallyscope.presets import CURRENT
+from rallyscope.operators.profiles import score, speed_profile
 from rallyscope.sources.tables import SERVE_LOG
 
 
@@ -139,20 +133,23 @@ def read_store(spark: SparkSession, store: str, schema=SERVE_LOG) -> DataFrame:
 
 def compact_store(spark: SparkSession, store: str,
                   fold: Callable[[DataFrame], DataFrame], schema=None) -> int | None:
-    """Fold a store's rows up to its newest epoch into one new snapshot.
+    """Fold a store's finished epochs into one new snapshot.
 
-    ``fold`` keeps what reads need from a set of rows (the latest version
-    per serve, or the summed deltas per profile point), so reads after a
-    compaction cost one snapshot plus the epochs since, not the whole
-    history.  Epochs committed while this runs are left for the next
-    compaction.  Each snapshot goes to a new folder and nothing is deleted;
+    ``fold`` keeps what reads need from a set of rows (the latest version per
+    serve), so reads after a compaction cost one snapshot plus the epochs
+    since, not the whole history.  An epoch that is still being written, and
+    every later one, is left for the next compaction.  Each snapshot goes to a new folder and nothing is deleted;
     a snapshot is read only once Spark has marked it complete.  Returns the
     last epoch the snapshot covers, or None for an empty store.
     """
-    epochs = _numbered_dirs(spark, store, "epoch=")
-    if not epochs:
+    finished = {n for n, _ in _numbered_dirs(spark, store, "epoch=", complete=True)}
+    upto = None
+    for epoch, _ in _numbered_dirs(spark, store, "epoch="):
+        if epoch not in finished:
+            break
+        upto = epoch
+    if upto is None:
         return None
-    upto = epochs[-1][0]
     snapshots = _numbered_dirs(spark, _snapshot_root(store), "upto=", complete=True)
     if snapshots and snapshots[-1][0] >= upto:
         return snapshots[-1][0]
@@ -212,93 +209,12 @@ def compact_clean(spark: SparkSession, store: str) -> int | None:
     return compact_store(spark, store, latest_rows)
 
 
-# --- profile deltas -------------------------------------------------------
-
-_STATE_SCHEMA = ("version long, counted boolean, server int, serve_speed double, "
-                 "prob double")
-DELTA_SCHEMA = ("server int, serve_speed double, d_serves long, d_prob double, "
-                "d_err long, d_ace long")
-
-
-def _deltas(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Retract the counted version of a serve and count its newest one."""
-    newest = None
-    for pdf in batches:
-        if len(pdf) == 0:
-            continue
-        top = pdf.loc[pdf["version"].idxmax()]
-        if newest is None or top["version"] > newest["version"]:
-            newest = top
-    if newest is None:
-        return
-    old = state.get if state.exists else None
-    if old is not None and int(newest["version"]) <= int(old[0]):
-        return
-    rows = []
-    if old is not None and old[1]:
-        p = float(old[4])
-        rows.append((int(old[2]), float(old[3]), -1, -p, -int(p == 0.0), -int(p == 1.0)))
-    counted = bool(newest["counted"])
-    if counted:
-        p = float(newest["prob"])
-        rows.append((int(newest["server"]), float(newest["serve_speed"]), 1, p,
-                     int(p == 0.0), int(p == 1.0)))
-    state.update((int(newest["version"]), counted,
-                  None if not counted else int(newest["server"]),
-                  None if not counted else float(newest["serve_speed"]),
-                  None if not counted else float(newest["prob"])))
-    if rows:
-        yield pd.DataFrame(rows, columns=["server", "serve_speed", "d_serves", "d_prob",
-                                          "d_err", "d_ace"])
-
-
-def _version(c: str):
-    """Microseconds from 1970 to the wall-clock time ``c``; needs no time zone."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_diff("MICROSECOND", epoch, F.col(c))
-
-
-def profile_deltas(stream: DataFrame, weights: dict | None = None) -> DataFrame:
-    """Stream of profile changes, one retraction and one insertion per new version."""
-    typed = stream.select(
-        "serve_id",
-        _version("recorded_at").alias("version"),
-        rejection_reason().isNull().alias("counted"),
-        parse_whole("server").alias("server"),
-        parse_number("serve_speed").alias("serve_speed"),
-        point_probability("pass_outcome", weights or CURRENT.weights).alias("prob"))
-    return typed.groupBy("serve_id").applyInPandasWithState(
-        _deltas, DELTA_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
-
-def stream_profile(spark: SparkSession, source: str, store: str, checkpoint: str,
-                   files_per_batch: int | None = None) -> None:
-    """Append each batch's profile deltas to the delta store."""
-    def append(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(_epoch_path(store, epoch))
-
-    _run(profile_deltas(serve_stream(spark, source, files_per_batch)), append, checkpoint)
-
+# --- speed profile --------------------------------------------------------
 
 def current_profile(spark: SparkSession, store: str) -> DataFrame:
-    """Per-player, per-speed profile as the sum of all stored deltas."""
-    deltas = read_store(spark, store, DELTA_SCHEMA)
-    sums = (deltas.groupBy("server", "serve_speed")
-            .agg(F.sum("d_serves").alias("serves"), F.sum("d_prob").alias("_p"),
-                 F.sum("d_err").alias("_err"), F.sum("d_ace").alias("_ace"))
-            .filter(F.col("serves") > 0))
-    return sums.select("server", "serve_speed", F.col("serves").cast("bigint").alias("serves"),
-                       (F.col("_p") / F.col("serves")).alias("avg_prob"),
-                       (F.col("_err") / F.col("serves")).alias("avg_err_perc"),
-                       (F.col("_ace") / F.col("serves")).alias("avg_ace_perc"))
-
-
-def _summed_deltas(deltas: DataFrame) -> DataFrame:
-    return (deltas.groupBy("server", "serve_speed")
-            .agg(F.sum("d_serves").alias("d_serves"), F.sum("d_prob").alias("d_prob"),
-                 F.sum("d_err").alias("d_err"), F.sum("d_ace").alias("d_ace")))
-
-
-def compact_profile(spark: SparkSession, store: str) -> int | None:
-    """Snapshot a ``stream_profile`` delta store as one summed delta per point."""
-    return compact_store(spark, store, _summed_deltas, DELTA_SCHEMA)
+    """Per-player, per-speed profile of a ``stream_clean`` store.
+
+    It counts the latest version of every serve once, so repeats change
+    nothing and a correction moves a serve from one speed to another.
+    """
+    return speed_profile(score(current_clean(spark, store)))

@@ -48,7 +48,6 @@ def test_streams_survive_restart_and_match_batch(spark, odd_root, scratch_dir, o
     runs = {
         "latest": (ss.stream_latest, os.path.join(base, "latest")),
         "clean": (ss.stream_clean, os.path.join(base, "clean")),
-        "profile": (ss.stream_profile, os.path.join(base, "profile")),
     }
     # First run sees half of the files two at a time, then stops; the second
     # run resumes from the same checkpoints once the rest has arrived.
@@ -66,7 +65,7 @@ def test_streams_survive_restart_and_match_batch(spark, odd_root, scratch_dir, o
     assert rows_of_spark(rejected) == rows_of_spark(
         serves.quarantine_serves(spark, odd_root).select("serve_id", "reason"))
 
-    profile = ss.current_profile(spark, f"{runs['profile'][1]}/store")
+    profile = ss.current_profile(spark, f"{runs['clean'][1]}/store")
     got = {(r[0], r[1]): tuple(r) for r in profile.collect()}
     want = {(r[0], r[1]): tuple(r) for r in speed.player_speed_profile(spark, odd_root).collect()}
     assert got.keys() == want.keys()
@@ -94,7 +93,6 @@ def test_compacted_stores_read_the_same(spark, odd_root, scratch_dir):
     runs = {
         "latest": (ss.stream_latest, ss.compact_latest),
         "clean": (ss.stream_clean, ss.compact_clean),
-        "profile": (ss.stream_profile, ss.compact_profile),
     }
     # One file per batch; compact after two and after four files, so the
     # final reads combine the second snapshot with the last two epochs.
@@ -115,7 +113,7 @@ def test_compacted_stores_read_the_same(spark, odd_root, scratch_dir):
         rows_of_spark(serves.clean_serves(spark, odd_root))
     assert rows_of_spark(ss.current_quarantine(spark, store["clean"])) == rows_of_spark(
         serves.quarantine_serves(spark, odd_root).select("serve_id", "reason"))
-    got = {(r[0], r[1]): tuple(r) for r in ss.current_profile(spark, store["profile"]).collect()}
+    got = {(r[0], r[1]): tuple(r) for r in ss.current_profile(spark, store["clean"]).collect()}
     want = {(r[0], r[1]): tuple(r) for r in speed.player_speed_profile(spark, odd_root).collect()}
     assert got.keys() == want.keys()
     for k in want:
@@ -140,3 +138,21 @@ def test_unfinished_snapshot_is_ignored(spark, tiny_root, scratch_dir):
     assert rows_of_spark(ss.current_rows(spark, store)) == before
     assert ss.compact_latest(spark, store) == 2
     assert rows_of_spark(ss.current_rows(spark, store)) == before
+
+
+def test_compaction_leaves_out_an_epoch_being_written(spark, tiny_root, scratch_dir):
+    base = os.path.join(scratch_dir, "stream-open-epoch")
+    parts = _split(tiny_root, os.path.join(base, "parts"), 3, "recorded_at")
+    source = os.path.join(base, "incoming")
+    _staged(parts, source, 3)
+    store, ckpt = os.path.join(base, "store"), os.path.join(base, "ckpt")
+    ss.stream_latest(spark, source, store, ckpt, files_per_batch=1)
+    before = rows_of_spark(ss.current_rows(spark, store))
+    # The middle batch looks as it does while Spark still writes it.
+    mark = os.path.join(store, "epoch=000000000001", "_SUCCESS")
+    os.rename(mark, os.path.join(base, "held-back"))
+    assert ss.compact_latest(spark, store) == 0
+    os.rename(os.path.join(base, "held-back"), mark)
+    assert rows_of_spark(ss.current_rows(spark, store)) == before
+    assert ss.compact_latest(spark, store) == 2
+    assert rows_of_spark(ss.current_rows(spark, store)) == before

@@ -110,15 +110,23 @@ def test_xlsx_files_round_trip_through_the_scan(spark, scratch_dir):
             ["note: made-up remark", None, None, None, None, None, None, None, None],
             [7, "Float", 61.5, 5, 2, "3", True, "LL", "Hands"],
             [12, "Cut_Spin", 70, 1, 6, "E", False, "null", "Arms"]]
-    for name in ("one.xlsx", "two.xlsx"):
+    os.makedirs(os.path.join(folder, "later"))
+    for name in ("one.xlsx", "later/one.xlsx"):
         with open(os.path.join(folder, name), "wb") as fh:
             fh.write(_xlsx({"Consolidated Data": data, "Notes": [["text"]]}))
     cells = scan_xlsx(spark, folder)
     direct = workbook_cells_from_bytes("one.xlsx", _xlsx({"Consolidated Data": data}))
     assert ("one.xlsx", "Consolidated Data", 3, 7, "b", "TRUE") in direct
     landed = land_rows(cells).orderBy("source_file", "source_row").collect()
-    assert [(r["source_file"], r["source_row"]) for r in landed] == \
-        [("one.xlsx", 3), ("one.xlsx", 4), ("two.xlsx", 3), ("two.xlsx", 4)]
+    assert [(r["source_file"].removeprefix(f"file:{folder}/"), r["source_row"]) for r in landed] == \
+        [("later/one.xlsx", 3), ("later/one.xlsx", 4), ("one.xlsx", 3), ("one.xlsx", 4)]
     first = landed[0]
     assert (first["server"], first["serve_type"], first["serve_speed"],
             first["point_outcome"]) == ("7", "Float", "61.5", "TRUE")
+
+
+def test_rows_under_a_blank_header_stay(spark):
+    rows = [("blank.xlsx", "Consolidated Data", 3, 1, "n", "7"), ("blank.xlsx", "Consolidated Data", 4, 2, "s", "x")]
+    landed = land_rows(_cells(spark, rows + rows[:1])).collect()
+    assert sorted(r["source_row"] for r in landed) == [3, 4]
+    assert all(r[n] is None for r in landed for n in SERVE_COLUMNS)
