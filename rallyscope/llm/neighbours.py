@@ -26,7 +26,7 @@ ROUNDS = 4
 #: First lists come from groups of vectors on the same side of random planes.
 LEAF = 256
 LEAF_SETS = 3
-BUCKET = 2048
+BUCKET = 512
 #: Candidates passed on per vector and bucket, senders heard by one vector.
 PASSED_ON = 12
 HEARD = 64
