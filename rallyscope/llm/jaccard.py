@@ -9,12 +9,12 @@ below rest on it.
   part and its content.  Documents are copied into a region for each of their
   parts, at two levels of size, so that sets of different sizes meet too.
   Texts that merely share a passage hardly ever meet.
-* **Pivots.**  Each region has a pivot document; each document is compared with
-  the pivot it shares most regions with, and joins its group if linked.
-* **Groups.**  Documents that the pivots have joined are one group.  Within a
-  region only pairs from different groups are left to compare, and all of them
-  are.  So no link between groups is missed, while a region full of near
-  copies costs about one comparison per document.
+* **Pivots.**  In a region, documents are compared with a few pivots first, and
+  those linked with one another form groups.  This takes a few turns with other
+  regions and pivots, as similar documents need not all be linked directly.
+* **Groups.**  At last all pairs in a region that are still in different groups
+  are compared.  So no link between groups is missed, while a region full of
+  near copies costs a fixed number of comparisons per document.
 * **Windows.**  A document's profile counts its shingles in 32 fixed pivot sets.
   Profiles cannot lie further apart than the documents, so most pairs outside
   the window are dismissed without reading their shingles.
@@ -27,13 +27,15 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from rallyscope.llm.components import connected_components
 from rallyscope.llm.hashing import SpanHashes, mixed
 from rallyscope.llm.storage import read_table, staged, text_function
 
 SLICE_BYTES = 1 << 20
+#: Turns with pivots, pivots of a region in each, and of how many regions one is used.
+PIVOT_TURNS, PIVOTS, REGION_SHARE = 2, 24, 8
 #: Pivot sets of a profile; a count of up to 255 takes one byte.
 PIVOT_SETS = 32
 
@@ -137,30 +139,31 @@ def profile(shingles: np.ndarray) -> bytes:
 
 
 def _pairs_within_reach(percent: int):
-    """From rows in order of region and size: pairs from different groups that may be linked.
+    """From rows in order of region and size: pairs from different groups that may be linked,
+    one of them a pivot.
 
     Each row meets those before it in its region, nearest first, as long as
     sizes allow; only rows that can still meet a later one are kept in memory.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ("region", "size", "node", "component", "profile")
+        names = ("region", "size", "node", "component", "pivot", "profile")
         kept = None
         for batch in batches:
             if not batch.num_rows:
                 continue
             new = [batch.column(n) for n in names]
-            new = [c.to_numpy() for c in new[:4]] + [np.frombuffer(
-                b"".join(new[4].to_pylist()), np.uint8).reshape(-1, PIVOT_SETS)]
+            new = [c.to_numpy(zero_copy_only=False) for c in new[:5]] + [np.frombuffer(
+                b"".join(new[5].to_pylist()), np.uint8).reshape(-1, PIVOT_SETS)]
             old = len(kept[0]) if kept else 0
             rows = [np.concatenate(x) for x in zip(kept, new)] if kept else new
-            region, size, node, component, profiles = rows
+            region, size, node, component, pivot, profiles = rows
             later, found = np.arange(max(old, 1), len(region)), []
             back = 1
             while len(later):
                 earlier = later - back
                 meets = (region[later] == region[earlier]) & (size[later] * percent <= size[earlier] * 100)
                 later, earlier = later[meets], earlier[meets]
-                apart = component[later] != component[earlier]
+                apart = (component[later] != component[earlier]) & (pivot[later] | pivot[earlier])
                 a, b = later[apart], earlier[apart]
                 differ = np.abs(profiles[a].astype(np.int16) - profiles[b]).sum(axis=1)
                 near = differ * (100 + percent) <= (size[a] + size[b]) * (100 - percent)
@@ -187,24 +190,28 @@ def _groups(regions: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Components of the links between sets, found region by region."""
     regions = staged(regions.join(sets.select("node", "profile"), "node"), "profiled")
 
-    # All regions rank documents alike, so a group of copies mostly has one pivot.
-    pivot = regions.groupBy("region").agg(
-        F.min(F.struct(F.xxhash64("node").alias("rank"), "node", "size")).alias("p"))
-    shared = regions.join(pivot, "region").filter(
-        (F.col("node") != F.col("p.node"))
-        & (F.col("size") * 100 >= F.col("p.size") * percent)
-        & (F.col("p.size") * 100 >= F.col("size") * percent))
-    shared = shared.groupBy(F.col("node").alias("a"), F.col("p.node").alias("b")).count()
-    nearest = shared.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
-    links = staged(_linked(nearest, sets, percent), "links")
-
-    # What the pivots have joined needs no more comparisons within.
-    found = connected_components(links)
-    rows = regions.join(found, "node", "left").withColumn(
-        "component", F.coalesce("component", "node"))
-    ordered = rows.repartition("region").sortWithinPartitions("region", "size")
-    apart = ordered.mapInArrow(_pairs_within_reach(percent), "a long, b long").distinct()
-    return connected_components(links.unionByName(_linked(apart, sets, percent)))
+    def compared(rows: DataFrame, known: DataFrame | None) -> DataFrame:
+        """Links between documents of different groups, one of each pair being a pivot."""
+        if known is None:
+            rows = rows.withColumn("component", F.col("node"))
+        else:
+            rows = rows.join(known, "node", "left").withColumn(
+                "component", F.coalesce("component", "node"))
+        ordered = rows.repartition("region").sortWithinPartitions("region", "size")
+        pairs = ordered.mapInArrow(_pairs_within_reach(percent), "a long, b long").distinct()
+        return staged(_linked(pairs, sets, percent), "links")
+
+    links, known = None, None
+    for turn in range(PIVOT_TURNS):
+        # Similar documents share many regions, so a few of them suffice here.
+        some = regions.filter(F.pmod(F.xxhash64("region"), F.lit(REGION_SHARE)) == turn)
+        rank = Window.partitionBy("region").orderBy(F.xxhash64("node", F.lit(turn)), "node")
+        found = compared(some.withColumn("pivot", F.row_number().over(rank) <= PIVOTS), known)
+        links = found if links is None else links.unionByName(found)
+        known = connected_components(links)
+    # In the end every document is a pivot, so no link between groups is missed.
+    links = links.unionByName(compared(regions.withColumn("pivot", F.lit(True)), known))
+    return connected_components(links)
 
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
