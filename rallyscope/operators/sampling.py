@@ -1,15 +1,9 @@
 """Dense row numbering and exact seeded sampling without a global window.
 
-A ``row_number()`` over an unpartitioned window pulls every row into one
-task.  Instead, rows are cut into ordered buckets (bucket boundaries are a
-handful of quantiles fixed on the driver as literals, refined on the second
-order column for a hot first value), numbered within their bucket, and
-shifted by the running count of the buckets before them.  Only the bucket
-counts travel to the driver.
-
-The exact sample follows the same idea: every row gets a seeded hash, the
-rows are bucketed by hash prefix, whole buckets below the cut are kept, and
-only the single boundary bucket is ranked.
+A ``row_number()`` over an unpartitioned window pulls every row into one task.
+Numbering here sorts across all tasks instead and adds up the sizes of the
+sorted parts.  The exact sample is a cut through a seeded hash: counting finds
+the last chosen row, and one comparison per row does the rest.
 """
 
 from __future__ import annotations
@@ -19,78 +13,29 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def _offsets_expr(bucket: Column, counts: list[tuple[int, int]]) -> Column:
-    """Running count of all buckets before ``bucket`` as a literal lookup."""
-    offsets, total = {}, 0
-    for b, n in sorted(counts):
-        offsets[b] = total
-        total += n
-    if not offsets:
-        return F.lit(0).cast("bigint")
-    pairs = []
-    for b, off in offsets.items():
-        pairs += [F.lit(int(b)), F.lit(int(off)).cast("bigint")]
-    return F.element_at(F.create_map(*pairs), bucket)
-
-
-def _interval_index(cuts: list[float], value: Column) -> Column:
-    """How many of the ascending literal ``cuts`` lie strictly below ``value``."""
-    if not cuts:
-        return F.lit(0)
-    arr = F.array(*[F.lit(float(c)) for c in cuts])
-    return F.size(F.filter(arr, lambda c: c < value))
+from rallyscope.session import scratch_path
 
 
-def ordered_row_ids(df: DataFrame, order: list[str], name: str = "row_id",
-                    buckets: int = 64,
-                    uniform_range: tuple[float, float] | None = None) -> DataFrame:
-    """Add ``name`` = 1..N following ascending ``order`` (no NULLs expected).
+def ordered_row_ids(df: DataFrame, order: list[str], name: str = "row_id") -> DataFrame:
+    """Add ``name`` = 1..N following ascending ``order``.
 
-    Rows are cut into ordered intervals of the first order column.  A value
-    of that column that holds a large share of the rows shows up as a cut
-    repeated in the quantiles; its rows are cut again by quantiles of the
-    second order column, so one hot value never becomes one task.  Every
-    bucket is an interval of the full order, which keeps the numbering exact.
-    When the first column is known to be spread evenly over
-    ``uniform_range`` (a hash), even cuts replace the quantile pass.
+    The sorted rows are written once to the shared folder, so the numbers hold
+    even if a machine is lost; ``df`` is sampled and read once for the sort.
     """
-    first = order[0]
-    probs = [i / buckets for i in range(1, buckets)]
-    if uniform_range is not None:
-        low, high = uniform_range
-        quantiles = [low + (high - low) * q for q in probs]
-    else:
-        quantiles = [float(c) for c in (df.agg(
-            F.percentile_approx(F.col(first).cast("double"), probs, 10000).alias("q"))
-            .first()["q"] or []) if c is not None]
-    cuts = sorted(set(quantiles))
-    x = F.col(first).cast("double")
-    bucket = _interval_index(cuts, x) * (buckets + 1)
-    hot = sorted({c for c in quantiles if quantiles.count(c) > 1})
-    if hot and len(order) > 1:
-        y = F.col(order[1]).cast("double")
-        sub = (df.filter(x.isin(hot))
-                 .groupBy(x.alias("_v"))
-                 .agg(F.percentile_approx(y, probs, 10000).alias("q"))
-                 .collect())
-        inner = F.lit(0)
-        for r in sub:
-            sub_cuts = sorted(set(float(c) for c in (r["q"] or []) if c is not None))
-            inner = F.when(x == F.lit(float(r["_v"])), 1 + _interval_index(sub_cuts, y)
-                           ).otherwise(inner)
-        bucket = bucket + inner
-    tagged = df.withColumn("_bucket", bucket.cast("int"))
-    counts = [(r["_bucket"], r["n"]) for r in
-              tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("n")).collect()]
-    w = Window.partitionBy("_bucket").orderBy(*[F.col(c).asc() for c in order])
-    return (tagged.withColumn(name, F.row_number().over(w).cast("bigint")
-                              + _offsets_expr(F.col("_bucket"), counts))
-                  .drop("_bucket"))
-
-
-# Range of ``seeded_hash``: 15 hexadecimal digits, so 0 <= value < 2**60.
-SEEDED_HASH_RANGE = (0.0, float(2 ** 60))
+    spark = df.sparkSession
+    path = scratch_path(spark, "ordered-rows")
+    # The id of a sorted row: its part in the upper bits, its place there in the lower 33.
+    placed = df.orderBy(*order).withColumn("_place", F.monotonically_increasing_id())
+    placed.write.parquet(path)
+    rows = spark.read.schema(placed.schema).parquet(path).withColumn(
+        "_part", F.shiftright("_place", 33))
+    # One row per part, so this window is small whatever the table.
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = rows.groupBy("_part").count().select(
+        "_part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_before"))
+    place = F.col("_place").bitwiseAND((1 << 33) - 1)
+    return (rows.join(parts, "_part").withColumn(name, F.col("_before") + place + 1)
+                .drop("_part", "_place", "_before"))
 
 
 def seeded_hash(keys: list[str], seed: int) -> Column:
@@ -99,35 +44,34 @@ def seeded_hash(keys: list[str], seed: int) -> Column:
     return F.conv(F.substring(F.md5(text), 1, 15), 16, 10).cast("bigint")
 
 
+# Hash intervals counted at once, and rows among which the last one is looked up.
+INTERVALS = 4096
+FEW_ROWS = 10_000
+
+
 def exact_sample_flag(df: DataFrame, keys: list[str], fraction: float, seed: int,
                       name: str = "in_sample") -> DataFrame:
     """Flag exactly ``floor(N * fraction)`` rows, chosen by a seeded hash.
 
-    The chosen set depends only on the seed and the key values, never on
-    partitioning or run order.  Rows are ordered by (hash, keys); only the
-    rows of the one hash bucket that straddles the cut are ranked.
+    The chosen set depends only on the seed and the values of ``keys``, which
+    tell all rows apart, never on partitioning or run order.
     """
-    total = df.count()
-    size = int(math.floor(float(total) * float(fraction)))
-    # About 50k rows per hash bucket, between 2**8 and 2**20 buckets.
-    prefix_bits = max(8, min(20, math.ceil(math.log2(max(total, 1) / 50000.0 + 1))))
-    shift = 60 - prefix_bits
-    tagged = (df.withColumn("_h", seeded_hash(keys, seed))
-                .withColumn("_prefix", F.shiftright(F.col("_h"), shift)))
-    counts = {r["_prefix"]: r["n"] for r in
-              tagged.groupBy("_prefix").agg(F.count(F.lit(1)).alias("n")).collect()}
-    kept, boundary, need = 0, None, 0
-    for prefix in sorted(counts):
-        if kept + counts[prefix] <= size:
-            kept += counts[prefix]
-            continue
-        boundary, need = prefix, size - kept
-        break
-    if boundary is None:
-        return tagged.withColumn(name, F.lit(True)).drop("_h", "_prefix")
-    rest = (tagged.filter(F.col("_prefix") != boundary)
-                  .withColumn(name, F.col("_prefix") < boundary))
-    w = Window.partitionBy("_prefix").orderBy("_h", *keys)
-    edge = (tagged.filter(F.col("_prefix") == boundary)
-                  .withColumn(name, F.row_number().over(w) <= need))
-    return rest.unionByName(edge).drop("_h", "_prefix")
+    hashed = df.withColumn("_h", seeded_hash(keys, seed))
+    need = math.floor(df.count() * float(fraction))
+    if need == 0:
+        return df.withColumn(name, F.lit(False))
+    low, width, inside = 0, 1 << 60, None
+    while inside is None or (inside > FEW_ROWS and width > 1):
+        step = max(1, width // INTERVALS)
+        near = hashed.filter((F.col("_h") >= low) & (F.col("_h") < low + width))
+        counts = near.groupBy(F.expr(f"(_h - {low}L) DIV {step}L").alias("i")).count()
+        for i, inside in sorted(counts.collect()):
+            if need <= inside:
+                break
+            need -= inside
+        low, width = low + i * step, step
+    near = hashed.filter((F.col("_h") >= low) & (F.col("_h") < low + width))
+    last = near.select("_h", *keys).orderBy("_h", *keys).limit(need).tail(1)[0]
+    types = dict(df.dtypes)
+    cut = F.struct(F.lit(last[0]).alias("_h"), *(F.lit(last[k]).cast(types[k]).alias(k) for k in keys))
+    return hashed.withColumn(name, F.struct("_h", *keys) <= cut).drop("_h")

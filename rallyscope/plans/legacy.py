@@ -91,29 +91,30 @@ def fixed_slice_curves(spark: SparkSession, root: str, server: int = 2,
     return to_long(curves.drop("server"), ["serve_velocity"])
 
 
-def model_frame(spark: SparkSession, root: str) -> DataFrame:
-    """Legacy rows ready for modelling, numbered 1..N by serve_id."""
-    legacy = legacy_log(spark, root)
-    frame = legacy.select(
-        "serve_id",
+def model_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Legacy rows ready for modelling: recoded, with a win label and a known server."""
+    frame = legacy_log(spark, root).select(
+        "serve_id", "date",
         parse_whole("server").alias("server"),
         F.when(F.col("serve_type") == "cut_spin", F.lit("spin"))
          .otherwise(F.col("serve_type")).alias("serve_type"),
         "serve_speed", "serve_from", "server_to", "serve_outcome", "passer_position",
-        "serve_tape", "seam_positioning",
+        "serve_tape", "seam_positioning", "serve_outcome_overpass",
         F.when(parse_flag("point_outcome"), F.lit(1.0))
          .when(~parse_flag("point_outcome"), F.lit(0.0)).alias("label"))
-    kept = frame.filter(F.col("server").isNotNull() & F.col("label").isNotNull()
+    return frame.filter(F.col("server").isNotNull() & F.col("label").isNotNull()
                         & not_in("server", EXCLUDED_SERVERS))
-    numbered = ordered_row_ids(kept, ["serve_id"], name="row_id")
-    return numbered.select("serve_id", "row_id", "server", "serve_type", "serve_speed",
-                           "serve_from", "server_to", "serve_outcome", "passer_position",
-                           "serve_tape", "seam_positioning", "label")
+
+
+def model_frame(spark: SparkSession, root: str) -> DataFrame:
+    """Legacy rows ready for modelling, numbered 1..N by serve_id."""
+    rows = model_rows(spark, root)
+    return ordered_row_ids(rows, ["serve_id"]).select("serve_id", "row_id", *rows.columns[1:])
 
 
 def factor_levels(spark: SparkSession, root: str) -> DataFrame:
     """Level table of every categorical modelling column."""
-    return level_table(model_frame(spark, root), FACTOR_COLUMNS)
+    return level_table(model_rows(spark, root), FACTOR_COLUMNS)
 
 
 def split_rows(frame: DataFrame, share: float = TRAIN_SHARE, seed: int = SPLIT_SEED
@@ -126,7 +127,7 @@ def split_rows(frame: DataFrame, share: float = TRAIN_SHARE, seed: int = SPLIT_S
 
 def training_split(spark: SparkSession, root: str) -> DataFrame:
     """Seeded exact 70% training sample of the modelling frame."""
-    return split_rows(model_frame(spark, root)).select("serve_id", "split")
+    return split_rows(model_rows(spark, root)).select("serve_id", "split")
 
 
 def design_columns(levels: list[tuple[str, str, int]], factors: list[str],
@@ -151,6 +152,11 @@ def design_columns(levels: list[tuple[str, str, int]], factors: list[str],
     return out
 
 
+def complete_factors(frame: DataFrame) -> DataFrame:
+    """Blank categorical cells as NULL: an error's outcome is stored either way."""
+    return frame.withColumns({c: F.nullif(c, F.lit("")) for c in FACTOR_COLUMNS if c != "server"})
+
+
 def design_rows(frame: DataFrame, columns: list[tuple[str, str, str | None]],
                 factors: list[str], numeric: list[str]) -> DataFrame:
     """One-hot feature arrays for the complete rows of ``frame``."""
@@ -167,7 +173,7 @@ def design_rows(frame: DataFrame, columns: list[tuple[str, str, str | None]],
 
 def design_matrix(spark: SparkSession, root: str) -> DataFrame:
     """One-hot design rows (no intercept) and the 0/1 label, train and test."""
-    frame = split_rows(model_frame(spark, root))
+    frame = complete_factors(split_rows(model_rows(spark, root)))
     levels = [(r["column_name"], r["level"], r["level_index"])
               for r in level_table(frame, FACTOR_COLUMNS).collect()]
     cols = design_columns(levels, FACTOR_COLUMNS, NUMERIC_COLUMNS)

@@ -83,10 +83,10 @@ UNION ALL SELECT serve_velocity, 'ace_perc', 'Ace Percentage', ace_perc FROM cur
 
 MODEL_FRAME_CTE = f"""
 frame AS (
-  SELECT serve_id, {_whole('server')} AS server,
+  SELECT serve_id, date, {_whole('server')} AS server,
          CASE WHEN serve_type = 'cut_spin' THEN 'spin' ELSE serve_type END AS serve_type,
          serve_speed, serve_from, server_to, serve_outcome, passer_position, serve_tape,
-         seam_positioning,
+         seam_positioning, serve_outcome_overpass,
          CASE point_outcome WHEN 'TRUE' THEN 1.0 WHEN 'FALSE' THEN 0.0 END AS label
   FROM legacy_serve_log
 ), kept AS (
@@ -95,9 +95,9 @@ frame AS (
 )"""
 
 MODEL_FRAME_SQL = _with(MODEL_FRAME_CTE) + """
-SELECT serve_id, row_number() OVER (ORDER BY serve_id) AS row_id, server, serve_type,
+SELECT serve_id, row_number() OVER (ORDER BY serve_id) AS row_id, date, server, serve_type,
        serve_speed, serve_from, server_to, serve_outcome, passer_position, serve_tape,
-       seam_positioning, CAST(label AS DOUBLE) AS label
+       seam_positioning, serve_outcome_overpass, CAST(label AS DOUBLE) AS label
 FROM kept"""
 
 _FACTORS = ["server", "serve_type", "serve_from", "server_to", "serve_outcome",

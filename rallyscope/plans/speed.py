@@ -17,7 +17,6 @@ from rallyscope.operators.peaks import local_peaks, mark_peaks
 from rallyscope.operators.profiles import point_probability, score, speed_profile
 from rallyscope.operators.ranking import alternate_slots, best_two, top_k_with_ties
 from rallyscope.operators.reshape import RATE_SERIES, nest_curve, to_wide
-from rallyscope.operators.sampling import ordered_row_ids
 from rallyscope.operators.smoothing import CURVE_RATES, kernel_smooth, smoothing_grid
 from rallyscope.plans.serves import clean_serves
 from rallyscope.presets import CURRENT, REPORT, Preset
@@ -104,10 +103,19 @@ def nested_curves(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sorted_speed_profile(spark: SparkSession, root: str) -> DataFrame:
-    """Profile rows numbered 1..N by server, then speed, for export."""
-    prof = player_speed_profile(spark, root).select("server", "serve_speed", "avg_prob")
-    return (ordered_row_ids(prof, ["server", "serve_speed"], name="row_order")
-            .select("row_order", "server", "serve_speed", "avg_prob"))
+    """Profile rows numbered 1..N by server, then speed, for export.
+
+    A player's points, one per distinct speed, are packed into one row; the
+    players before add their lengths.
+    """
+    point = F.struct("serve_speed", "avg_prob")
+    packed = player_speed_profile(spark, root).groupBy("server").agg(
+        F.array_sort(F.collect_list(point)).alias("_points"))
+    earlier = Window.orderBy("server").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum(F.size("_points")).over(earlier), F.lit(0))
+    return (packed.withColumn("_before", before)
+            .select("server", "_before", F.posexplode("_points").alias("_i", "_p"))
+            .select((F.col("_before") + F.col("_i") + 1).alias("row_order"), "server", "_p.*"))
 
 
 def optimal_speed_by_type(spark: SparkSession, root: str) -> DataFrame:

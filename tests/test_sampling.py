@@ -25,23 +25,6 @@ def test_numbering_follows_the_order_with_a_hot_first_value(spark):
     assert got == expected
 
 
-def test_hot_first_value_is_split_across_buckets(spark, monkeypatch):
-    _, df = _skewed(spark)
-    seen = {}
-    original = sampling._offsets_expr
-
-    def spy(bucket, counts):
-        seen["counts"] = counts
-        return original(bucket, counts)
-
-    monkeypatch.setattr(sampling, "_offsets_expr", spy)
-    sampling.ordered_row_ids(df, ["a", "b"]).collect()
-    sizes = [n for _, n in seen["counts"]]
-    assert sum(sizes) == df.count()
-    # Without the second-column split the hot value would fill one bucket.
-    assert max(sizes) < 0.1 * sum(sizes)
-
-
 def test_single_column_numbering_is_dense(spark):
     df = spark.createDataFrame([(int(v),) for v in np.random.default_rng(3).permutation(997)],
                                "k int")
@@ -58,12 +41,11 @@ def test_exact_sample_takes_the_floor_share(spark, share):
     assert flagged.count() == 1500
 
 
-def test_even_cuts_for_a_hash_number_the_same(spark):
-    df = (spark.range(3000).withColumnRenamed("id", "serve_id")
-          .withColumn("_h", sampling.seeded_hash(["serve_id"], 99)))
-    by_quantiles = {r["serve_id"]: r["row_id"] for r in
-                    sampling.ordered_row_ids(df, ["_h", "serve_id"]).collect()}
-    by_even_cuts = {r["serve_id"]: r["row_id"] for r in sampling.ordered_row_ids(
-        df, ["_h", "serve_id"], uniform_range=sampling.SEEDED_HASH_RANGE).collect()}
-    assert by_even_cuts == by_quantiles
-    assert sorted(by_even_cuts.values()) == list(range(1, 3001))
+def test_sample_looks_up_the_last_row_in_narrow_intervals(spark, monkeypatch):
+    monkeypatch.setattr(sampling, "INTERVALS", 4)
+    monkeypatch.setattr(sampling, "FEW_ROWS", 3)
+    _, df = _skewed(spark, n=1500)
+    chosen = {(r["a"], r["b"]) for r in sampling.exact_sample_flag(
+        df, ["a", "b"], 0.41, 5).filter("in_sample").collect()}
+    ranked = df.orderBy(sampling.seeded_hash(["a", "b"], 5), "a", "b").limit(615).collect()
+    assert chosen == {(r["a"], r["b"]) for r in ranked}
