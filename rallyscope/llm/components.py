@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from rallyscope.llm.storage import staged
@@ -22,6 +25,25 @@ def _stars(edges: DataFrame, larger: bool) -> DataFrame:
     return moved.distinct()
 
 
+def _thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of each batch of edges, as many as connect the same nodes."""
+    for batch in batches:
+        parent: dict[int, int] = {}
+
+        def root(node: int) -> int:
+            while (up := parent.setdefault(node, node)) != node:
+                parent[node] = parent[up]
+                node = up
+            return node
+
+        for a, b in zip(batch.column("a").to_pylist(), batch.column("b").to_pylist()):
+            low, high = sorted((root(a), root(b)))
+            parent[high] = low
+        kept = [(n, r) for n in list(parent) if (r := root(n)) != n]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([e[i] for e in kept], pa.int64()) for i in (0, 1)], ["a", "b"])
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(``node``, ``component``) for every node of the edges ``a``, ``b``.
 
@@ -29,7 +51,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     until every node points at that one; each turn at least halves the longest
     way to it, and no step gathers a component or a hub's edges in one place.
     """
-    edges = staged(edges.filter("a <> b").distinct(), "edges")
+    edges = edges.select("a", "b").filter("a <> b").mapInArrow(_thinned, "a long, b long")
+    edges = staged(edges.distinct(), "edges")
     state = None
     while True:
         edges = staged(_stars(_stars(edges, larger=True), larger=False), "edges")

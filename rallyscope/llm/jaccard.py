@@ -15,9 +15,11 @@ below rest on it.
 * **Groups.**  At last all pairs in a region that are still in different groups
   are compared.  So no link between groups is missed, while a region full of
   near copies costs a fixed number of comparisons per document.
-* **Windows.**  A document's profile counts its shingles in 32 fixed pivot sets.
-  Profiles cannot lie further apart than the documents, so most pairs outside
-  the window are dismissed without reading their shingles.
+* **Windows.**  A document's profile has a bit for each of 256 fixed pivot sets,
+  telling whether it shares an odd number of shingles with it.  Profiles cannot
+  lie further apart than the documents, so most pairs outside the window are
+  dismissed at once, and nearly all others by a finer profile, before any
+  shingles travel to a pair.
 """
 
 from __future__ import annotations
@@ -34,10 +36,10 @@ from rallyscope.llm.hashing import SpanHashes, mixed
 from rallyscope.llm.storage import read_table, staged, text_function
 
 SLICE_BYTES = 1 << 20
-#: Turns with pivots, pivots of a region in each, and of how many regions one is used.
-PIVOT_TURNS, PIVOTS, REGION_SHARE = 2, 24, 8
-#: Pivot sets of a profile; a count of up to 255 takes one byte.
-PIVOT_SETS = 32
+#: Pivots of a region in each turn, and of how many regions one is used.
+PIVOTS, REGION_SHARE = (4, 24), 8
+#: Pivot sets of a profile, one bit each; a finer one has more, as the document has more shingles.
+PIVOT_SETS, FINE_PIVOT_SETS = 256, 2048
 
 BLANKS = bytes(32 if b == 32 or 9 <= b <= 13 else b | 32 if 65 <= b <= 90 else b
                for b in range(256))
@@ -86,22 +88,24 @@ def region_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
 
     More parts than shingles that may differ leave an equal part with content,
     unless many parts are empty; sets with that many empty ones also share a
-    region of their own.
+    region of their own.  Regions of the set's own level come first, and a key's
+    last bit tells whether its level is an odd one.
     """
     levels = size_levels(percent)
     own = int(np.searchsorted([low for low, _, _ in levels[:200]], len(shingles), side="right")) - 1
     keys = [np.zeros(0, np.uint64)]
     content = mixed(shingles)
-    for level in {own, max(own - 1, 0)}:
+    for level in dict.fromkeys((own, max(own - 1, 0))):
         _, parts, spare = levels[level]
         if not parts:
             continue
         part = ((shingles >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
         starts = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
         place = part[starts] * np.uint64(1 << 20) + np.uint64(level + 1)
-        keys.append(mixed(np.add.reduceat(content, starts) + mixed(place)))
+        here = [mixed(np.add.reduceat(content, starts) + mixed(place))]
         if parts - len(starts) > spare:
-            keys.append(mixed(np.array([level + 1], np.uint64)))
+            here.append(mixed(np.array([level + 1], np.uint64)))
+        keys += [k & ~np.uint64(1) | np.uint64(level & 1) for k in here]
     return np.concatenate(keys)
 
 
@@ -131,11 +135,17 @@ def _shingled(words: int, percent: int):
     return text_function(prepare, SHINGLED, SLICE_BYTES)
 
 
-def profile(shingles: np.ndarray) -> bytes:
-    """How many of the shingles lie in each pivot set, one byte for each count."""
-    counts = np.bincount((shingles & np.uint64(PIVOT_SETS - 1)).astype(np.int64),
-                         minlength=PIVOT_SETS)
-    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+def profile(shingles: np.ndarray, pivot_sets: int = PIVOT_SETS) -> bytes:
+    """Whether an odd number of the shingles lies in each pivot set, one bit for each."""
+    counts = np.bincount((shingles & np.uint64(pivot_sets - 1)).astype(np.int64),
+                         minlength=pivot_sets)
+    return np.packbits((counts & 1).astype(np.uint8)).tobytes()
+
+
+def fine_profile(shingles: np.ndarray) -> np.ndarray:
+    """A profile of two to four pivot sets per shingle, 64 to a number."""
+    return np.frombuffer(profile(shingles, max(FINE_PIVOT_SETS, 1 << (2 * len(shingles)).bit_length())),
+                         np.int64)
 
 
 def _pairs_within_reach(percent: int):
@@ -144,28 +154,31 @@ def _pairs_within_reach(percent: int):
 
     Each row meets those before it in its region, nearest first, as long as
     sizes allow; only rows that can still meet a later one are kept in memory.
+    Two visitors from the next level of sizes also meet on that level, so they
+    are passed over here.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ("region", "size", "node", "component", "pivot", "profile")
+        names = ("region", "size", "node", "component", "pivot", "home", "profile")
         kept = None
         for batch in batches:
             if not batch.num_rows:
                 continue
             new = [batch.column(n) for n in names]
-            new = [c.to_numpy(zero_copy_only=False) for c in new[:5]] + [np.frombuffer(
-                b"".join(new[5].to_pylist()), np.uint8).reshape(-1, PIVOT_SETS)]
+            new = [c.to_numpy(zero_copy_only=False) for c in new[:6]] + [np.frombuffer(
+                b"".join(new[6].to_pylist()), np.uint64).reshape(-1, PIVOT_SETS // 64)]
             old = len(kept[0]) if kept else 0
             rows = [np.concatenate(x) for x in zip(kept, new)] if kept else new
-            region, size, node, component, pivot, profiles = rows
+            region, size, node, component, pivot, home, profiles = rows
             later, found = np.arange(max(old, 1), len(region)), []
             back = 1
             while len(later):
                 earlier = later - back
                 meets = (region[later] == region[earlier]) & (size[later] * percent <= size[earlier] * 100)
                 later, earlier = later[meets], earlier[meets]
-                apart = (component[later] != component[earlier]) & (pivot[later] | pivot[earlier])
+                apart = ((component[later] != component[earlier]) & (pivot[later] | pivot[earlier])
+                         & (home[later] | home[earlier]))
                 a, b = later[apart], earlier[apart]
-                differ = np.abs(profiles[a].astype(np.int16) - profiles[b]).sum(axis=1)
+                differ = np.bitwise_count(profiles[a] ^ profiles[b]).sum(axis=1, dtype=np.int64)
                 near = differ * (100 + percent) <= (size[a] + size[b]) * (100 - percent)
                 found.append(np.column_stack([node[a[near]], node[b[near]]]))
                 back += 1
@@ -179,11 +192,30 @@ def _pairs_within_reach(percent: int):
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose sets are similar enough, compared shingle by shingle."""
-    left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
-    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
+    def met(pairs: DataFrame, column: str) -> DataFrame:
+        for side, value in (("a", "x"), ("b", "y")):
+            pairs = pairs.join(sets.select(
+                F.col("node").alias(side), F.col(column).alias(value),
+                F.col("size").alias(f"{value}_size")), side)
+        return pairs
+
+    def halved(x):
+        """A profile with half as many pivot sets: each is two of the old ones together."""
+        half = (F.size(x) / 2).cast("int")
+        return F.zip_with(F.slice(x, 1, half), F.slice(x, half + 1, half), lambda a, b: a.bitwiseXOR(b))
+
+    # Where one set is over twice as large as the other, profiles give NULL and the pair stays.
+    x, y = (F.when(F.size(own) > F.size(other), halved(F.col(own))).otherwise(F.col(own))
+            for own, other in (("x", "y"), ("y", "x")))
+    sizes = F.col("x_size") + F.col("y_size")
+    bits = F.zip_with(x, y, lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+    differ = F.aggregate(bits, F.lit(0), lambda n, more: n + more)
+    # Written first, as a small table of pairs is then sent to the sets, not the sets to it.
+    within = F.coalesce(differ * (100 + percent) <= sizes * (100 - percent), F.lit(True))
+    near = staged(met(pairs, "fine").filter(within).select("a", "b"), "near-pairs")
     common = F.size(F.array_intersect("x", "y")).cast("long")
-    union = F.size("x") + F.size("y") - common
-    return pairs.join(left, "a").join(right, "b").filter(100 * common >= percent * union).select("a", "b")
+    return met(near, "shingles").filter(
+        100 * common >= percent * (sizes - common)).select("a", "b")
 
 
 def _groups(regions: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -201,17 +233,20 @@ def _groups(regions: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         pairs = ordered.mapInArrow(_pairs_within_reach(percent), "a long, b long").distinct()
         return staged(_linked(pairs, sets, percent), "links")
 
-    links, known = None, None
-    for turn in range(PIVOT_TURNS):
+    def joined(known: DataFrame | None, links: DataFrame) -> DataFrame:
+        """Groups after more links; earlier ones are kept as links to their first document."""
+        if known is not None:
+            links = links.unionByName(known.select(F.col("node").alias("a"), F.col("component").alias("b")))
+        return connected_components(links)
+
+    known = None
+    for turn, pivots in enumerate(PIVOTS):
         # Similar documents share many regions, so a few of them suffice here.
         some = regions.filter(F.pmod(F.xxhash64("region"), F.lit(REGION_SHARE)) == turn)
         rank = Window.partitionBy("region").orderBy(F.xxhash64("node", F.lit(turn)), "node")
-        found = compared(some.withColumn("pivot", F.row_number().over(rank) <= PIVOTS), known)
-        links = found if links is None else links.unionByName(found)
-        known = connected_components(links)
+        known = joined(known, compared(some.withColumn("pivot", F.row_number().over(rank) <= pivots), known))
     # In the end every document is a pivot, so no link between groups is missed.
-    links = links.unionByName(compared(regions.withColumn("pivot", F.lit(True)), known))
-    return connected_components(links)
+    return joined(known, compared(regions.withColumn("pivot", F.lit(True)), known))
 
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -233,10 +268,14 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     shingled = slim.withColumn("s", _shingled(words, percent)(F.col("text")))
     rows = staged(shingled.select("id", text_key.alias("text_key"), "s.*"), "shingled")
 
-    dealt = rows.filter("regions IS NOT NULL").select("node", "size", F.explode("regions").alias("region"))
-    meeting = F.expr("min(node) OVER (PARTITION BY region)"), F.expr("max(node) OVER (PARTITION BY region)")
-    regions = staged(dealt.select("*", meeting[0].alias("low"), meeting[1].alias("high"))
-                     .filter("low < high").select("region", "node", "size").distinct(), "regions")
+    home = F.expr("(region & 1) = (level & 1)").alias("home")
+    dealt = rows.filter("size > 0 AND size(regions) > 0").select(
+        "node", "size", F.col("regions")[0].alias("level"), F.explode("regions").alias("region"))
+    meeting = [F.expr(f"{e} OVER (PARTITION BY region)").alias(n) for n, e in (
+        ("low", "min(node)"), ("high", "max(node)"), ("settled", "bool_or(home)"))]
+    regions = staged(dealt.select("region", "node", "size", home).select("*", *meeting)
+                     .filter("low < high AND settled").select("region", "node", "size", "home")
+                     .distinct(), "regions")
 
     # The sets that take part are built again from one text each.
     taking_part = rows.filter("regions IS NOT NULL").join(
@@ -250,10 +289,13 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             built = shingle_sets(part.to_pylist(), words)
             return pa.StructArray.from_arrays(
                 [pa.array([s.view(np.int64) for s in built], pa.list_(pa.int64())),
-                 pa.array([profile(s) for s in built], pa.binary())], ["shingles", "profile"])
+                 pa.array([profile(s) for s in built], pa.binary()),
+                 pa.array([fine_profile(s) for s in built],
+                          pa.list_(pa.int64()))], ["shingles", "profile", "fine"])
         return apply
-    build = text_function(prepare, "shingles array<long>, profile binary", SLICE_BYTES)
-    sets = texts.select("node", build(F.col("text")).alias("s")).select("node", "s.*")
+    build = text_function(prepare, "shingles array<long>, profile binary, fine array<long>", SLICE_BYTES)
+    sets = texts.select("node", build(F.col("text")).alias("s")).select(
+        "node", "s.*", F.size("s.shingles").cast("long").alias("size"))
     sets = staged(sets.dropDuplicates(["node"]), "shingle-sets")
     component = _groups(regions, sets, percent)
 

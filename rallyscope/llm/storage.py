@@ -11,6 +11,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from rallyscope.session import scratch_path
 
+#: Spark's setting that removes a query's shuffle files when the query ends.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
@@ -20,11 +23,17 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once under the cluster's shared folder and read it back.
 
     Later stages start from the written files, so a lost executor costs a
-    re-read and never a recomputation of what came before.
+    re-read and never a recomputation of what came before.  The shuffle files
+    behind them are of no more use then and are freed at once.
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
-    df.write.option("compression", "zstd").parquet(path)
+    freed = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, freed)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -51,7 +51,7 @@ def make_rows(seed):
                                for _ in range(n))
     passage, texts = prose(30), []
     for _ in range(25):
-        base = prose(rng.choice([3, 6, 12, 30, 80, 200]))
+        base = prose(rng.choice([3, 6, 12, 30, 80, 200, 1024]))
         texts += [edited(rng, base, rng.randint(0, max(1, len(base) // 60))) for _ in range(6)]
         texts.append(base + " " + passage)
     chain = prose(120)
@@ -92,7 +92,10 @@ def test_similar_sets_share_a_region(percent):
         cut = int(rng.integers(0, differ + 1))
         a, b = (np.unique(np.concatenate([common, x])) for x in (extra[:cut], extra[cut:]))
         if differ:
-            assert np.intersect1d(region_keys(a, percent), region_keys(b, percent)).size
+            keys = [region_keys(x, percent) for x in (a, b)]
+            shared = np.intersect1d(*keys)
+            # At least one region is on the own level of one of the two.
+            assert any(((shared ^ k[0]) & np.uint64(1) == 0).any() for k in keys)
 
 
 def test_components_of_a_long_path(spark):
