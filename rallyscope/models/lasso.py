@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rallyscope.models.sums import sum_by_key
+
 PATH_LENGTH = 100
 # Convergence: largest squared coefficient step relative to the response variance.
 CD_TOLERANCE = 1e-7
@@ -59,36 +61,27 @@ class Moments:
 
 def fold_moments(rows: DataFrame, features: str = "features", label: str = "label",
                  fold: str = "fold") -> dict[int, Moments]:
-    """Per-fold moments of (features, label) in one pass."""
+    """Per-fold moments of (features, label), taken over distinct rows and their counts."""
     def partial(batches):
         acc: dict[int, list] = {}
         for pdf in batches:
-            if len(pdf) == 0:
-                continue
             for f, g in pdf.groupby("fold"):
                 x = np.stack(g["features"].to_numpy()).astype(float)
                 y = g["label"].to_numpy(dtype=float)
-                m = [float(len(g)), x.sum(0), float(y.sum()), x.T @ x, x.T @ y,
-                     float(y @ y)]
-                if f in acc:
-                    acc[f] = [a + b for a, b in zip(acc[f], m)]
-                else:
-                    acc[f] = m
+                n = g["count"].to_numpy(dtype=float)
+                m = [n.sum(), n @ x, n @ y, x.T @ (x * n[:, None]), x.T @ (n * y), n @ (y * y)]
+                acc[f] = [a + b for a, b in zip(acc[f], m)] if f in acc else m
         if acc:
-            yield pd.DataFrame(
-                [(int(f), m[0], m[1].tolist(), m[2], m[3].ravel().tolist(), m[4].tolist(), m[5])
-                 for f, m in acc.items()],
-                columns=["fold", "n", "sx", "sy", "sxx", "sxy", "syy"])
-
-    prepared = rows.select(F.col(fold).cast("int").alias("fold"),
-                           F.col(features).alias("features"),
-                           F.col(label).cast("double").alias("label"))
+            yield pd.DataFrame([(int(f), *(v.ravel().tolist() if v.ndim else float(v) for v in m))
+                                for f, m in acc.items()], columns=MOMENT_SCHEMA.fieldNames())
+
+    cells = rows.groupBy(F.col(fold).cast("int").alias("fold"), F.col(features).alias("features"),
+                         F.col(label).cast("double").alias("label")).count()
     out: dict[int, Moments] = {}
-    for r in prepared.mapInPandas(partial, MOMENT_SCHEMA).collect():
+    for r in sum_by_key(cells.mapInPandas(partial, MOMENT_SCHEMA)).collect():
         p = len(r["sx"])
-        m = Moments(r["n"], np.array(r["sx"]), r["sy"], np.array(r["sxx"]).reshape(p, p),
-                    np.array(r["sxy"]), r["syy"])
-        out[r["fold"]] = out[r["fold"]] + m if r["fold"] in out else m
+        out[r["fold"]] = Moments(r["n"], np.array(r["sx"]), r["sy"],
+                                 np.array(r["sxx"]).reshape(p, p), np.array(r["sxy"]), r["syy"])
     return out
 
 
@@ -164,6 +157,8 @@ def solve_paths(moments: list[Moments], lambdas: np.ndarray
             for _ in range(CD_MAX_SWEEPS):
                 if not sweep(active, lam):
                     break
+        else:
+            raise ArithmeticError(f"no LASSO solution at penalty {lam} after {CD_MAX_SWEEPS} sweeps")
         beta = np.where(live, b / safe_sd, 0.0)
         coefs[:, k, :] = beta
         intercepts[:, k] = my - np.einsum("fp,fp->f", mx, beta)

@@ -1,0 +1,26 @@
+"""Adding up the matrices that tasks return, before they reach the driver."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+
+
+def sum_by_key(parts: DataFrame) -> DataFrame:
+    """One row per value of the first column; numbers and arrays in the others are added up."""
+    names = parts.columns
+
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums: dict[int, list[np.ndarray]] = {}
+        for pdf in batches:
+            for key, *values in pdf.itertuples(index=False):
+                values = [np.asarray(v, float) for v in values]
+                sums[key] = [a + b for a, b in zip(sums[key], values)] if key in sums else values
+        if sums:
+            yield pd.DataFrame([(k, *(v.tolist() for v in values)) for k, values in sums.items()],
+                               columns=names)
+
+    return parts.repartition(names[0]).mapInPandas(add, parts.schema)

@@ -26,15 +26,3 @@ def latest_rows(df: DataFrame, key: str | list[str] = "serve_id",
     return (df.withColumn("_version", F.row_number().over(w))
               .filter(F.col("_version") == 1)
               .drop("_version"))
-
-
-def merge_latest(current: DataFrame | None, updates: DataFrame,
-                 key: str = "serve_id", order: str = "recorded_at") -> DataFrame:
-    """Upsert ``updates`` into ``current``: later ``order`` replaces earlier.
-
-    Applying the same updates twice, or the rows in any split applied in
-    order, gives the same table, because the result only depends on the
-    union of all rows seen.
-    """
-    rows = updates if current is None else current.unionByName(updates)
-    return latest_rows(rows, key, order)

@@ -49,9 +49,19 @@ def nest_curve(curves: DataFrame, keys: list[str], x: str = "serve_velocity",
     return packed.select(*keys, F.col("_pts.x").alias(x_name), F.col("_pts.y").alias(y_name))
 
 
-def unnest_curve(nested: DataFrame, keys: list[str], x_name: str = "curve_x",
-                 y_name: str = "curve_y", x: str = "serve_velocity",
-                 y: str = "point_prob") -> DataFrame:
-    """Explode parallel arrays back into one row per point."""
-    return nested.select(*keys, F.inline(F.arrays_zip(F.col(x_name).alias(x),
-                                                       F.col(y_name).alias(y))))
+def pack_curves(curves: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+    """One row per group with an array per column, all in order of the first column.
+
+    NULL values keep their places, so the arrays stay equally long.
+    """
+    packed = curves.groupBy(*keys).agg(
+        F.array_sort(F.collect_list(F.struct(*columns))).alias("_points"))
+    return packed.select(*keys, *(F.col(f"_points.{c}").alias(c) for c in columns))
+
+
+def unpack_curves(packed: DataFrame, keys: list[str], columns: list[str],
+                  position: str = "position") -> DataFrame:
+    """Unpack parallel arrays in step: one row per place in them, counted from 1."""
+    rows = packed.select(*keys, F.posexplode(F.arrays_zip(*columns)).alias("_i", "_point"))
+    return rows.select(*keys, (F.col("_i") + 1).alias(position),
+                       *(F.col(f"_point.{c}").alias(c) for c in columns))

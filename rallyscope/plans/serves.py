@@ -17,7 +17,7 @@ from rallyscope.operators.cleaning import clean_current, quarantine, rejection_r
 from rallyscope.operators.dedupe import latest_rows
 from rallyscope.operators.profiles import guarded_share, rate_aggregates, score
 from rallyscope.operators.ranking import most_frequent
-from rallyscope.presets import OUTCOME_CODES
+from rallyscope.presets import CURRENT, OUTCOME_CODES
 from rallyscope.sources.tables import SERVE_LOG, read_table
 
 
@@ -96,6 +96,22 @@ def count_by_position(spark: SparkSession, root: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("count")))
 
 
+def refit_outcome_weights(spark: SparkSession, root: str) -> DataFrame:
+    """Share of points won after each pass outcome, beside the weight that scores it now."""
+    known = F.col("point_outcome").isNotNull()
+    found = clean_serves(spark, root).groupBy("pass_outcome").agg(
+        F.count("*").alias("serves"), F.count_if(known).alias("known_points"),
+        F.count_if(F.col("point_outcome")).alias("_won"))
+    weights = spark.createDataFrame(
+        [(code, CURRENT.weights.get(code, 0.0)) for code in OUTCOME_CODES],
+        "pass_outcome string, current_weight double")
+    share = F.try_divide("_won", "known_points")
+    return weights.join(found, "pass_outcome", "left").select(
+        "pass_outcome", *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+                          for c in ("serves", "known_points")),
+        share.alias("won_share"), "current_weight", (share - F.col("current_weight")).alias("change"))
+
+
 def distinct_counts(spark: SparkSession, root: str) -> DataFrame:
     """Distinct values per column of the raw log, NULL counting as one value.
 

@@ -16,10 +16,12 @@ from rallyscope.functions.parsing import not_in
 from rallyscope.operators.peaks import local_peaks, mark_peaks
 from rallyscope.operators.profiles import point_probability, score, speed_profile
 from rallyscope.operators.ranking import alternate_slots, best_two, top_k_with_ties
-from rallyscope.operators.reshape import RATE_SERIES, nest_curve, to_wide
+from rallyscope.operators.reshape import RATE_SERIES, nest_curve, pack_curves, to_wide, unpack_curves
+from rallyscope.operators.resampling import resampled_best_speeds
 from rallyscope.operators.smoothing import CURVE_RATES, kernel_smooth, smoothing_grid
+from rallyscope.plans.legacy import clean_legacy_serves
 from rallyscope.plans.serves import clean_serves
-from rallyscope.presets import CURRENT, REPORT, Preset
+from rallyscope.presets import CURRENT, OLD_LOG, REPORT, Preset
 from rallyscope.sources.tables import read_table
 
 
@@ -102,6 +104,13 @@ def nested_curves(spark: SparkSession, root: str) -> DataFrame:
     return nest_curve(player_speed_curves(spark, root), ["server"])
 
 
+def unnested_curves(spark: SparkSession, root: str) -> DataFrame:
+    """Smoothed curves packed into one row per player, then one row per grid point again."""
+    columns = ["serve_velocity", *RATE_SERIES]
+    packed = pack_curves(player_speed_curves(spark, root), ["server"], columns)
+    return unpack_curves(packed, ["server"], columns)
+
+
 def sorted_speed_profile(spark: SparkSession, root: str) -> DataFrame:
     """Profile rows numbered 1..N by server, then speed, for export.
 
@@ -176,3 +185,52 @@ def roster_optimal_speeds(spark: SparkSession, root: str) -> DataFrame:
     return (best.join(players, "server", "left")
             .select("server", "display_name", "role", "optimal_serve_velocity",
                     "optimal_point_prob", "optimal_velocity_range"))
+
+
+def _best_of_log(clean: DataFrame, preset: Preset, name: str) -> DataFrame:
+    """Serves, best speed and its probability per player, in columns starting with ``name``."""
+    profile = profile_of(clean, ["server"], preset.weights)
+    profile = profile.withColumn("serves", F.sum("serves").over(Window.partitionBy("server")))
+    curves = kernel_smooth(profile, ["server"], CURVE_RATES, preset.bandwidth, carry=["serves"])
+    best = best_two(curves, ["server"], with_second=False, carry=["serves"])
+    return best.select("server", F.col("serves").alias(f"{name}_serves"),
+                       F.col("optimal_serve_velocity").alias(f"{name}_velocity"),
+                       F.col("optimal_point_prob").alias(f"{name}_point_prob"))
+
+
+def optimal_speed_old_new(spark: SparkSession, root: str) -> DataFrame:
+    """Each player's best speed in the old log beside that in the current one."""
+    old = _best_of_log(clean_legacy_serves(spark, root), OLD_LOG, "old")
+    new = _best_of_log(clean_serves(spark, root), CURRENT, "new")
+    serves = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("old_serves", "new_serves")]
+    return old.join(new, "server", "full").select(
+        "server", *serves, "old_velocity", "new_velocity", "old_point_prob", "new_point_prob",
+        (F.col("new_velocity") - F.col("old_velocity")).alias("velocity_change"))
+
+
+# Resampled best speeds this close to the recommended one support it.
+SUPPORT_KMH = 2
+# Share of resamples that may lie beyond either end of the reported range.
+TAIL_SHARE = 0.05
+
+
+def optimal_speed_stability(spark: SparkSession, root: str) -> DataFrame:
+    """How far each player's best speed holds when the serves are drawn anew 200 times."""
+    scored = score(clean_serves(spark, root), CURRENT.weights)
+    cells = scored.groupBy("server", "serve_speed", "point_probability").agg(
+        F.count("*").alias("serves"))
+    drawn = resampled_best_speeds(cells, CURRENT.bandwidth)
+    player = Window.partitionBy("server")
+    allowed = TAIL_SHARE * F.count("*").over(player)
+    ends = drawn.select(
+        "server", "velocity",
+        (F.rank().over(player.orderBy("velocity")) - 1 <= allowed).alias("_low"),
+        (F.rank().over(player.orderBy(F.desc("velocity"))) - 1 <= allowed).alias("_high"))
+    best = _best_of_log(clean_serves(spark, root), CURRENT, "all")
+    near = F.abs(F.col("velocity") - F.col("all_velocity")) <= SUPPORT_KMH
+    return best.join(ends, "server", "left").groupBy(
+        "server", F.col("all_serves").cast("bigint").alias("serves"),
+        F.col("all_velocity").alias("optimal_serve_velocity")).agg(
+            F.avg(near.cast("double")).alias("support"),
+            F.max(F.when(F.col("_low"), F.col("velocity"))).alias("low_velocity"),
+            F.min(F.when(F.col("_high"), F.col("velocity"))).alias("high_velocity"))

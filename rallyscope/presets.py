@@ -34,4 +34,5 @@ class Preset:
 CURRENT = Preset(weights=CURRENT_WEIGHTS, bandwidth=7.0)
 REPORT = Preset(weights=LEGACY_WEIGHTS, bandwidth=5.0,
                 excluded_servers=REPORT_EXCLUDED_SERVERS)
-DASHBOARD_DEFAULT_BANDWIDTH = 5.0
+# Old serves scored as the old report did, but smoothed like new ones.
+OLD_LOG = Preset(weights=LEGACY_WEIGHTS, bandwidth=CURRENT.bandwidth)

@@ -86,10 +86,21 @@ SLICE_REQUESTS = T.StructType([
     T.StructField("bandwidth", T.DoubleType()),
 ])
 
+LEGACY_WORKBOOK_CELLS = T.StructType([
+    T.StructField("source_file", T.StringType()),
+    T.StructField("sheet_position", T.IntegerType()),
+    T.StructField("sheet_name", T.StringType()),
+    T.StructField("row_num", T.IntegerType()),
+    T.StructField("col_num", T.IntegerType()),
+    T.StructField("cell_type", T.StringType()),
+    T.StructField("cell_text", T.StringType()),
+])
+
 SCHEMAS = {
     "serve_log": SERVE_LOG,
     "legacy_serve_log": LEGACY_SERVE_LOG,
     "workbook_cells": WORKBOOK_CELLS,
+    "legacy_workbook_cells": LEGACY_WORKBOOK_CELLS,
     "matches": MATCHES,
     "players": PLAYERS,
     "slice_requests": SLICE_REQUESTS,

@@ -33,26 +33,35 @@ SERVE_COLUMNS = ["server", "serve_type", "serve_speed", "server_position", "reci
                  "pass_outcome", "point_outcome", "passer_position", "passer_hands_arms"]
 
 
-def _sheet_cells(cells: DataFrame, sheet: str) -> DataFrame:
-    return (cells.filter(F.col("sheet_name") == sheet)
+# The columns of the older serve sheet that cleaning reads.
+LEGACY_COLUMNS = ["date", "server", "serve_type", "serve_speed", "serve_from", "server_to",
+                  "serve_outcome", "point_outcome", "passer_position", "serve_tape",
+                  "seam_positioning"]
+
+
+def _sheet_cells(cells: DataFrame, sheet: str | None) -> DataFrame:
+    """Cells of the named sheet, or of each workbook's first one."""
+    chosen = F.col("sheet_position") == 1 if sheet is None else F.col("sheet_name") == sheet
+    return (cells.filter(chosen)
             .select("source_file", "row_num", "col_num", "cell_text"))
 
 
-def header_names(cells: DataFrame, sheet: str = SERVE_SHEET) -> DataFrame:
+def header_names(cells: DataFrame, sheet: str | None = SERVE_SHEET) -> DataFrame:
     """Per file, the header row as a map from column name to column number."""
-    header = (_sheet_cells(cells, sheet).filter(F.col("row_num") == 1)
+    header = (_sheet_cells(cells, sheet).filter("row_num = 1 AND cell_text IS NOT NULL")
               .groupBy("source_file", "cell_text").agg(F.min("col_num").alias("col_num")))
     return (header.groupBy("source_file")
             .agg(F.map_from_entries(F.collect_list(F.struct("cell_text", "col_num")))
                  .alias("_columns")))
 
 
-def land_rows(cells: DataFrame, sheet: str = SERVE_SHEET,
-              columns: list[str] | None = None) -> DataFrame:
+def land_rows(cells: DataFrame, sheet: str | None = SERVE_SHEET,
+              columns: list[str] | None = None, notes: bool = True) -> DataFrame:
     """One text row per data row of the sheet, headers and note rows dropped.
 
-    A note row is a row 2 whose only non-empty cell is in column 1 (a scout's
-    remark above the data).  Values keep their text exactly; a cell with no
+    ``sheet`` None takes each workbook's first sheet.  A note row is a row 2
+    whose only non-empty cell is in column 1 (a scout's remark above the data);
+    without ``notes`` such a row is data too.  Values keep their text exactly; a cell with no
     entry is NULL, and so is every value of a workbook without a header.
     """
     names = SERVE_COLUMNS if columns is None else columns
@@ -62,7 +71,8 @@ def land_rows(cells: DataFrame, sheet: str = SERVE_SHEET,
     filled = F.filter("_cells", lambda c: c["cell_text"] != "")
     note = ((F.col("row_num") == 2) & (F.size(filled) == 1)
             & (F.try_element_at(filled, F.lit(1))["col_num"] == 1))
-    rows = rows.filter(~F.coalesce(note, F.lit(False)))
+    if notes:
+        rows = rows.filter(~F.coalesce(note, F.lit(False)))
     joined = rows.join(header_names(cells, sheet), "source_file", "left")
 
     def cell(name: str):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rallyscope.models import glm, lasso
 from rallyscope.operators.features import collect_levels, model_terms
+from tests.direct_fit import fit_local
 
 
 def _logit(p):
@@ -28,7 +29,7 @@ def _fit(spark, rows, terms_spec, numeric=()):
     cats = [t for t in terms_spec if isinstance(t, str) and t not in numeric]
     levels = collect_levels(rows, cats)
     terms = model_terms(levels, terms_spec, set(numeric))
-    cells = glm.design_cells(rows, "label", terms)
+    cells = glm.design_cells(glm.pattern_counts(rows, terms_spec), terms)
     names = [n for t in terms for n, _ in t.columns]
     return glm.fit_many(cells, names, [list(range(len(names)))])[0], terms, cells
 
@@ -85,7 +86,7 @@ def test_local_and_distributed_fits_agree(spark):
     pdf = cells.toPandas()
     x = np.stack(pdf["_x"].to_numpy())
     names = [n for t in terms for n, _ in t.columns]
-    local = glm.fit_local(x, pdf["_n"].to_numpy(), pdf["_wins"].to_numpy(), names)
+    local = fit_local(x, pdf["_n"].to_numpy(), pdf["_wins"].to_numpy(), names)
     assert local.estimate == pytest.approx(fit.estimate, rel=1e-8)
     assert local.deviance == pytest.approx(fit.deviance, rel=1e-10)
 
@@ -101,7 +102,7 @@ def test_backward_stepwise_drops_noise_and_keeps_signal(spark):
                                  "zone string, noise string, label double")
     levels = collect_levels(rows, ["zone", "noise"])
     terms = model_terms(levels, ["zone", "noise"], set())
-    cells = glm.design_cells(rows, "label", terms)
+    cells = glm.design_cells(glm.pattern_counts(rows, ["zone", "noise"]), terms)
     fit, kept = glm.backward_stepwise(cells, terms)
     names = [t.name for t in kept]
     assert "zone" in names
