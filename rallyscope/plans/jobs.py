@@ -36,8 +36,8 @@ def _written(df: DataFrame, path: str) -> DataFrame:
 
 
 def write_clean_tables(spark: SparkSession, root: str, out: str) -> dict[str, str]:
-    """Write ``clean_serves`` and ``quarantine_serves`` from the latest rows."""
-    latest = latest_rows(serve_log(spark, root))
+    """Write ``clean_serves`` and ``quarantine_serves``; the log is read and deduplicated once."""
+    latest = _written(latest_rows(serve_log(spark, root)), scratch_path(spark, "latest-serves"))
     paths = {"clean_serves": f"{out}/clean_serves", "quarantine_serves": f"{out}/quarantine_serves"}
     clean_current(latest).write.mode("overwrite").parquet(paths["clean_serves"])
     quarantine(latest).write.mode("overwrite").parquet(paths["quarantine_serves"])
