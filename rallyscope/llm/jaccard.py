@@ -29,7 +29,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from rallyscope.llm.components import connected_components
 from rallyscope.llm.hashing import SpanHashes, mixed
@@ -38,6 +38,8 @@ from rallyscope.llm.storage import read_table, staged, text_function
 SLICE_BYTES = 1 << 20
 #: Pivots of a region in each turn, and of how many regions one is used.
 PIVOTS, REGION_SHARE = (4, 24), 8
+#: About as many pairs of a region are compared at once.
+MEETINGS = 1 << 18
 #: Pivot sets of a profile, one bit each; a finer one has more, as the document has more shingles.
 PIVOT_SETS, FINE_PIVOT_SETS = 256, 2048
 
@@ -148,12 +150,27 @@ def fine_profile(shingles: np.ndarray) -> np.ndarray:
                          np.int64)
 
 
+def _in_ranges(rows: np.ndarray, low: np.ndarray, high: np.ndarray
+               ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each row with every number from its ``low`` up to its ``high``, some rows at a time."""
+    ends = np.cumsum(high - low)
+    start = 0
+    while start < len(rows):
+        done = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, done + MEETINGS)))
+        n = (high - low)[start:stop]
+        row = np.repeat(np.arange(start, stop), n)
+        yield rows[row], np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n) + low[row]
+        start = stop
+
+
 def _pairs_within_reach(percent: int):
     """From rows in order of region and size: pairs from different groups that may be linked,
     one of them a pivot.
 
-    Each row meets those before it in its region, nearest first, as long as
-    sizes allow; only rows that can still meet a later one are kept in memory.
+    Each row meets the pivots before it in its region and each pivot also the
+    other rows, as far as sizes allow, so the work grows with rows times
+    pivots.  Only rows that can still meet a later one are kept in memory.
     Two visitors from the next level of sizes also meet on that level, so they
     are passed over here.
     """
@@ -169,20 +186,20 @@ def _pairs_within_reach(percent: int):
             old = len(kept[0]) if kept else 0
             rows = [np.concatenate(x) for x in zip(kept, new)] if kept else new
             region, size, node, component, pivot, home, profiles = rows
-            later, found = np.arange(max(old, 1), len(region)), []
-            back = 1
-            while len(later):
-                earlier = later - back
-                meets = (region[later] == region[earlier]) & (size[later] * percent <= size[earlier] * 100)
-                later, earlier = later[meets], earlier[meets]
-                apart = ((component[later] != component[earlier]) & (pivot[later] | pivot[earlier])
-                         & (home[later] | home[earlier]))
-                a, b = later[apart], earlier[apart]
-                differ = np.bitwise_count(profiles[a] ^ profiles[b]).sum(axis=1, dtype=np.int64)
-                near = differ * (100 + percent) <= (size[a] + size[b]) * (100 - percent)
-                found.append(np.column_stack([node[a[near]], node[b[near]]]))
-                back += 1
-                later = later[later >= back]
+            # Region and size as one rising number find the first row that each can meet.
+            block = np.cumsum(np.append(False, region[1:] != region[:-1])) << 40
+            first = np.searchsorted(block + size, block - (-size * percent // 100))
+            arrived, found = np.arange(old, len(region)), []
+            for later, others in ((arrived, np.flatnonzero(pivot)),
+                                  (arrived[pivot[old:]], np.flatnonzero(~pivot))):
+                low, high = np.searchsorted(others, first[later]), np.searchsorted(others, later)
+                for a, place in _in_ranges(later, low, high):
+                    b = others[place]
+                    apart = (component[a] != component[b]) & (home[a] | home[b])
+                    a, b = a[apart], b[apart]
+                    differ = np.bitwise_count(profiles[a] ^ profiles[b]).sum(axis=1, dtype=np.int64)
+                    near = differ * (100 + percent) <= (size[a] + size[b]) * (100 - percent)
+                    found.append(np.column_stack([node[a[near]], node[b[near]]]))
             pairs = np.unique(np.sort(np.concatenate(found or [np.zeros((0, 2), np.int64)])), axis=0)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
             open_ = (region == region[-1]) & (size * 100 >= size[-1] * percent)
@@ -222,14 +239,19 @@ def _groups(regions: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Components of the links between sets, found region by region."""
     regions = staged(regions.join(sets.select("node", "profile"), "node"), "profiled")
 
-    def compared(rows: DataFrame, known: DataFrame | None) -> DataFrame:
+    inside = Window.partitionBy("region")
+
+    def compared(rows: DataFrame, known: DataFrame | None, pivot: Column) -> DataFrame:
         """Links between documents of different groups, one of each pair being a pivot."""
         if known is None:
             rows = rows.withColumn("component", F.col("node"))
         else:
             rows = rows.join(known, "node", "left").withColumn(
                 "component", F.coalesce("component", "node"))
-        ordered = rows.repartition("region").sortWithinPartitions("region", "size")
+        # Regions that are one group already have nothing left to find.
+        rows = rows.select("*", F.min("component").over(inside).alias("low"),
+                           F.max("component").over(inside).alias("high")).filter("low < high")
+        ordered = rows.withColumn("pivot", pivot).sortWithinPartitions("region", "size")
         pairs = ordered.mapInArrow(_pairs_within_reach(percent), "a long, b long").distinct()
         return staged(_linked(pairs, sets, percent), "links")
 
@@ -243,10 +265,12 @@ def _groups(regions: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     for turn, pivots in enumerate(PIVOTS):
         # Similar documents share many regions, so a few of them suffice here.
         some = regions.filter(F.pmod(F.xxhash64("region"), F.lit(REGION_SHARE)) == turn)
-        rank = Window.partitionBy("region").orderBy(F.xxhash64("node", F.lit(turn)), "node")
-        known = joined(known, compared(some.withColumn("pivot", F.row_number().over(rank) <= pivots), known))
-    # In the end every document is a pivot, so no link between groups is missed.
-    return joined(known, compared(regions.withColumn("pivot", F.lit(True)), known))
+        rank = F.row_number().over(inside.orderBy(F.xxhash64("node", F.lit(turn)), "node"))
+        known = joined(known, compared(some, known, rank <= pivots))
+    # In the end all documents outside a region's largest group are pivots, so no
+    # link between groups is missed.
+    largest = F.mode("component").over(inside)
+    return joined(known, compared(regions, known, F.col("component") != largest))
 
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
