@@ -48,8 +48,8 @@ def _byte_of_symbol() -> dict[str, int]:
 
 
 @lru_cache(maxsize=2)
-def _encoders(tokenizer_json: str):
-    """A fast encoder with the vocabulary's ids, and the reference one.
+def _fast_encoder(tokenizer_json: str) -> tiktoken.Encoding:
+    """A fast encoder with the vocabulary's ids.
 
     Ids of a byte-level vocabulary follow its merge order, so they double as
     merge ranks.  Special tokens have no say: their strings in a text are text.
@@ -59,11 +59,16 @@ def _encoders(tokenizer_json: str):
     byte = _byte_of_symbol()
     ranks = {bytes(byte[c] for c in token): i
              for token, i in model["model"]["vocab"].items() if token not in special}
-    fast = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
+    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
                              special_tokens={})
-    slow = Tokenizer.from_str(tokenizer_json)
-    slow.encode_special_tokens = True
-    return fast, slow
+
+
+@lru_cache(maxsize=1)
+def _plain_encoder(tokenizer_json: str) -> Tokenizer:
+    """The vocabulary's own encoder, built only where a text needs it, as it is large."""
+    encoder = Tokenizer.from_str(tokenizer_json)
+    encoder.encode_special_tokens = True
+    return encoder
 
 
 #: Longer blank runs exceed the fast splitter's backtracking limit.  A run that
@@ -73,10 +78,9 @@ LONG_BLANKS, SAMPLED_BLANKS = re.compile(r"\s{1000}"), re.compile(r"\s{4}")
 
 def encode(text: str, tokenizer_json: str) -> np.ndarray:
     """Token ids of one whole text."""
-    fast, slow = _encoders(tokenizer_json)
     if SAMPLED_BLANKS.search(text[::250]) and LONG_BLANKS.search(text):
-        return np.array(slow.encode(text, add_special_tokens=False).ids, "<u4")
-    return fast.encode_to_numpy(text, disallowed_special=())
+        return np.array(_plain_encoder(tokenizer_json).encode(text, add_special_tokens=False).ids, "<u4")
+    return _fast_encoder(tokenizer_json).encode_to_numpy(text, disallowed_special=())
 
 
 def _token_rows(tokenizer_json: str, end_token: int, schema: pa.Schema):

@@ -130,8 +130,13 @@ def keep_good(docs: DataFrame, labels: DataFrame, keep_at: float = KEEP_AT) -> D
     model = fit_quality(with_statistics(known))
     if model is None:
         return docs
-    stats, score = free_name(docs, "statistics"), free_name(docs, "score")
-    scored = with_quality(with_statistics(docs, result=stats), model, stats, score)
+
+    def prepare():
+        # Statistics and score in one step, so that each task needs one Python process.
+        return lambda texts: pa.array(model.score(np.array(
+            [text_statistics(t) for t in texts.to_pylist()]).reshape(-1, len(NAMES))))
+    score = free_name(docs, "score")
+    scored = docs.withColumn(score, text_function(prepare, "double")(F.col("text")))
     return scored.filter(F.col(score) >= keep_at).select(*(F.col(f"`{c}`") for c in docs.columns))
 
 

@@ -77,13 +77,15 @@ def array_function(prepare: Callable[[], Callable[[pa.Array], pa.Array]], return
 
 
 def text_function(prepare: Callable[[], Callable[[pa.Array], pa.Array]], returns: str,
-                  max_bytes: int = 16 << 20):
+                  max_bytes: int = 4 << 20):
     """As ``array_function``, for whole texts, about ``max_bytes`` of them at a time."""
     def run(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         apply = prepare()
         for texts in arrays:
             for start, end in slice_bounds(texts, max_bytes):
                 yield apply(texts.slice(start, end - start))
+        # The process lives on after the task, so memory it no longer uses is given back.
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(run, returns).asNondeterministic()
 
