@@ -13,6 +13,9 @@ from rallyscope.session import scratch_path
 
 #: Spark's setting that removes a query's shuffle files when the query ends.
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: Spark's setting for how many bytes of rows travel to Python at once.
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+WHILE_STAGING = {FREE_SHUFFLES: "true", BATCH_BYTES: str(4 << 20)}
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -24,16 +27,22 @@ def staged(df: DataFrame, name: str) -> DataFrame:
 
     Later stages start from the written files, so a lost executor costs a
     re-read and never a recomputation of what came before.  The shuffle files
-    behind them are of no more use then and are freed at once.
+    behind them are of no more use then and are freed at once.  Rows go to Python
+    in small batches, as what comes back can be several times larger.
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
-    freed = spark.conf.get(FREE_SHUFFLES, "false")
-    spark.conf.set(FREE_SHUFFLES, "true")
+    before = {setting: spark.conf.get(setting, None) for setting in WHILE_STAGING}
+    for setting, value in WHILE_STAGING.items():
+        spark.conf.set(setting, value)
     try:
         df.write.option("compression", "zstd").parquet(path)
     finally:
-        spark.conf.set(FREE_SHUFFLES, freed)
+        for setting, value in before.items():
+            if value is None:
+                spark.conf.unset(setting)
+            else:
+                spark.conf.set(setting, value)
     return spark.read.schema(df.schema).parquet(path)
 
 
