@@ -189,7 +189,7 @@ def _pairs_within_reach(percent: int):
             # Region and size as one rising number find the first row that each can meet.
             block = np.cumsum(np.append(False, region[1:] != region[:-1])) << 40
             first = np.searchsorted(block + size, block - (-size * percent // 100))
-            arrived, found = np.arange(old, len(region)), []
+            arrived = np.arange(old, len(region))
             for later, others in ((arrived, np.flatnonzero(pivot)),
                                   (arrived[pivot[old:]], np.flatnonzero(~pivot))):
                 low, high = np.searchsorted(others, first[later]), np.searchsorted(others, later)
@@ -199,9 +199,10 @@ def _pairs_within_reach(percent: int):
                     a, b = a[apart], b[apart]
                     differ = np.bitwise_count(profiles[a] ^ profiles[b]).sum(axis=1, dtype=np.int64)
                     near = differ * (100 + percent) <= (size[a] + size[b]) * (100 - percent)
-                    found.append(np.column_stack([node[a[near]], node[b[near]]]))
-            pairs = np.unique(np.sort(np.concatenate(found or [np.zeros((0, 2), np.int64)])), axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+                    pairs = np.sort(np.column_stack([node[a[near]], node[b[near]]]))
+                    pairs = np.unique(pairs, axis=0)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
             open_ = (region == region[-1]) & (size * 100 >= size[-1] * percent)
             kept = [x[open_] for x in rows]
     return run
