@@ -6,7 +6,9 @@ each other: neighbours of a neighbour are likely neighbours.  Queries then walk
 the finished graph, always on from the closest vectors they have met.
 
 Vectors live in buckets by a hash of their id, each small enough for one task;
-what is sent travels in one row per vector and bucket.
+what is sent travels in one row per vector and bucket.  A vector that very many
+others list meets them in several buckets.  Exact copies share one place in the
+graph, as otherwise all of them would list the same few.
 """
 
 from __future__ import annotations
@@ -27,9 +29,12 @@ ROUNDS = 4
 LEAF = 256
 LEAF_SETS = 3
 BUCKET = 512
-#: Candidates passed on per vector and bucket, senders heard by one vector.
+#: Candidates passed on per vector and bucket, senders compared with each other at once.
 PASSED_ON = 12
 HEARD = 64
+#: Listers of one vector that share a bucket, and the share of lists read to count them.
+CROWD = 1 << 14
+COUNTED = 16
 #: From how many vectors a query goes on in each step, and how many it remembers.
 STEPS, BEAM = (2 * LIST, 128, 256), 512
 
@@ -43,6 +48,57 @@ def buckets_of(ids: np.ndarray, buckets: int) -> np.ndarray:
     return ((mixed >> np.uint64(33)) % np.uint64(buckets)).astype(np.int64)
 
 
+def _shuffled(ids: np.ndarray, seed: int) -> np.ndarray:
+    """Hashes of ids, in another order for each seed."""
+    mixed = (ids.astype(np.uint64) + np.uint64(seed)) * np.uint64(0xBF58476D1CE4E5B9)
+    return (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0x94D049BB133111EB) >> np.uint64(20)
+
+
+class Places:
+    """The buckets in which vectors meet those that list them: one, or several where ``crowded``
+    gives the number for an id."""
+
+    def __init__(self, buckets: int, crowded: dict[int, int] | None = None):
+        self.buckets = buckets
+        self.ids = np.array(sorted(crowded or {}), np.int64)
+        self.blocks = np.array([min(buckets, crowded[i]) for i in self.ids.tolist()], np.int64)
+
+    def blocks_of(self, ids: np.ndarray) -> np.ndarray:
+        blocks = np.ones(len(ids), np.int64)
+        if len(self.ids):
+            at = np.minimum(np.searchsorted(self.ids, ids), len(self.ids) - 1)
+            blocks = np.where(self.ids[at] == ids, self.blocks[at], blocks)
+        return blocks
+
+    def of_listers(self, listers: np.ndarray, ids: np.ndarray, seed: int) -> np.ndarray:
+        """Where each lister meets the others of the id it lists."""
+        block = (_shuffled(listers, seed) % self.blocks_of(ids).astype(np.uint64)).astype(np.int64)
+        return (buckets_of(ids, self.buckets) + block) % self.buckets
+
+    def all_of(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(id, bucket) for all buckets of all ids."""
+        blocks = self.blocks_of(ids)
+        block = np.arange(blocks.sum()) - np.repeat(np.cumsum(blocks) - blocks, blocks)
+        ids = np.repeat(ids, blocks)
+        return ids, (buckets_of(ids, self.buckets) + block) % self.buckets
+
+
+def find_places(graph: DataFrame, rows: int, buckets: int) -> Places:
+    """Count, over a part of all lists, which vectors are listed very often."""
+    if rows <= CROWD:
+        return Places(buckets)
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            ids = np.frombuffer(b"".join(b.column("ids").to_pylist()), np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.unique(ids, return_counts=True)],
+                                             ["id", "n"])
+    part = graph.filter(F.pmod(F.xxhash64("id"), F.lit(COUNTED)) == 0).select("ids")
+    counts = part.mapInArrow(listed, "id long, n long").groupBy("id").agg(
+        F.ceil(F.sum("n") * COUNTED / CROWD).alias("blocks"))
+    return Places(buckets, {r.id: r.blocks for r in counts.filter("blocks > 1").collect()})
+
+
 def _rows(column: pa.ChunkedArray, kind: str) -> np.ndarray:
     """Equally long binary values as the rows of a matrix."""
     return np.frombuffer(b"".join(column.to_pylist()), kind).reshape(len(column), -1)
@@ -100,13 +156,13 @@ def _leaf_offers(buckets: int) -> Callable[[pa.Table], pa.Table]:
     return run
 
 
-def _sent(buckets: int) -> Callable[[pa.Table], pa.Table]:
+def _sent(places: Places, seed: int) -> Callable[[pa.Table], pa.Table]:
     """One row per vector and bucket in which it has neighbours: ``ids`` are those."""
     def run(nodes: pa.Table) -> pa.Table:
         owner, other, _ = _flat(nodes)
         # Each vector also hears itself, and so meets those that list it.
         owner, other = (np.append(x, nodes.column("id").to_numpy()) for x in (owner, other))
-        at = buckets_of(other, buckets)
+        at = places.of_listers(owner, other, seed)
         order = np.lexsort((at, owner))
         owner, other, at = owner[order], other[order], at[order]
         first = np.flatnonzero(np.append(True, (owner[1:] != owner[:-1]) | (at[1:] != at[:-1]))[:len(owner)])
@@ -124,21 +180,27 @@ def _sent(buckets: int) -> Callable[[pa.Table], pa.Table]:
     return run
 
 
-def _met(buckets: int) -> Callable[[pa.Table], pa.Table]:
-    """Compare the vectors that were sent to the same neighbour."""
+def _met(buckets: int, seed: int) -> Callable[[pa.Table], pa.Table]:
+    """Compare the vectors that were sent to the same neighbour.
+
+    Where many are, each is compared with some of the others, with different
+    ones for each seed.
+    """
     def run(sent: pa.Table) -> pa.Table:
         lists = sent.column("ids").to_pylist()
         sender = np.repeat(np.arange(len(lists)), [len(x) // 8 for x in lists])
         target = np.frombuffer(b"".join(lists), np.int64)
         ids, x = sent.column("id").to_numpy(), _vectors(sent.column("vector"))
         floor = _rows(sent.column("scores"), np.float32)[:, 0]
-        # A fixed shuffle decides who is heard where too many send.
-        order = np.lexsort((buckets_of(ids[sender] ^ target, 1 << 20), target))
+        order = np.lexsort((_shuffled(ids[sender] ^ target, seed), target))
         sender, target = sender[order], target[order]
         starts = np.flatnonzero(np.append(True, target[1:] != target[:-1]))
+        sizes = np.diff(np.append(starts, len(target)))
+        groups = np.split(sender, np.concatenate([
+            np.linspace(a, a + n, -(-n // HEARD), endpoint=False).astype(np.int64)
+            for a, n in zip(starts.tolist(), sizes.tolist())])[1:]) if len(starts) else []
         found = []
-        for a, b in zip(starts.tolist(), np.append(starts[1:], len(target)).tolist()):
-            group = sender[a:min(b, a + HEARD)]
+        for group in groups:
             if len(group) < 2:
                 continue
             score = x[group] @ x[group].T
@@ -183,9 +245,9 @@ def build_graph(nodes: DataFrame, rows: int, width: int, buckets: int) -> DataFr
         leaves = leaves.join(sizes, "leaf").withColumn("cut", cut).select("leaf", "cut", "id", "vector")
         offers = leaves.groupBy("leaf", "cut").applyInArrow(_leaf_offers(buckets), OFFER)
         graph = merge(graph, offers)
-    for _ in range(ROUNDS):
-        sent = graph.groupBy("bucket").applyInArrow(_sent(buckets), NODE)
-        graph = merge(graph, sent.groupBy("bucket").applyInArrow(_met(buckets), OFFER))
+    for seed in range(ROUNDS):
+        sent = graph.groupBy("bucket").applyInArrow(_sent(find_places(graph, rows, buckets), seed), NODE)
+        graph = merge(graph, sent.groupBy("bucket").applyInArrow(_met(buckets, seed), OFFER))
     return graph
 
 
@@ -202,7 +264,7 @@ def _in_leaves(vectors: DataFrame, normals: np.ndarray) -> DataFrame:
     return vectors.mapInArrow(run, "leaf long, id long, vector binary")
 
 
-def _questions(buckets: int, width: int) -> Callable[[pa.Table], pa.Table]:
+def _questions(places: Places, width: int) -> Callable[[pa.Table], pa.Table]:
     """Each query's next vectors to go on from, one row per bucket that holds some."""
     def run(queries: pa.Table) -> pa.Table:
         rows = []
@@ -211,7 +273,7 @@ def _questions(buckets: int, width: int) -> Callable[[pa.Table], pa.Table]:
             ids = ids[~np.isin(ids, done)][:width]
             scores = np.frombuffer(q["scores"], np.float32)
             floor = scores[BEAM - 1:BEAM] if len(scores) >= BEAM else np.array([-np.inf], np.float32)
-            at = buckets_of(ids, buckets)
+            ids, at = places.all_of(ids)
             rows += [{"bucket": int(k), "id": q["id"], "vector": q["vector"],
                       "ids": ids[at == k].tobytes(), "scores": floor.tobytes()} for k in np.unique(at)]
         return pa.Table.from_pylist(rows, schema=NODE_FIELDS)
@@ -219,7 +281,7 @@ def _questions(buckets: int, width: int) -> Callable[[pa.Table], pa.Table]:
 
 
 def _answers(buckets: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """Score the vectors that list one a query goes on from."""
+    """Score the vectors a query goes on from and all that list them."""
     def run(questions: pa.Table, sent: pa.Table) -> pa.Table:
         if not questions.num_rows or not sent.num_rows:
             return OFFER_FIELDS.empty_table()
@@ -232,11 +294,12 @@ def _answers(buckets: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
         asked, rows = _vectors(questions.column("vector")), []
         for q, vector in zip(questions.to_pylist(), asked):
             on = np.frombuffer(q["ids"], np.int64)
-            low = np.searchsorted(target, on)
-            high = np.minimum(np.searchsorted(target, on, side="right"), low + HEARD)
+            low, high = np.searchsorted(target, on), np.searchsorted(target, on, side="right")
             near = np.unique(np.concatenate([sender[a:b] for a, b in zip(low, high)]))
             score = x[near] @ vector
-            good = (score > np.frombuffer(q["scores"], np.float32)[0]) & (ids[near] != q["id"])
+            good = np.flatnonzero((score > np.frombuffer(q["scores"], np.float32)[0]) & (ids[near] != q["id"]))
+            # A query remembers no more than this of all answers.
+            good = good[np.lexsort((ids[near[good]], -score[good]))[:BEAM]]
             rows.append({"bucket": int(buckets_of(np.array([q["id"]]), buckets)[0]), "id": q["id"],
                          "ids": ids[near[good]].tobytes(), "scores": score[good].tobytes()})
         return pa.Table.from_pylist(rows, schema=OFFER_FIELDS)
@@ -270,18 +333,20 @@ NODE_FIELDS, OFFER_FIELDS, QUERY_FIELDS = (
     for ddl in (NODE, OFFER, QUERY))
 
 
-def search_graph(graph: DataFrame, queries: DataFrame, starts: list[int], buckets: int) -> DataFrame:
+def search_graph(graph: DataFrame, queries: DataFrame, starts: list[int], rows: int, buckets: int
+                 ) -> DataFrame:
     """What the queries, rows of ``graph``, remember after their walk (schema ``QUERY``).
 
     A query begins at its own neighbours and at ``starts``.
     """
-    sent = staged(graph.groupBy("bucket").applyInArrow(_sent(buckets), NODE), "graph-edges")
+    places = find_places(graph, rows, buckets)
+    sent = staged(graph.groupBy("bucket").applyInArrow(_sent(places, 0), NODE), "graph-edges")
     queries = queries.withColumn("ids", F.concat("ids", F.lit(np.array(starts, np.int64).tobytes())))
     # What these score for the query is yet to be found.
     unknown = F.expr(f"unhex(repeat('{np.float32(-1e30).tobytes().hex()}', length(ids) DIV 8))")
     state = queries.withColumn("scores", unknown).withColumn("done", F.lit(b""))
     for width in STEPS:
-        questions = state.groupBy("bucket").applyInArrow(_questions(buckets, width), NODE)
+        questions = state.groupBy("bucket").applyInArrow(_questions(places, width), NODE)
         answers = questions.groupBy("bucket").cogroup(sent.groupBy("bucket")).applyInArrow(
             _answers(buckets), OFFER)
         state = staged(state.groupBy("bucket").cogroup(answers.groupBy("bucket")).applyInArrow(
@@ -300,6 +365,15 @@ def usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return rows.filter(F.size("x") == (lengths.n if lengths else 0))
 
 
+def without_copies(rows: DataFrame, most: int) -> DataFrame:
+    """Each different ``x`` of ``rows`` once, with its hash, its smallest ``id`` and, as
+    ``copies``, its ``most`` smallest ids in order."""
+    same = Window.partitionBy("hash", "x").orderBy("id")
+    first = rows.withColumn("hash", F.xxhash64("x")).withColumn("n", F.row_number().over(same))
+    return first.filter(F.col("n") <= most).groupBy("hash", "x").agg(
+        F.min("id").alias("id"), F.sort_array(F.collect_list("id")).alias("copies"))
+
+
 def nearest_neighbours(vectors: DataFrame, queries: str, id_col: str = "vec_id",
                        vector_col: str = "embedding", k: int = NEIGHBOURS) -> DataFrame:
     """The ``k`` vectors with the largest inner product for each row that ``queries`` selects.
@@ -313,7 +387,10 @@ def nearest_neighbours(vectors: DataFrame, queries: str, id_col: str = "vec_id",
     non-finite component take no part, and neither do rows without an id.  Of
     rows that repeat an id one is used.
     """
-    rows = staged(usable(vectors, id_col, vector_col).dropDuplicates(["id"]), "vectors")
+    every = staged(usable(vectors, id_col, vector_col).dropDuplicates(["id"]), "vectors")
+    rows = staged(without_copies(every, k + 1), "different-vectors")
+    asked = every.filter(queries).select(F.col("id").alias("query_id"), "x", F.xxhash64("x").alias("hash"))
+    asked = staged(asked.join(rows, ["hash", "x"]).select("query_id", "id"), "queries")
     length = F.sqrt(F.aggregate("x", F.lit(0.0), lambda s, v: s + v.cast("double") * v))
     size, longest, width = rows.agg(F.count("*"), F.max(length), F.max(F.size("x"))).first()
     buckets = max(1, -(-size // BUCKET))
@@ -337,24 +414,31 @@ def nearest_neighbours(vectors: DataFrame, queries: str, id_col: str = "vec_id",
     bare = F.concat(F.substring("vector", 1, 2 * (width or 0)), F.lit(b"\0\0"))
     # Long vectors have large products with distant ones too.
     longest_ids = [r.id for r in rows.orderBy(length.desc(), "id").select("id").limit(LIST).collect()]
-    found = search_graph(graph, graph.filter(queries).withColumn("vector", bare), longest_ids, buckets)
+    walking = graph.join(asked.select("id").distinct(), "id", "left_semi").select(graph.columns)
+    found = search_graph(graph, walking.withColumn("vector", bare), longest_ids, size, buckets)
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            ids = [np.frombuffer(x, np.int64)[:2 * k] for x in b.column("ids").to_pylist()]
+            own = b.column("id").to_numpy()
+            # A vector's own copies are among its neighbours.
+            ids = [np.append(i, np.frombuffer(x, np.int64)[:2 * k])
+                   for i, x in zip(own, b.column("ids").to_pylist())]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(b.column("id").to_numpy(), [len(x) for x in ids])),
-                 pa.array(np.concatenate([np.zeros(0, np.int64), *ids]))], ["query_id", "vec_id"])
+                [pa.array(np.repeat(own, [len(x) for x in ids])),
+                 pa.array(np.concatenate([np.zeros(0, np.int64), *ids]))], ["id", "other"])
 
-    pairs = found.select("id", "ids").mapInArrow(listed, "query_id long, vec_id long")
-    pairs = pairs.join(rows.select(F.col("id").alias("query_id"), F.col("x").alias("q")), "query_id")
-    pairs = pairs.join(rows.select(F.col("id").alias("vec_id"), "x"), "vec_id")
+    pairs = found.select("id", "ids").mapInArrow(listed, "id long, other long")
+    pairs = pairs.join(rows.select("id", F.col("x").alias("q")), "id")
+    pairs = pairs.join(rows.select(F.col("id").alias("other"), "x", "copies"), "other")
     product = F.zip_with("q", "x", lambda a, b: a.cast("double") * b.cast("double"))
-    scored = pairs.select("query_id", "vec_id",
-                          F.aggregate(product, F.lit(0.0), lambda s, v: s + v).alias("score"))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return scored.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select(
-        "query_id", "rank", "vec_id", "score")
+    scored = pairs.select("id", "copies", F.aggregate(product, F.lit(0.0), lambda s, v: s + v).alias("score"))
+    order = Window.partitionBy("id").orderBy(F.desc("score"), "vec_id")
+    best = scored.select("id", "score", F.explode("copies").alias("vec_id")).withColumn(
+        "rank", F.row_number().over(order)).filter(F.col("rank") <= k + 1)
+    best = best.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("rank", "vec_id", "score"))).alias("near"))
+    others = F.slice(F.filter("near", lambda v: v["vec_id"] != F.col("query_id")), 1, k)
+    return asked.join(best, "id").select("query_id", F.posexplode(others).alias("at", "v")).select(
+        "query_id", (F.col("at") + 1).alias("rank"), "v.vec_id", "v.score")
 
 
 def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:

@@ -1,8 +1,12 @@
 """Nearest neighbours: recall against brute force, exact scores, odd vectors."""
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from rallyscope.llm.neighbours import nearest_neighbours
+from rallyscope.llm import neighbours
+from rallyscope.llm.neighbours import (NODE_FIELDS, Places, _answers, _questions, _sent, buckets_of,
+                                       nearest_neighbours)
 
 SCHEMA = "vec_id long, embedding array<float>, score string"
 
@@ -50,3 +54,45 @@ def test_no_vectors_and_a_single_one(spark):
     one = spark.createDataFrame([(0, [1.0, 2.0], None)], SCHEMA)
     assert nearest_neighbours(one, "id >= 0").count() == 0
     assert nearest_neighbours(one.limit(0), "id >= 0").count() == 0
+
+
+def test_all_listers_of_a_popular_vector_are_scored():
+    rng = np.random.default_rng(1)
+    x = rng.normal(size=(500, 8)).astype(np.float16)
+    ids = np.arange(500)
+    for places in (Places(7), Places(7, {499: 3})):
+        nodes = pa.Table.from_pylist([
+            {"bucket": int(buckets_of(ids[i:i + 1], 7)[0]), "id": i, "vector": x[i].tobytes(),
+             "ids": np.array([499] if i < 499 else [], np.int64).tobytes(), "scores": b""} for i in range(500)],
+            schema=NODE_FIELDS)
+        query = {"bucket": 0, "id": 1000, "vector": x[0].tobytes(), "ids": np.array([499]).tobytes(),
+                 "scores": np.zeros(1, np.float32).tobytes(), "done": b""}
+        asked = _questions(places, 64)(pa.Table.from_pylist([query]))
+        sent, found = _sent(places, 0)(nodes), []
+        assert asked.num_rows == places.blocks_of(np.array([499]))[0]
+        for at in asked.column("bucket").to_pylist():
+            here = [t.filter(pc.equal(t.column("bucket"), at)) for t in (asked, sent)]
+            found += [np.frombuffer(b, np.int64) for b in _answers(7)(*here).column("ids").to_pylist()]
+        assert set(np.concatenate(found).tolist()) == set(range(500))
+
+
+def test_large_group_of_copies(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "CROWD", 100)
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(1500, 16))
+    x[:700] = x[0]
+    x[700:1200] = x[0] + 0.05 * rng.normal(size=(500, 16))
+    x = (x / np.linalg.norm(x, axis=1, keepdims=True)).astype(np.float32)
+    ids = rng.permutation(1500)
+    rows = [(int(i), v.tolist(), None) for i, v in zip(ids, x)]
+    got = {}
+    for r in nearest_neighbours(spark.createDataFrame(rows, SCHEMA), "id % 10 = 0").collect():
+        got.setdefault(r.query_id, {})[r.rank] = r.vec_id
+    copies = sorted(ids[:700].tolist())
+    want = brute_force(ids, x.astype(float), ids % 10 == 0, 20)
+    assert got.keys() == want.keys()
+    for q in set(copies) & got.keys():
+        if max(x[ids == q][0].astype(float) @ x[700:].T.astype(float)) < 1:
+            assert list(got[q].values()) == [i for i in copies if i != q][:20]
+    others = [q for q in want if q not in set(copies)]
+    assert np.mean([len(set(got[q].values()) & {v for v, _ in want[q]}) / 20 for q in others]) >= 0.99
