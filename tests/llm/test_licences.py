@@ -1,6 +1,9 @@
 """Licence scans: notices among other lines, inheritance from the nearest directory."""
 
-from rallyscope.llm.licences import NOTICES, NoticeIndex, with_licences
+import textwrap
+
+from rallyscope.llm.licences import (HEADERS, NOTICES, LicenceIndex, NoticeIndex, long_templates,
+                                     with_licences)
 
 
 def test_every_notice_finds_itself_and_prose_finds_none():
@@ -37,3 +40,16 @@ def test_inheritance(spark):
         ("q/f.txt", None, None), ("g.txt", None, None), ("None", None, None),
         ("None", "GPL-3.0-only", None)], key=key)
     assert with_licences(files.limit(0)).count() == 0
+
+
+def test_wrapped_headers_and_whole_licence_files():
+    filler = "plain words in a file\n" * 30
+    for rarity, highest in ((None, 1.0), ({"the": 0.2, "of": 0.2, "license": 1.5, "and": 0.2}, 6.0)):
+        index = LicenceIndex(NOTICES, rarity, highest)
+        for name, texts in long_templates(NOTICES).items():
+            for text in texts:
+                wrapped = "\n".join("# " + line for line in textwrap.wrap(text, 70))
+                assert index.best(f"Copyright (c) 2020 A. Person\n{wrapped}\n{filler}")["licence"] == name
+        assert index.best(filler + "the licence of the version under which we work is public") is None
+        assert index.best(None) is None and index.best("") is None and index.best("license") is None
+    assert {"GPL-3.0-only", "GPL-3.0-or-later", "Apache-2.0"} <= HEADERS.keys()
