@@ -1,8 +1,10 @@
 """Secrets in texts: three fixed rules plus a character convolutional network.
 
 The rules find credentials that are written like credentials.  The network
-looks at every other long token that has a digit, together with the text
-around it, and adds those that look like what the rules find.  It is trained
+looks at every other long token that has a digit, at shorter ones and those
+without a digit after words that announce a credential, and at what a rule
+leaves of a token.  It sees the text around them too, and adds those that look
+like what the rules find.  It is trained
 on the corpus's own findings: tokens that a rule confirmed against tokens that
 no rule did.  A token counts as a secret when that is likelier than not, or at
 a lower probability where a given share of confirmed findings, kept out of the
@@ -31,6 +33,10 @@ LEARNED = "learned"
 
 TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{12,}")
 DIGIT = re.compile(r"[0-9]")
+#: After these words, shorter tokens and those without a digit may be secrets too.
+CUES = ("passw", "passphrase", "passcode", "pwd", "secret", "token", "credential", "key", "login")
+CUE = re.compile(f"(?:{'|'.join(CUES)})[a-z]*", re.IGNORECASE | re.ASCII)
+SHORT = re.compile(r"[A-Za-z0-9+/_=-]{6,}")
 
 #: Findings of either kind that the network is trained on at most.
 TRAINING_FINDINGS = 10_000
@@ -57,13 +63,32 @@ def rule_spans(text: str) -> list[tuple[int, int, str, int]]:
     return sorted(found, key=lambda s: (s[0], RULES.index(s[2])))
 
 
-def other_tokens(text: str, spans: list[tuple[int, int, str, int]]) -> list[tuple[int, int]]:
-    """Long tokens with a digit outside all spans, cut into pieces the network can see."""
+def other_tokens(text: str, spans: list[tuple[int, int, str, int]], rests: bool = True
+                 ) -> list[tuple[int, int]]:
+    """Tokens outside all spans that may be secrets, cut into pieces the network can see.
+
+    With ``rests``, what spans leave of a token is among them.
+    """
+    tokens = {m.end(): m.start() for m in TOKEN.finditer(text) if DIGIT.search(text, *m.span())}
+    lower = text.lower()
+    if any(cue in lower for cue in CUES):
+        for cue in CUE.finditer(text):
+            for m in SHORT.finditer(text, cue.end()):
+                if m.start() > cue.end() + LEFT - len(cue.group()):
+                    break
+                tokens.setdefault(m.end(), m.start())
     pieces = []
-    for m in TOKEN.finditer(text):
-        a, b = m.span()
-        if DIGIT.search(text, a, b) and not any(s[0] < b and a < s[1] for s in spans):
-            pieces += [(i, min(i + VALUE, b)) for i in range(a, b, VALUE)]
+    for b, a in sorted(tokens.items()):
+        inside = [s for s in spans if s[0] < b and a < s[1]]
+        if inside and not rests:
+            continue
+        parts = []
+        for start, end, *_ in inside:
+            parts.append((a, start))
+            a = max(a, end)
+        for start, end in [*parts, (a, b)]:
+            if SHORT.fullmatch(text, start, max(start, end)):
+                pieces += [(i, min(i + VALUE, end)) for i in range(start, end, VALUE)]
     return pieces
 
 
@@ -175,7 +200,8 @@ def fit_secrets(docs: DataFrame, text_col: str = "text", findings: int = TRAININ
             own = {(value, end) for _, end, _, value in spans}
             return ([{"secret": 1, "codes": window_codes(text, *s)} for s in sorted(own)]
                     + [{"secret": 0, "codes": window_codes(text, *s)}
-                       for s in other_tokens(text or "", spans)])
+                       # What is left of a confirmed token is no example of a harmless one.
+                       for s in other_tokens(text or "", spans, rests=False)])
         kind = pa.list_(pa.struct([("secret", pa.int32()), ("codes", pa.binary())]))
         return lambda texts: pa.array([windows(t) for t in texts.to_pylist()], kind)
 
