@@ -94,7 +94,7 @@ def region_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     last bit tells whether its level is an odd one.
     """
     levels = size_levels(percent)
-    own = int(np.searchsorted([low for low, _, _ in levels[:200]], len(shingles), side="right")) - 1
+    own = int(np.searchsorted([low for low, _, _ in levels], len(shingles), side="right")) - 1
     keys = [np.zeros(0, np.uint64)]
     content = mixed(shingles)
     for level in dict.fromkeys((own, max(own - 1, 0))):

@@ -103,3 +103,10 @@ def test_components_of_a_long_path(spark):
     rows = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
     want = {i: 0 for i in range(61)} | {i: 100 for i in (100, 101, 103)}
     assert {r.node: r.component for r in rows} == want and len(rows) == len(want)
+
+
+def test_large_sets_share_a_region_at_high_limits():
+    for seed in range(20):
+        both = np.random.default_rng(seed).integers(0, 1 << 64, 5010, dtype=np.uint64)
+        a, b = np.sort(both[:4990]), np.sort(both[20:])  # 4970 of 5010 in common
+        assert np.isin(region_keys(a, 99), region_keys(b, 99)).any()
