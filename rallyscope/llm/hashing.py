@@ -18,6 +18,8 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 
 BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))
+#: For a second hash, independent of the first.
+OTHER_BYTE_VALUES = mixed(np.arange(257, 513, dtype=np.uint64) * np.uint64(BASE))
 
 
 @lru_cache(maxsize=1)
@@ -30,8 +32,8 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 class SpanHashes:
     """Polynomial hashes of a buffer's spans; equal bytes give equal hashes."""
 
-    def __init__(self, raw: bytes):
-        values = BYTE_VALUES[np.frombuffer(raw, np.uint8)]
+    def __init__(self, raw: bytes, byte_values: np.ndarray = BYTE_VALUES):
+        values = byte_values[np.frombuffer(raw, np.uint8)]
         up, self.down = _powers(1 << max(20, len(raw).bit_length()))
         self.sums = np.zeros(len(raw) + 1, np.uint64)
         np.cumsum(values * up[:len(raw)], out=self.sums[1:])
