@@ -30,7 +30,8 @@ LEAST_SHARE = 1e-5
 LEAST_RATIO = 0.3
 UNKNOWN = "und"
 
-LETTER = re.compile(r"[^\W\d_]")
+#: Letters, and signs such as fractions that count as word characters.
+LIKELY_LETTER = re.compile(r"[^\W\d_]")
 LETTER_BYTES = bytes(b if 97 <= b <= 122 or b > 127 else 32 for b in range(256))
 BLANK = np.uint32(int.from_bytes(b" " * GRAM_BYTES, "little"))
 
@@ -81,7 +82,7 @@ class LanguageModel:
         best, whole = counts.argmax(axis=1), counts.sum(axis=1)
         names, scores = [], []
         for t, b, c, n in zip(texts, best.tolist(), counts, whole.tolist()):
-            known = bool(t and LETTER.search(t))
+            known = any(m[0].isalpha() for m in LIKELY_LETTER.finditer(t or ""))
             names.append(UNKNOWN if not known else self.languages[b] if n else self.fallback)
             scores.append(float(c[b] / n) if known and n else 0.0)
         return names, scores

@@ -52,23 +52,21 @@ def _fast_encoder(tokenizer_json: str) -> tiktoken.Encoding:
     """A fast encoder with the vocabulary's ids.
 
     Ids of a byte-level vocabulary follow its merge order, so they double as
-    merge ranks.  Special tokens have no say: their strings in a text are text.
+    merge ranks.  Special tokens in a text have their own ids.
     """
     model = json.loads(tokenizer_json)
-    special = {t["content"] for t in model.get("added_tokens", [])}
+    special = {t["content"]: t["id"] for t in model.get("added_tokens", [])}
     byte = _byte_of_symbol()
     ranks = {bytes(byte[c] for c in token): i
              for token, i in model["model"]["vocab"].items() if token not in special}
     return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
-                             special_tokens={})
+                             special_tokens=special)
 
 
 @lru_cache(maxsize=1)
 def _plain_encoder(tokenizer_json: str) -> Tokenizer:
     """The vocabulary's own encoder, built only where a text needs it, as it is large."""
-    encoder = Tokenizer.from_str(tokenizer_json)
-    encoder.encode_special_tokens = True
-    return encoder
+    return Tokenizer.from_str(tokenizer_json)
 
 
 #: Longer blank runs exceed the fast splitter's backtracking limit.  A run that
@@ -80,7 +78,7 @@ def encode(text: str, tokenizer_json: str) -> np.ndarray:
     """Token ids of one whole text."""
     if SAMPLED_BLANKS.search(text[::250]) and LONG_BLANKS.search(text):
         return np.array(_plain_encoder(tokenizer_json).encode(text, add_special_tokens=False).ids, "<u4")
-    return _fast_encoder(tokenizer_json).encode_to_numpy(text, disallowed_special=())
+    return _fast_encoder(tokenizer_json).encode_to_numpy(text, allowed_special="all")
 
 
 def _token_rows(tokenizer_json: str, end_token: int, schema: pa.Schema):
@@ -113,7 +111,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id",
     ``offset`` (where the piece starts in its sequence).  All sequences are
     full but the last one.
 
-    A NULL or empty text has only its end token.  Repeated rows and rows with
+    Special tokens that a text holds keep their own ids.  A NULL or empty text
+    has only its end token.  Repeated rows and rows with
     a NULL id are packed like any others; other columns of ``docs``, whatever
     their names, are ignored.  No documents give no rows.
     """

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from rallyscope.llm.hashing import BASE, OTHER_BYTE_VALUES, SpanHashes, mixed
 from rallyscope.llm.storage import array_function, read_table, slice_bounds, staged
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 900_000
 #: Bits of the bitmap that tells frequent fingerprints, and those in one of its rows.
 FILTER_BITS, ROW_BITS = 26, 15
 UNKNOWN = "und"

@@ -19,7 +19,7 @@ def sample(seed, n, words=40):
 
 def test_unseen_and_odd_texts(spark):
     schema = "doc_id long, text string, lang string"
-    odd = [(-1, None, "aa"), (-2, "", None), (-3, "12 ?!", "aa"), (-4, "katimu", None)]
+    odd = [(-1, None, "aa"), (-2, "", None), (-3, "12 ?! ½ ² Ⅷ _", "aa"), (-4, "katimu", None)]
     model = fit_languages(spark.createDataFrame(sample(1, 200) + odd, schema))
     test = spark.createDataFrame(sample(2, 120) + odd + [(-5, "КОТ", None), (-6, "kati " * 300_000, "aa")],
                                  schema).withColumnRenamed("lang", "language_")

@@ -14,15 +14,15 @@ ROWS = [
     (3, "", "x", 1),
     (4, "word " * 700, "x", 1),
     (4, "word " * 700, "x", 1),
-    (None, "no id, <|endoftext|> is text", "x", 1),
+    (None, "no id, <|endoftext|>one<|endoftext|> <|endoftext|", "x", 1),
     (5, "é ß 中文 \n\n  end" + " " * 1500 + "x", "x", 1),
+    (6, "a<|endoftext|>" + " " * 1500 + "<|endoftext|>b", "x", 1),
 ]
 
 
 @pytest.fixture(scope="module")
 def reference():
     t = Tokenizer.from_file(default_tokenizer())
-    t.encode_special_tokens = True
     return lambda text: t.encode(text or "", add_special_tokens=False).ids + [0]
 
 
