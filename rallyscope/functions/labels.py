@@ -43,16 +43,16 @@ def significant_text(c: str | Column, digits: int = 3) -> Column:
     """Number as text with ``digits`` significant digits, no trailing zeros.
 
     ``57.0732`` gives ``'57.1'``, ``63.0`` gives ``'63'``, ``99.96`` gives
-    ``'100'``.  Rounding works on the decimal value (binary noise below 1e-6
+    ``'100'`` and ``1234.5`` gives ``'1230'``.  Rounding works on the decimal value (binary noise below 1e-6
     of the last digit is ignored) and exact halves go to even, so ``47.15``
     gives ``'47.2'`` however the double happens to be stored.
     """
     x = _col(c)
     magnitude = F.floor(F.log10(F.abs(x)))
-    decimals = F.least(F.greatest(F.lit(0), F.lit(digits - 1) - magnitude),
-                       F.lit(MOST_DECIMALS)).cast("int")
+    decimals = F.least(F.lit(digits - 1) - magnitude, F.lit(MOST_DECIMALS)).cast("int")
     # One branch per possible number of decimals keeps it a plain expression.
-    formatted = F.lit(None).cast("string")
+    unit = F.pow(F.lit(10.0), -decimals)
+    formatted = F.when(decimals < 0, F.format_string("%.0f", round_half_even(x / unit, 0) * unit))
     for d in range(MOST_DECIMALS, -1, -1):
         formatted = F.when(decimals == d,
                            F.format_string(f"%.{d}f", round_half_even(x, d))

@@ -57,14 +57,14 @@ def parse_whole(c: str | Column) -> Column:
 
 
 def serial_to_date(c: str | Column) -> Column:
-    """Spreadsheet day serial text to a date; the fraction of a day is dropped.
+    """Spreadsheet day serial text to a date; the fraction of a day is dropped
+    (towards zero, so ``-0.5`` is day 0).
 
     Numbers that lead outside the years 1 to 9999 are no dates and give NULL.
     """
     value = parse_number(c)
-    return F.when((value >= FIRST_SERIAL) & (value < LAST_SERIAL + 1),
-                  F.date_add(F.lit(SERIAL_EPOCH).cast("date"),
-                             F.floor(value).cast("int")))
+    return F.when((value > FIRST_SERIAL - 1) & (value < LAST_SERIAL + 1),
+                  F.date_add(F.lit(SERIAL_EPOCH).cast("date"), value.cast("int")))
 
 
 def normalize_serve_type(c: str | Column, merge_from: str = "Cut Spin",

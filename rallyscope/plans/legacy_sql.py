@@ -6,7 +6,7 @@ from rallyscope.plans.serves_sql import (BASE, CLEAN_SERVES_SQL, LEGACY, _num, _
 LEGACY_TYPED_CTE = f"""
 ltyped AS (
   SELECT serve_id,
-         CAST(DATE '1899-12-30' + CAST(floor({_num('date')}) AS INTEGER) AS DATE) AS serve_date,
+         CAST(DATE '1899-12-30' + CAST(trunc({_num('date')}) AS INTEGER) AS DATE) AS serve_date,
          {_whole('server')} AS server,
          CASE WHEN replace(serve_type, '_', ' ') IN ('cut spin', 'Cut Spin') THEN 'spin'
               ELSE replace(serve_type, '_', ' ') END AS serve_type,

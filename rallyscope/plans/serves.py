@@ -191,17 +191,19 @@ def upload_quality_report(spark: SparkSession, root: str) -> DataFrame:
     One chain over the log: rows collapse to (file, serve, version) with a
     copy count - a map-side combined aggregate, so even a serve re-uploaded
     millions of times costs one row per task - then a window over each
-    serve's few versions marks the latest one and whether cleaning rejects
-    it, and two small aggregates roll that up per file.
+    serve's few versions tells whether cleaning rejects the latest one, which
+    counts for every file that holds the serve, and two small aggregates roll
+    that up per file.
     """
     raw = serve_log(spark, root)
     versions = (raw.groupBy("source_file", "serve_id", "recorded_at")
                 .agg(F.count(F.lit(1)).alias("_copies"),
                      F.max("server").alias("server"), F.max("serve_speed").alias("serve_speed")))
-    newest = Window.partitionBy("serve_id").orderBy(F.col("recorded_at").desc())
+    serve = Window.partitionBy("serve_id")
+    newest = F.row_number().over(serve.orderBy(F.col("recorded_at").desc())) == 1
     marked = versions.withColumn(
-        "_rejected", ((F.row_number().over(newest) == 1)
-                      & rejection_reason().isNotNull()).cast("int"))
+        "_rejected", (newest & rejection_reason().isNotNull()).cast("int")).withColumn(
+        "_rejected", F.max("_rejected").over(serve))
     per_serve = (marked.groupBy("source_file", "serve_id")
                  .agg(F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_versions"),
                       F.max("_rejected").alias("_rejected")))

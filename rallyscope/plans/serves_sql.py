@@ -109,11 +109,12 @@ def curves_cte(profile: str = "profile", grid: str = "grid", keys=("server",),
 
 def sig_text(expr: str, digits: int = 3) -> str:
     """Text of a number to ``digits`` significant digits, no trailing zeros."""
-    d = f"greatest(0, {digits - 1} - CAST(floor(log10(abs({expr}))) AS INTEGER))"
+    d = f"({digits - 1} - CAST(floor(log10(abs({expr}))) AS INTEGER))"
     arms = " ".join(
         f"WHEN {d} = {k} THEN printf('%.{k}f', round_even(round(({expr}) * {10 ** k}, 6), 0)"
         f" / {10 ** k})" for k in range(10))
-    text = f"(CASE {arms} END)"
+    whole = f"round_even(round(({expr}) / pow(10, -{d}), 6), 0) * pow(10, -{d})"
+    text = f"(CASE {arms} WHEN {d} < 0 THEN printf('%.0f', {whole}) END)"
     stripped = (f"(CASE WHEN contains({text}, '.') THEN "
                 f"regexp_replace(regexp_replace({text}, '0+$', ''), '\\.$', '') ELSE {text} END)")
     return f"(CASE WHEN ({expr}) = 0 THEN '0' ELSE {stripped} END)"
@@ -242,7 +243,7 @@ SERVE_DATES_SQL = _with(LATEST_CTE) + f"""
 SELECT serve_id, serve_date,
        CAST(date_diff('day', serve_date, CAST(recorded_at AS DATE)) AS INTEGER) AS days_late
 FROM (SELECT serve_id, recorded_at,
-             CAST(DATE '1899-12-30' + CAST(floor({_num('date')}) AS INTEGER) AS DATE) AS serve_date
+             CAST(DATE '1899-12-30' + CAST(trunc({_num('date')}) AS INTEGER) AS DATE) AS serve_date
       FROM latest) AS d"""
 
 VALIDATE_SERVE_LOG_SQL = _with(LATEST_CTE) + f"""
@@ -260,8 +261,10 @@ SELECT column_name, rows, failed, failed / rows AS failed_share FROM (
 
 UPLOAD_QUALITY_REPORT_SQL = _with(LATEST_CTE) + f"""
 , rejected AS (
-  SELECT source_file, count(*) AS rejected_serves FROM latest
-  WHERE {_whole('server')} IS NULL OR {_whole('server')} IN (0, 99) OR {_num('serve_speed')} IS NULL
+  SELECT source_file, count(DISTINCT serve_id) AS rejected_serves FROM serve_log
+  WHERE serve_id IN (
+    SELECT serve_id FROM latest WHERE {_whole('server')} IS NULL OR {_whole('server')} IN (0, 99)
+                                   OR {_num('serve_speed')} IS NULL)
   GROUP BY source_file
 ), files AS (
   SELECT source_file, count(*) AS rows,
@@ -318,7 +321,7 @@ RANKED_CURVE_ROWS_SQL = _with(*BASE, grid_cte(), curves_cte()) + """
 SELECT server, serve_velocity, CAST(pos AS INTEGER) AS position,
        CASE WHEN pos % 2 = 1 THEN 'best' ELSE 'second' END AS slot
 FROM (SELECT *, row_number() OVER (PARTITION BY server
-                                   ORDER BY point_prob DESC NULLS LAST, serve_velocity) AS pos
+                                   ORDER BY round(point_prob, 12) DESC NULLS LAST, serve_velocity) AS pos
       FROM top) AS t"""
 
 

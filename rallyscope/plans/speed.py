@@ -18,6 +18,7 @@ from rallyscope.operators.profiles import point_probability, score, speed_profil
 from rallyscope.operators.ranking import alternate_slots, best_two, top_k_with_ties
 from rallyscope.operators.reshape import RATE_SERIES, nest_curve, pack_curves, to_wide, unpack_curves
 from rallyscope.operators.resampling import resampled_best_speeds
+from rallyscope.operators.sampling import ordered_row_ids
 from rallyscope.operators.smoothing import CURVE_RATES, kernel_smooth, smoothing_grid
 from rallyscope.plans.legacy import clean_legacy_serves
 from rallyscope.plans.serves import clean_serves
@@ -114,17 +115,12 @@ def unnested_curves(spark: SparkSession, root: str) -> DataFrame:
 def sorted_speed_profile(spark: SparkSession, root: str) -> DataFrame:
     """Profile rows numbered 1..N by server, then speed, for export.
 
-    A player's points, one per distinct speed, are packed into one row; the
-    players before add their lengths.
+    The numbers come from a sort across all tasks, so neither the table nor a
+    player with many speeds passes through a single one.
     """
-    point = F.struct("serve_speed", "avg_prob")
-    packed = player_speed_profile(spark, root).groupBy("server").agg(
-        F.array_sort(F.collect_list(point)).alias("_points"))
-    earlier = Window.orderBy("server").rowsBetween(Window.unboundedPreceding, -1)
-    before = F.coalesce(F.sum(F.size("_points")).over(earlier), F.lit(0))
-    return (packed.withColumn("_before", before)
-            .select("server", "_before", F.posexplode("_points").alias("_i", "_p"))
-            .select((F.col("_before") + F.col("_i") + 1).alias("row_order"), "server", "_p.*"))
+    profile = player_speed_profile(spark, root).select("server", "serve_speed", "avg_prob")
+    return ordered_row_ids(profile, ["server", "serve_speed"], "row_order").select(
+        "row_order", "server", "serve_speed", "avg_prob")
 
 
 def optimal_speed_by_type(spark: SparkSession, root: str) -> DataFrame:

@@ -172,3 +172,28 @@ def test_wide_form_undoes_long_form(spark, tiny_root):
     assert long.count() == 3 * curves.count()
     assert long.filter(F.col("percentage").isNull()).count() == \
         3 * curves.filter(F.col("point_prob").isNull()).count()
+
+
+def test_labels_of_speeds_from_a_thousand_on(spark):
+    df = spark.createDataFrame([(0.5, 1234.5), (0.25, 999.6), (0.125, 98765.0)], "p double, v double")
+    assert [r[0] for r in df.select(peak_label("p", "v")).collect()] == [
+        "50% at 1230 km/h", "25% at 1000 km/h", "12.5% at 98800 km/h"]
+
+
+def test_day_serials_are_cut_towards_zero(spark):
+    df = spark.createDataFrame([("-0.5",), ("-1.5",), ("0.9",), ("45292.75",)], "d string")
+    assert [str(r[0]) for r in df.select(serial_to_date("d")).collect()] == [
+        "1899-12-30", "1899-12-29", "1899-12-30", "2024-01-01"]
+
+
+def test_rejected_serve_counts_for_every_file(spark, scratch_dir):
+    """A made-up serve whose first version lies in one file and the rejected one in another."""
+    rows = [(1, "a", "7", "60", "2024-01-01"), (1, "b", "0", "60", "2024-01-02"),
+            (2, "a", "7", "x", "2024-01-01"), (3, "c", "7", "60", "2024-01-01")]
+    log = spark.createDataFrame(rows, "serve_id long, source_file string, server string, "
+                                      "serve_speed string, at string")
+    root = f"{scratch_dir}/two-files"
+    log.withColumn("recorded_at", log.at.cast("timestamp_ntz")).drop("at").write.parquet(
+        f"{root}/serve_log.parquet")
+    report = serves.upload_quality_report(spark, root).collect()
+    assert {r.source_file: r.rejected_serves for r in report} == {"a": 2, "b": 1, "c": 0}
