@@ -15,7 +15,7 @@ below rest on it.
 * **Groups.**  At last all pairs in a region that are still in different groups
   are compared.  So no link between groups is missed, while a region full of
   near copies costs a fixed number of comparisons per document.
-* **Windows.**  A document's profile has a bit for each of 256 fixed pivot sets,
+* **Windows.**  A document's profile has a bit for each of 1024 fixed pivot sets,
   telling whether it shares an odd number of shingles with it.  Profiles cannot
   lie further apart than the documents, so most pairs outside the window are
   dismissed at once, and nearly all others by a finer profile, before any
@@ -24,6 +24,7 @@ below rest on it.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -33,15 +34,19 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from rallyscope.llm.components import connected_components
 from rallyscope.llm.hashing import SpanHashes, mixed
-from rallyscope.llm.storage import read_table, staged, text_function
+from rallyscope.llm.storage import read_table, release_memory, staged, text_function
 
 SLICE_BYTES = 1 << 20
 #: Pivots of a region in each turn, and of how many regions one is used.
 PIVOTS, REGION_SHARE = (4, 24), 8
+#: Chance that a set has too few parts with content for a region of its own.
+RARE = 1e-9
+#: So many of a set's regions tell whether a pair has met before; no region has the last key.
+FIRST_REGIONS, LAST_REGION = 8, (1 << 63) - 1
 #: About as many pairs of a region are compared at once.
-MEETINGS = 1 << 18
+MEETINGS = 1 << 17
 #: Pivot sets of a profile, one bit each; a finer one has more, as the document has more shingles.
-PIVOT_SETS, FINE_PIVOT_SETS = 256, 2048
+PIVOT_SETS, FINE_PIVOT_SETS = 1024, 2048
 
 BLANKS = bytes(32 if b == 32 or 9 <= b <= 13 else b | 32 if 65 <= b <= 90 else b
                for b in range(256))
@@ -79,12 +84,28 @@ def size_levels(percent: int) -> list[tuple[int, int, int]]:
     while low < 1 << 40:
         high = low * 100 // percent
         differ = high * (100 - percent) // percent
-        spare = 1 + differ // 32
-        levels.append((low, differ + 1 + spare if differ else 0, spare))
+        parts = _parts(low, differ) if differ else 0
+        levels.append((low, parts, parts - differ - 1))
         low = high + 1
     return levels
 
 
+def _parts(size: int, differ: int) -> int:
+    """Parts enough that more than ``differ`` of them hardly ever lack content.
+
+    The chance that ``size`` shingles fill at most ``differ`` of n parts is below
+    (n over differ) * (differ / n) ** size.  Small sets get fewer parts than that
+    asks for, as parts of a single shingle would let unlike texts meet.
+    """
+    parts = differ + 2
+    while parts < size * 3 // 4:
+        ways = math.lgamma(parts + 1) - math.lgamma(differ + 1) - math.lgamma(parts - differ + 1)
+        if ways + size * math.log(differ / parts) < math.log(RARE):
+            break
+        parts += 1 + differ // 64
+    return parts
+
+
 def region_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     """The regions of one set: one for each part with content, on two levels.
 
@@ -172,7 +193,8 @@ def _pairs_within_reach(percent: int):
     other rows, as far as sizes allow, so the work grows with rows times
     pivots.  Only rows that can still meet a later one are kept in memory.
     Two visitors from the next level of sizes also meet on that level, so they
-    are passed over here.
+    are passed over here.  Where rows name the first regions of their set, pairs
+    that meet in an earlier one are passed over as well.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ("region", "size", "node", "component", "pivot", "home", "profile")
@@ -183,9 +205,11 @@ def _pairs_within_reach(percent: int):
             new = [batch.column(n) for n in names]
             new = [c.to_numpy(zero_copy_only=False) for c in new[:6]] + [np.frombuffer(
                 b"".join(new[6].to_pylist()), np.uint64).reshape(-1, PIVOT_SETS // 64)]
+            new.append(batch.column("first").flatten().to_numpy().reshape(-1, FIRST_REGIONS)
+                       if "first" in batch.schema.names else np.zeros((batch.num_rows, 0), np.int64))
             old = len(kept[0]) if kept else 0
             rows = [np.concatenate(x) for x in zip(kept, new)] if kept else new
-            region, size, node, component, pivot, home, profiles = rows
+            region, size, node, component, pivot, home, profiles, regions = rows
             # Region and size as one rising number find the first row that each can meet.
             block = np.cumsum(np.append(False, region[1:] != region[:-1])) << 40
             first = np.searchsorted(block + size, block - (-size * percent // 100))
@@ -199,15 +223,28 @@ def _pairs_within_reach(percent: int):
                     a, b = a[apart], b[apart]
                     differ = np.bitwise_count(profiles[a] ^ profiles[b]).sum(axis=1, dtype=np.int64)
                     near = differ * (100 + percent) <= (size[a] + size[b]) * (100 - percent)
-                    pairs = np.sort(np.column_stack([node[a[near]], node[b[near]]]))
+                    a, b = a[near], b[near]
+                    earlier = np.where(regions[a] < region[a, None], regions[a], LAST_REGION - 1)
+                    met = (earlier[:, :, None] == regions[b][:, None, :]).any(axis=(1, 2))
+                    pairs = np.sort(np.column_stack([node[a[~met]], node[b[~met]]]))
                     pairs = np.unique(pairs, axis=0)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
             open_ = (region == region[-1]) & (size * 100 >= size[-1] * percent)
             kept = [x[open_] for x in rows]
+        release_memory()
     return run
 
 
+def _with_first_regions(rows: DataFrame) -> DataFrame:
+    """Rows of regions with the first few regions, on the same level, of each row's set."""
+    rows = staged(rows.withColumn("odd", F.col("region").bitwiseAND(1)), "open-regions")
+    several = F.concat(F.sort_array(F.collect_list("region")),
+                       F.array_repeat(F.lit(LAST_REGION), FIRST_REGIONS))
+    first = rows.groupBy("node", "odd").agg(F.slice(several, 1, FIRST_REGIONS).alias("first"))
+    return rows.join(first, ["node", "odd"]).drop("odd")
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose sets are similar enough, compared shingle by shingle."""
     def met(pairs: DataFrame, column: str) -> DataFrame:
@@ -242,7 +279,8 @@ def _groups(regions: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     inside = Window.partitionBy("region")
 
-    def compared(rows: DataFrame, known: DataFrame | None, pivot: Column) -> DataFrame:
+    def compared(rows: DataFrame, known: DataFrame | None, pivot: Column,
+                 everywhere: bool = False) -> DataFrame:
         """Links between documents of different groups, one of each pair being a pivot."""
         if known is None:
             rows = rows.withColumn("component", F.col("node"))
@@ -252,6 +290,8 @@ def _groups(regions: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         # Regions that are one group already have nothing left to find.
         rows = rows.select("*", F.min("component").over(inside).alias("low"),
                            F.max("component").over(inside).alias("high")).filter("low < high")
+        if everywhere:  # every pair is compared wherever it meets, so once is enough
+            rows = _with_first_regions(rows)
         ordered = rows.withColumn("pivot", pivot).sortWithinPartitions("region", "size")
         pairs = ordered.mapInArrow(_pairs_within_reach(percent), "a long, b long").distinct()
         return staged(_linked(pairs, sets, percent), "links")
@@ -271,7 +311,7 @@ def _groups(regions: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     # In the end all documents outside a region's largest group are pivots, so no
     # link between groups is missed.
     largest = F.mode("component").over(inside)
-    return joined(known, compared(regions, known, F.col("component") != largest))
+    return joined(known, compared(regions, known, F.col("component") != largest, True))
 
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -23,7 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types a
 from pyspark.sql.pandas.types import to_arrow_schema
 from tokenizers import Tokenizer
 
-from rallyscope.llm.storage import local_table, read_table, slice_bounds, staged
+from rallyscope.llm.storage import (local_table, read_table, release_memory, slice_bounds,
+                                    staged)
 
 SEQUENCE_TOKENS = 1024
 END_TOKEN = 0
@@ -96,6 +97,7 @@ def _token_rows(tokenizer_json: str, end_token: int, schema: pa.Schema):
                 [batch.column("id"), pa.array(np.full(len(ids), part, np.int32)),
                  pa.array(starts), pa.array(counts),
                  pa.array([x.tobytes() for x in ids], pa.binary())], schema=schema)
+        release_memory()
     return run
 
 

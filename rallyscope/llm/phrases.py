@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from rallyscope.llm.hashing import BASE, OTHER_BYTE_VALUES, SpanHashes, mixed
-from rallyscope.llm.storage import array_function, read_table, slice_bounds, staged
+from rallyscope.llm.storage import array_function, read_table, release_memory, slice_bounds, staged
 
 SLICE_BYTES = 900_000
 #: Bits of the bitmap that tells frequent fingerprints, and those in one of its rows.
@@ -91,6 +91,7 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Words, np.ndarr
             part = batch.slice(start, end - start)
             yield (Words(part.column("text").to_pylist(), part.column("lang").to_pylist()),
                    part.column("doc").to_numpy())
+    release_memory()
 
 
 def _signed(prints: np.ndarray) -> pa.Array:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -71,6 +72,14 @@ def slice_bounds(texts: pa.Array, max_bytes: int) -> Iterator[tuple[int, int]]:
         yield start, len(sizes)
 
 
+def release_memory() -> None:
+    """Give back what a task no longer uses, as its Python process lives on after it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def array_function(prepare: Callable[[], Callable[[pa.Array], pa.Array]], returns: str):
     """A column function over Arrow arrays: ``prepare()`` runs once per task and
     gives the function that maps an array of values to as many results.
@@ -93,8 +102,7 @@ def text_function(prepare: Callable[[], Callable[[pa.Array], pa.Array]], returns
         for texts in arrays:
             for start, end in slice_bounds(texts, max_bytes):
                 yield apply(texts.slice(start, end - start))
-        # The process lives on after the task, so memory it no longer uses is given back.
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     return F.arrow_udf(run, returns).asNondeterministic()
 
