@@ -15,7 +15,7 @@ below rest on it.
 * **Groups.**  At last all pairs in a region that are still in different groups
   are compared.  So no link between groups is missed, while a region full of
   near copies costs a fixed number of comparisons per document.
-* **Windows.**  A document's profile has a bit for each of 1024 fixed pivot sets,
+* **Windows.**  A document's profile has a bit for each of 512 fixed pivot sets,
   telling whether it shares an odd number of shingles with it.  Profiles cannot
   lie further apart than the documents, so most pairs outside the window are
   dismissed at once, and nearly all others by a finer profile, before any
@@ -39,14 +39,14 @@ from rallyscope.llm.storage import read_table, release_memory, staged, text_func
 SLICE_BYTES = 1 << 20
 #: Pivots of a region in each turn, and of how many regions one is used.
 PIVOTS, REGION_SHARE = (4, 24), 8
-#: Chance that a set has too few parts with content for a region of its own.
-RARE = 1e-9
+#: Bound on the chance that a set has too few parts with content for regions of its own.
+RARE = 1e-4
 #: So many of a set's regions tell whether a pair has met before; no region has the last key.
 FIRST_REGIONS, LAST_REGION = 8, (1 << 63) - 1
 #: About as many pairs of a region are compared at once.
 MEETINGS = 1 << 17
 #: Pivot sets of a profile, one bit each; a finer one has more, as the document has more shingles.
-PIVOT_SETS, FINE_PIVOT_SETS = 1024, 2048
+PIVOT_SETS, FINE_PIVOT_SETS = 512, 2048
 
 BLANKS = bytes(32 if b == 32 or 9 <= b <= 13 else b | 32 if 65 <= b <= 90 else b
                for b in range(256))
