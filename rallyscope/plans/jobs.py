@@ -8,7 +8,7 @@ duplicating it.
 
 from __future__ import annotations
 
-import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +26,6 @@ from rallyscope.plans.workbooks import workbook_cells
 from rallyscope.session import scratch_path
 from rallyscope.sources.tables import SERVE_LOG, read_table
 from rallyscope.sources.workbooks import LEGACY_COLUMNS, header_check, land_rows
-from rallyscope.streaming.serve_stream import current_rows
 
 
 def _written(df: DataFrame, path: str) -> DataFrame:
@@ -44,24 +43,14 @@ def write_clean_tables(spark: SparkSession, root: str, out: str) -> dict[str, st
     return paths
 
 
-def merge_latest_into(updates: DataFrame, store: str, batch_id: str | None = None) -> str:
-    """Upsert serve rows into a version store keyed by serve_id.
+def write_latest_serves(tables: list[DataFrame], path: str) -> DataFrame:
+    """Write the newest version of every serve in ``tables`` as a new table.
 
-    The batch's newest row per serve is written as its own version folder;
-    the current table (``current_rows``) is the latest version per serve over
-    all folders.  Applying the same rows again, under the same or a new batch
-    id, leaves the current table unchanged, and later ``recorded_at`` always
-    replaces earlier whatever the order of the batches.
+    The current table is one of them, uploads that came since are others; their
+    order and repeats don't matter.  ``path`` must not hold one of ``tables``.
     """
-    name = batch_id or uuid.uuid4().hex
-    path = f"{store}/batch={name}"
-    latest_rows(updates.select(*SERVE_LOG.fieldNames())).write.mode("overwrite").parquet(path)
-    return path
-
-
-def current_serves(spark: SparkSession, store: str) -> DataFrame:
-    """The merged current table of a version store."""
-    return current_rows(spark, store)
+    columns = SERVE_LOG.fieldNames()
+    return _written(latest_rows(reduce(DataFrame.unionByName, (t.select(*columns) for t in tables))), path)
 
 
 def workbook_landing_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

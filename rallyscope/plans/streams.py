@@ -15,7 +15,7 @@ from rallyscope.session import scratch_path
 from rallyscope.sources.tables import table_path
 from rallyscope.streaming.serve_stream import (current_clean, current_profile,
                                                current_quarantine, current_rows, stream_clean,
-                                               stream_latest)
+                                               stream_latest, stream_profile)
 
 
 def stream_latest_serves(spark: SparkSession, root: str) -> DataFrame:
@@ -51,5 +51,5 @@ def stream_quarantine_serves(spark: SparkSession, root: str) -> DataFrame:
 def stream_speed_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per-player, per-speed profile kept exact under repeats and corrections."""
     work = scratch_path(spark, "speed-profile-stream")
-    stream_clean(spark, table_path(root, "serve_log"), f"{work}/store", f"{work}/checkpoint")
+    stream_profile(spark, table_path(root, "serve_log"), f"{work}/store", f"{work}/checkpoint")
     return current_profile(spark, f"{work}/store")

@@ -2,7 +2,7 @@
 
 Scouts keep uploading rows: new serves, exact re-uploads and corrections
 that arrive days later.  The jobs here read the log as a file stream with
-its declared schema and keep two tables current:
+its declared schema and keep three tables current:
 
 * a **version store** of serve rows: every micro-batch writes the newest
   row per serve it saw to its own folder ``epoch=N``; the current table is
@@ -12,9 +12,9 @@ its declared schema and keep two tables current:
 * a **cleaned store**: the same, with each row's clean columns and its
   status (clean or rejected, with the reason), so a correction that turns
   an accepted serve into a rejected one removes it, and the other way round.
-The per-player, per-speed profile is read from the cleaned store: an aggregate
-over the latest versions, so repeats count once and corrections move a serve
-between speeds exactly.
+* a **profile store**: serves counted per player, speed and point
+  probability.  A correction takes a serve from where it counted and adds it
+  where it belongs now, so a batch costs its own serves, not the whole log.
 
 Late rows are never dropped: versions are ordered by ``recorded_at``, not by
 arrival, so no watermark is needed.
@@ -22,15 +22,12 @@ arrival, so no watermark is needed.
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rallyscope.operators.cleaning import CLEAN_COLUMNS, rejection_reason, with_typed_columns
 from rallyscope.operators.dedupe import latest_rows
-from rallyscope.operators.profiles import score, speed_profile
+from rallyscope.operators.profiles import score
 from rallyscope.sources.tables import SERVE_LOG
 
 
@@ -41,32 +38,6 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
 
 
-def _numbered_dirs(spark: SparkSession, path: str, prefix: str,
-                   complete: bool = False) -> list[tuple[int, str]]:
-    """Sub-folders ``<prefix><number>...`` of ``path`` as (number, path), ascending.
-
-    With ``complete`` only folders that Spark marked finished (``_SUCCESS``)
-    are listed.
-    """
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    out = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if not (status.isDirectory() and name.startswith(prefix)):
-            continue
-        digits = name[len(prefix):].split("-", 1)[0]
-        if not digits.isdigit():
-            continue
-        if complete and not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            continue
-        out.append((int(digits), status.getPath().toString()))
-    return sorted(out)
-
-
 def serve_stream(spark: SparkSession, source: str, files_per_batch: int | None = None
                  ) -> DataFrame:
     """The serve log read as a stream of new files, with the declared schema.
@@ -105,72 +76,15 @@ def stream_latest(spark: SparkSession, source: str, store: str, checkpoint: str,
     _run(serve_stream(spark, source, files_per_batch), upsert, checkpoint)
 
 
-# --- stores and compaction -----------------------------------------------
-
-def _snapshot_root(store: str) -> str:
-    return f"{store.rstrip('/')}-snapshots"
-
-
-def _reader(spark: SparkSession, schema=None):
-    return spark.read.schema(schema) if schema is not None else spark.read
-
-
-def read_store(spark: SparkSession, store: str, schema=SERVE_LOG) -> DataFrame:
-    """The rows of a store that reads still need, without the epoch column.
-
-    That is the newest complete snapshot (if the store was compacted) plus
-    the epochs written after it; older epochs are pruned by their folder
-    name and never opened.
-    """
-    rows = _reader(spark, schema).parquet(store)
-    snapshots = _numbered_dirs(spark, _snapshot_root(store), "upto=", complete=True)
-    if not snapshots:
-        return rows.drop("epoch")
-    upto, path = snapshots[-1]
-    newer = rows.filter(F.col("epoch") > upto).drop("epoch")
-    return _reader(spark, schema).parquet(path).unionByName(newer)
-
-
-def compact_store(spark: SparkSession, store: str,
-                  fold: Callable[[DataFrame], DataFrame], schema=None) -> int | None:
-    """Fold a store's finished epochs into one new snapshot.
-
-    ``fold`` keeps what reads need from a set of rows (the latest version per
-    serve), so reads after a compaction cost one snapshot plus the epochs
-    since, not the whole history.  An epoch that is still being written, and
-    every later one, is left for the next compaction.  Each snapshot goes to a new folder and nothing is deleted;
-    a snapshot is read only once Spark has marked it complete.  Returns the
-    last epoch the snapshot covers, or None for an empty store.
-    """
-    finished = {n for n, _ in _numbered_dirs(spark, store, "epoch=", complete=True)}
-    upto = None
-    for epoch, _ in _numbered_dirs(spark, store, "epoch="):
-        if epoch not in finished:
-            break
-        upto = epoch
-    if upto is None:
-        return None
-    snapshots = _numbered_dirs(spark, _snapshot_root(store), "upto=", complete=True)
-    if snapshots and snapshots[-1][0] >= upto:
-        return snapshots[-1][0]
-    rows = _reader(spark, schema).parquet(store)
-    since = snapshots[-1][0] if snapshots else -1
-    fresh = rows.filter((F.col("epoch") > since) & (F.col("epoch") <= upto)).drop("epoch")
-    if snapshots:
-        fresh = _reader(spark, schema).parquet(snapshots[-1][1]).unionByName(fresh)
-    target = f"{_snapshot_root(store)}/upto={upto:012d}-{uuid.uuid4().hex[:12]}"
-    fold(fresh).write.parquet(target)
-    return upto
+def read_store(spark: SparkSession, store: str, schema=None) -> DataFrame:
+    """All stored versions, without the epoch column."""
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(store).drop("epoch")
 
 
 def current_rows(spark: SparkSession, store: str) -> DataFrame:
     """The current table: the latest stored version of every serve."""
-    return latest_rows(read_store(spark, store)).select(*SERVE_LOG.fieldNames())
-
-
-def compact_latest(spark: SparkSession, store: str) -> int | None:
-    """Snapshot the current rows of a store written by ``stream_latest``."""
-    return compact_store(spark, store, latest_rows, SERVE_LOG)
+    return latest_rows(read_store(spark, store, SERVE_LOG)).select(*SERVE_LOG.fieldNames())
 
 
 # --- cleaned rows ---------------------------------------------------------
@@ -194,27 +108,89 @@ def stream_clean(spark: SparkSession, source: str, store: str, checkpoint: str,
 
 def current_clean(spark: SparkSession, store: str) -> DataFrame:
     """Clean serves as of now: latest version per serve, if that version passes."""
-    latest = latest_rows(read_store(spark, store, None))
+    latest = latest_rows(read_store(spark, store))
     return latest.filter(F.col("reason").isNull()).select(*CLEAN_COLUMNS)
 
 
 def current_quarantine(spark: SparkSession, store: str) -> DataFrame:
     """Serves whose latest version is rejected, with the reason."""
-    latest = latest_rows(read_store(spark, store, None))
+    latest = latest_rows(read_store(spark, store))
     return latest.filter(F.col("reason").isNotNull()).select("serve_id", "reason")
 
 
-def compact_clean(spark: SparkSession, store: str) -> int | None:
-    """Snapshot the latest cleaned version per serve of a ``stream_clean`` store."""
-    return compact_store(spark, store, latest_rows)
+# --- speed profile --------------------------------------------------------
 
+# Serve ids per folder of stored versions: late corrections open few of them.
+BLOCK_SERVES = 1_000_000
 
-# --- speed profile --------------------------------------------------------
+# What a serve adds to the profile; server is NULL where cleaning rejects it.
+PLACE = "server int, serve_speed double, point_probability double"
+VERSIONS = (f"serve_id long, recorded_at timestamp_ntz, {PLACE}, old_server int, old_serve_speed double, "
+            "old_point_probability double")
+TOTALS = f"{PLACE}, serves long"
 
-def current_profile(spark: SparkSession, store: str) -> DataFrame:
-    """Per-player, per-speed profile of a ``stream_clean`` store.
 
-    It counts the latest version of every serve once, so repeats change
-    nothing and a correction moves a serve from one speed to another.
+def _places(batch: DataFrame) -> DataFrame:
+    """Where each serve of a batch counts by its newest version."""
+    latest = latest_rows(batch).withColumn("reason", rejection_reason())
+    typed = score(with_typed_columns(latest)).withColumn(
+        "server", F.when(F.col("reason").isNull(), F.col("server")))
+    return typed.select("serve_id", "recorded_at", "server", "serve_speed", "point_probability",
+                        F.floor(F.col("serve_id") / BLOCK_SERVES).alias("block"))
+
+
+def stream_profile(spark: SparkSession, source: str, store: str, checkpoint: str,
+                   files_per_batch: int | None = None) -> None:
+    """Keep counts per player, speed and point probability current by signed changes.
+
+    A new version of a serve counts +1 where it belongs now and -1 where the
+    version before it did; exact repeats and versions older than the stored one
+    change nothing.  Batch N reads only what batches before it wrote and
+    overwrites its own folders, so replaying it leaves the same sums.
     """
-    return speed_profile(score(current_clean(spark, store)))
+    versions, totals = f"{store}/versions", f"{store}/totals"
+
+    def update(batch: DataFrame, epoch: int) -> None:
+        arrived = _places(batch)
+        if epoch:
+            blocks = [r.block for r in arrived.select("block").distinct().collect()]
+            stored = (spark.read.schema(f"{VERSIONS}, epoch long, block long").parquet(versions)
+                      .filter((F.col("epoch") < epoch) & F.col("block").isin(blocks)))
+            known = latest_rows(stored).select(
+                "serve_id", F.col("recorded_at").alias("old_at"), F.col("server").alias("old_server"),
+                F.col("serve_speed").alias("old_serve_speed"),
+                F.col("point_probability").alias("old_point_probability"))
+            arrived = arrived.join(known, "serve_id", "left").filter(
+                F.col("old_at").isNull() | (F.col("recorded_at") > F.col("old_at"))).drop("old_at")
+        else:
+            arrived = arrived.withColumns({
+                "old_server": F.lit(None).cast("int"), "old_serve_speed": F.lit(None).cast("double"),
+                "old_point_probability": F.lit(None).cast("double")})
+        arrived.write.mode("overwrite").partitionBy("block").parquet(_epoch_path(versions, epoch))
+
+        written = spark.read.schema(VERSIONS).parquet(_epoch_path(versions, epoch))
+        place = ["server", "serve_speed", "point_probability"]
+        changes = written.select(*place, F.lit(1).alias("serves")).unionByName(
+            written.select(*(F.col(f"old_{c}").alias(c) for c in place), F.lit(-1).alias("serves")))
+        changes = changes.filter("server IS NOT NULL")
+        if epoch:
+            changes = changes.unionByName(spark.read.schema(TOTALS).parquet(_epoch_path(totals, epoch - 1)))
+        changes.groupBy(*place).agg(F.sum("serves").alias("serves")).write.mode("overwrite").parquet(
+            _epoch_path(totals, epoch))
+
+    _run(serve_stream(spark, source, files_per_batch), update, checkpoint)
+
+
+def current_profile(spark: SparkSession, store: str) -> DataFrame:
+    """Per-player, per-speed profile from the newest sums of ``stream_profile``."""
+    totals = spark.read.schema(f"{TOTALS}, epoch long").parquet(f"{store}/totals")
+    newest = totals.agg(F.max("epoch").alias("epoch"))
+    p, n = F.col("point_probability"), F.col("serves")
+
+    def share(value) -> Column:
+        return F.sum(value * n) / F.sum(n)
+
+    return (totals.join(F.broadcast(newest), "epoch").filter(n > 0).groupBy("server", "serve_speed")
+            .agg(F.sum(n).alias("serves"), share(p).alias("avg_prob"),
+                 share(F.when(p == 0.0, 1.0).otherwise(0.0)).alias("avg_err_perc"),
+                 share(F.when(p == 1.0, 1.0).otherwise(0.0)).alias("avg_ace_perc")))

@@ -28,18 +28,15 @@ def test_written_tables_read_back_equal(spark, tiny_root, scratch_dir):
     assert unified.select("source").distinct().count() == 2
 
 
-def test_upsert_store_is_idempotent_and_order_free(spark, odd_root, scratch_dir):
-    store = os.path.join(scratch_dir, "upsert-store")
+def test_merging_uploads_is_idempotent_and_order_free(spark, odd_root, scratch_dir):
     log = serves.serve_log(spark, odd_root)
     late = log.filter(F.col("recorded_at") >= "2024-01-01")
     early = log.filter(F.col("recorded_at") < "2024-01-01")
     # Newer rows first, then older ones, then the newer ones again.
-    jobs.merge_latest_into(late, store, "b1")
-    jobs.merge_latest_into(early, store, "b2")
-    jobs.merge_latest_into(late, store, "b3")
-    jobs.merge_latest_into(late, store, "b3")
-    assert rows_of_spark(jobs.current_serves(spark, store)) == \
-        rows_of_spark(serves.latest_serves(spark, odd_root))
+    merged = jobs.write_latest_serves([late], f"{scratch_dir}/merged-1")
+    merged = jobs.write_latest_serves([merged, early], f"{scratch_dir}/merged-2")
+    merged = jobs.write_latest_serves([merged, late, late], f"{scratch_dir}/merged-3")
+    assert rows_of_spark(merged) == rows_of_spark(serves.latest_serves(spark, odd_root))
 
 
 CELLS = "source_file string, sheet_name string, row_num int, col_num int, cell_type string, cell_text string"

@@ -48,6 +48,7 @@ def test_streams_survive_restart_and_match_batch(spark, odd_root, scratch_dir, o
     runs = {
         "latest": (ss.stream_latest, os.path.join(base, "latest")),
         "clean": (ss.stream_clean, os.path.join(base, "clean")),
+        "profile": (ss.stream_profile, os.path.join(base, "profile")),
     }
     # First run sees half of the files two at a time, then stops; the second
     # run resumes from the same checkpoints once the rest has arrived.
@@ -65,15 +66,42 @@ def test_streams_survive_restart_and_match_batch(spark, odd_root, scratch_dir, o
     assert rows_of_spark(rejected) == rows_of_spark(
         serves.quarantine_serves(spark, odd_root).select("serve_id", "reason"))
 
-    profile = ss.current_profile(spark, f"{runs['clean'][1]}/store")
-    got = {(r[0], r[1]): tuple(r) for r in profile.collect()}
-    want = {(r[0], r[1]): tuple(r) for r in speed.player_speed_profile(spark, odd_root).collect()}
+    assert_same_profile(ss.current_profile(spark, f"{runs['profile'][1]}/store"),
+                        speed.player_speed_profile(spark, odd_root))
+
+
+def assert_same_profile(streamed, batch):
+    got = {(r[0], r[1]): tuple(r) for r in streamed.collect()}
+    want = {(r[0], r[1]): tuple(r) for r in batch.collect()}
     assert got.keys() == want.keys()
     for k in want:
         assert got[k][2] == want[k][2]
         assert got[k][3:] == pytest.approx(want[k][3:], abs=1e-9)
 
 
+def test_corrections_move_serves_and_replays_change_nothing(spark, tiny_root, scratch_dir, monkeypatch):
+    base = os.path.join(scratch_dir, "stream-signed")
+    store = os.path.join(base, "store")
+    row = serves.serve_log(spark, tiny_root).limit(1).drop(
+        "serve_id", "server", "serve_speed", "pass_outcome", "recorded_at")
+    # Made-up versions: a correction, one that arrives too late, a rejected one, a repeat.
+    batches = [[(1, "7", "60", "0", 1), (2, "7", "60", "E", 1), (3, "9", "50", "0", 1)],
+               [(1, "7", "62", "0", 5), (3, "0", "50", "0", 2), (2, "7", "60", "E", 1)],
+               [(1, "7", "70", "E", 3), (2_000_000, "7", "62", "E", 1), (3, "9", "55", "E", 3)]]
+    frames = [spark.createDataFrame(b, "serve_id long, server string, serve_speed string, pass_outcome string, "
+                                       "day int").selectExpr(
+        "*", "timestamp_ntz'2024-01-01' + make_dt_interval(day) AS recorded_at").drop("day").crossJoin(row)
+        for b in batches]
+    sinks = []
+    monkeypatch.setattr(ss, "_run", lambda stream, sink, checkpoint: sinks.append(sink))
+    monkeypatch.setattr(ss, "serve_stream", lambda *a: None)
+    ss.stream_profile(spark, "", store, "")
+    for epoch in (0, 1, 1, 2, 2):
+        sinks[0](frames[epoch], epoch)
+    rows = sorted(tuple(r) for r in ss.current_profile(spark, store).collect())
+    assert rows == [(7, 60.0, 1, 0.0, 1.0, 0.0), (7, 62.0, 2, 0.5, 0.5, 0.5), (9, 55.0, 1, 0.0, 1.0, 0.0)]
+
+
 def test_rerun_without_new_files_changes_nothing(spark, tiny_root, scratch_dir):
     base = os.path.join(scratch_dir, "stream-rerun")
     parts = _split(tiny_root, os.path.join(base, "parts"), 3, "recorded_at")
@@ -84,75 +112,3 @@ def test_rerun_without_new_files_changes_nothing(spark, tiny_root, scratch_dir):
     first = rows_of_spark(ss.current_rows(spark, store))
     ss.stream_latest(spark, source, store, ckpt)
     assert rows_of_spark(ss.current_rows(spark, store)) == first
-
-
-def test_compacted_stores_read_the_same(spark, odd_root, scratch_dir):
-    base = os.path.join(scratch_dir, "stream-compact")
-    parts = _split(odd_root, os.path.join(base, "parts"), 6, "shuffled")
-    source = os.path.join(base, "incoming")
-    runs = {
-        "latest": (ss.stream_latest, ss.compact_latest),
-        "clean": (ss.stream_clean, ss.compact_clean),
-    }
-    # One file per batch; compact after two and after four files, so the
-    # final reads combine the second snapshot with the last two epochs.
-    for upto in (2, 4, 6):
-        _staged(parts, source, upto)
-        for key, (job, compact) in runs.items():
-            folder = os.path.join(base, key)
-            job(spark, source, f"{folder}/store", f"{folder}/checkpoint", files_per_batch=1)
-            if upto < 6:
-                assert compact(spark, f"{folder}/store") == upto - 1
-
-    store = {key: os.path.join(base, key, "store") for key in runs}
-    for key in runs:
-        assert len(os.listdir(store[key] + "-snapshots")) == 2
-    assert rows_of_spark(ss.current_rows(spark, store["latest"])) == \
-        rows_of_spark(serves.latest_serves(spark, odd_root))
-    assert rows_of_spark(ss.current_clean(spark, store["clean"])) == \
-        rows_of_spark(serves.clean_serves(spark, odd_root))
-    assert rows_of_spark(ss.current_quarantine(spark, store["clean"])) == rows_of_spark(
-        serves.quarantine_serves(spark, odd_root).select("serve_id", "reason"))
-    got = {(r[0], r[1]): tuple(r) for r in ss.current_profile(spark, store["clean"]).collect()}
-    want = {(r[0], r[1]): tuple(r) for r in speed.player_speed_profile(spark, odd_root).collect()}
-    assert got.keys() == want.keys()
-    for k in want:
-        assert got[k][2] == want[k][2]
-        assert got[k][3:] == pytest.approx(want[k][3:], abs=1e-9)
-
-
-def test_unfinished_snapshot_is_ignored(spark, tiny_root, scratch_dir):
-    base = os.path.join(scratch_dir, "stream-partial-snapshot")
-    parts = _split(tiny_root, os.path.join(base, "parts"), 3, "recorded_at")
-    source = os.path.join(base, "incoming")
-    _staged(parts, source, 3)
-    store, ckpt = os.path.join(base, "store"), os.path.join(base, "ckpt")
-    ss.stream_latest(spark, source, store, ckpt, files_per_batch=1)
-    before = rows_of_spark(ss.current_rows(spark, store))
-    # A compaction that stopped before finishing: a folder without _SUCCESS
-    # holding a file that is not Parquet (made up for the test).
-    partial = os.path.join(store + "-snapshots", "upto=000000000099-unfinished")
-    os.makedirs(partial)
-    with open(os.path.join(partial, "part-00000.parquet"), "w") as f:
-        f.write("not parquet")
-    assert rows_of_spark(ss.current_rows(spark, store)) == before
-    assert ss.compact_latest(spark, store) == 2
-    assert rows_of_spark(ss.current_rows(spark, store)) == before
-
-
-def test_compaction_leaves_out_an_epoch_being_written(spark, tiny_root, scratch_dir):
-    base = os.path.join(scratch_dir, "stream-open-epoch")
-    parts = _split(tiny_root, os.path.join(base, "parts"), 3, "recorded_at")
-    source = os.path.join(base, "incoming")
-    _staged(parts, source, 3)
-    store, ckpt = os.path.join(base, "store"), os.path.join(base, "ckpt")
-    ss.stream_latest(spark, source, store, ckpt, files_per_batch=1)
-    before = rows_of_spark(ss.current_rows(spark, store))
-    # The middle batch looks as it does while Spark still writes it.
-    mark = os.path.join(store, "epoch=000000000001", "_SUCCESS")
-    os.rename(mark, os.path.join(base, "held-back"))
-    assert ss.compact_latest(spark, store) == 0
-    os.rename(os.path.join(base, "held-back"), mark)
-    assert rows_of_spark(ss.current_rows(spark, store)) == before
-    assert ss.compact_latest(spark, store) == 2
-    assert rows_of_spark(ss.current_rows(spark, store)) == before
