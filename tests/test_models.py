@@ -84,8 +84,8 @@ def test_local_and_distributed_fits_agree(spark):
     groups = {"1": (12, 40), "2": (25, 50), "3": (7, 33), "4": (19, 20)}
     fit, terms, cells = _fit(spark, _rows(spark, groups), ["zone"])
     pdf = cells.toPandas()
-    x = np.stack(pdf["_x"].to_numpy())
     names = [n for t in terms for n, _ in t.columns]
+    x = glm.design_matrix(np.stack(pdf["_at"]), np.stack(pdf["_values"]), np.arange(1, len(names) + 1), len(names))
     local = fit_local(x, pdf["_n"].to_numpy(), pdf["_wins"].to_numpy(), names)
     assert local.estimate == pytest.approx(fit.estimate, rel=1e-8)
     assert local.deviance == pytest.approx(fit.deviance, rel=1e-10)
