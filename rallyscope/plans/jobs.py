@@ -17,8 +17,9 @@ from rallyscope.operators.cleaning import (clean_current, clean_legacy, keep_ser
                                            rejection_reason, with_typed_columns)
 from rallyscope.operators.dedupe import latest_rows
 from rallyscope.operators.reshape import to_long
-from rallyscope.plans.dashboard import (labelled_peaks, request_validation, slice_speed_profile,
-                                        wide_curves)
+from rallyscope.operators.slices import distinct_requests, for_every_request
+from rallyscope.plans.dashboard import (labelled_peaks, request_validation, slice_requests,
+                                        slice_speed_profile, wide_curves)
 from rallyscope.plans.legacy import unify_serve_logs
 from rallyscope.plans.serves import serve_log
 from rallyscope.plans.speed import optimal_serve_speed
@@ -93,15 +94,18 @@ def answer_slice_requests(spark: SparkSession, root: str, out: str | None = None
     """Write the curves, sample sizes and peaks of all dashboard requests; report each request.
 
     The log is read once, for the speed profiles; everything else follows from these.
+    Requests that ask for the same share one profile and one smoothing.
     """
+    requests = slice_requests(spark, root)
     out = out or scratch_path(spark, "slice-answers")
-    profiles = _written(slice_speed_profile(spark, root, carry=["bandwidth"]), f"{out}/profiles")
-    sizes = _written(profiles.select("request_id", "serve_speed",
-                                     F.col("serves").cast("bigint").alias("sample_size")),
-                     f"{out}/sample_sizes")
+    profiles = _written(slice_speed_profile(
+        spark, root, carry=["bandwidth"], requests=distinct_requests(requests)), f"{out}/profiles")
+    sizes = profiles.select("request_id", "serve_speed", F.col("serves").cast("bigint").alias("sample_size"))
+    sizes = _written(for_every_request(sizes, requests), f"{out}/sample_sizes")
     curves = _written(wide_curves(profiles), f"{out}/wide_curves")
-    to_long(curves, ["request_id", "serve_velocity"]).write.mode("overwrite").parquet(f"{out}/curves")
-    peaks = _written(labelled_peaks(curves), f"{out}/peaks")
+    long = to_long(curves, ["request_id", "serve_velocity"])
+    for_every_request(long, requests).write.mode("overwrite").parquet(f"{out}/curves")
+    peaks = _written(for_every_request(labelled_peaks(curves), requests), f"{out}/peaks")
     found = sizes.groupBy("request_id").agg(F.sum("sample_size").alias("serves"),
                                             F.count("*").alias("speeds"))
     found = found.join(peaks.groupBy("request_id").agg(F.count("*").alias("peaks")), "request_id", "left")

@@ -18,6 +18,7 @@ from rallyscope.operators.dedupe import latest_rows
 from rallyscope.operators.profiles import guarded_share, rate_aggregates, score
 from rallyscope.operators.ranking import most_frequent
 from rallyscope.presets import CURRENT, OUTCOME_CODES
+from rallyscope.session import ensure_checkpoint_dir
 from rallyscope.sources.tables import SERVE_LOG, read_table
 
 
@@ -71,8 +72,13 @@ def main_serve_type(spark: SparkSession, root: str) -> DataFrame:
 
 
 def main_type_serves(spark: SparkSession, root: str) -> DataFrame:
-    """Serves whose type is their player's most-used type (NULL matches NULL)."""
-    clean = clean_serves(spark, root)
+    """Serves whose type is their player's most-used type (NULL matches NULL).
+
+    The clean serves are written once and read twice, so the log is cleaned once.
+    """
+    ensure_checkpoint_dir(spark)
+    clean = clean_serves(spark, root).select(
+        "serve_id", "server", "serve_type", "serve_speed", "pass_outcome").checkpoint()
     main = most_frequent(clean, ["server"], "serve_type").select("server", "serve_type")
     c, m = clean.alias("c"), main.alias("m")
     cond = [F.col("c.server").eqNullSafe(F.col("m.server")),
