@@ -12,16 +12,18 @@ speed::
 Each distinct speed counts once, whatever its number of serves, because the
 input is the table of per-speed means.
 
-The smoother makes one pass over the profile and needs no join.  A window
-per group gives every profile point its group's ``lo``, ``hi`` and ``n`` and
-its own rank ``r``.  Because the grid is even, the grid indices a point can
-reach form one interval that is computed arithmetically; the point emits a
-weighted contribution to each of them, plus a weightless marker for grid
-index ``r - 1`` so that every one of the ``n`` grid points exists even when
-nothing is in reach.  A final aggregate on (group, j) sums the weights.
-Work is proportional to the number of (point, grid point) pairs within
-reach, the same as a band join, but the profile is scanned once and the
-plan never shuffles fact rows twice.
+The smoother makes one pass over the profile and needs no join.  Because the
+grid is even, the grid indices a point can reach form one interval that is
+computed arithmetically; the point emits a weighted contribution to each of
+them, plus a weightless marker for one grid index of its own, so that every
+one of the ``n`` grid points exists even when nothing is in reach.  A final
+aggregate on (group, j) sums the weights.  Work is proportional to the number
+of (point, grid point) pairs within reach, the same as a band join, but the
+profile is scanned once and the plan never shuffles fact rows twice.
+
+A group may hold most of the table, so no task ever takes a whole group.  Its
+points are spread over ``SLICES`` slices by a hash of the speed, and each slice
+sends its size and bounds to the others (see ``_with_bounds``).
 """
 
 from __future__ import annotations
@@ -33,6 +35,8 @@ from pyspark.sql import functions as F
 KERNEL_SCALE = 0.3706506
 # Points further than REACH_SIGMAS * sigma get zero weight.
 REACH_SIGMAS = 4.0
+# Slices of a group that different tasks can work on.
+SLICES = 16
 
 # Rate columns of a speed profile and the names of their smoothed curves.
 CURVE_RATES = {"avg_prob": "point_prob", "avg_err_perc": "error_perc",
@@ -43,14 +47,41 @@ def _bandwidth(bandwidth: float | str) -> Column:
     return F.col(bandwidth) if isinstance(bandwidth, str) else F.lit(float(bandwidth))
 
 
-def _with_bounds(profile: DataFrame, keys: list[str], x: str) -> DataFrame:
-    """Attach the group's lowest and highest x, its size and each row's rank."""
-    group = Window.partitionBy(*keys)
-    ordered = Window.partitionBy(*keys).orderBy(F.col(x).asc())
-    return (profile.withColumn("_lo", F.min(x).over(group))
-                   .withColumn("_hi", F.max(x).over(group))
-                   .withColumn("_n", F.count(F.lit(1)).over(group).cast("int"))
-                   .withColumn("_r", F.row_number().over(ordered)))
+def _with_bounds(profile: DataFrame, keys: list[str], x: str,
+                 totals: list[str] | None = None) -> DataFrame:
+    """Attach the group's lowest and highest x, its size and a grid index for each row.
+
+    The indices number a group's rows from 0 in no particular order.  The
+    columns in ``totals`` are replaced by their sums over the group.
+
+    Windows cover one slice of a group at a time.  The first row of a slice
+    also carries a summary of it to every slice of the group, where a second
+    window adds the summaries up.
+    """
+    summed = list(totals or [])
+    sliced = profile.withColumn("_slice", F.pmod(F.xxhash64(x), F.lit(SLICES)).cast("int"))
+    part = Window.partitionBy(*keys, "_slice")
+    summary = F.struct(F.min(x).over(part).alias("lo"), F.max(x).over(part).alias("hi"),
+                       F.count(F.lit(1)).over(part).alias("n"), F.col("_slice").alias("slice"),
+                       *[F.sum(c).over(part).alias(f"t{i}") for i, c in enumerate(summed)])
+    sliced = sliced.withColumns({"_summary": summary,
+                                 "_place": F.row_number().over(part.orderBy(x))})
+    everywhere = F.when(F.col("_place") == 1, F.sequence(F.lit(0), F.lit(SLICES - 1)))
+    sent = F.concat(
+        F.array(F.struct(F.col("_slice").alias("to"), F.lit(False).alias("sums"))),
+        F.coalesce(F.transform(everywhere, lambda t: F.struct(t.alias("to"), F.lit(True).alias("sums"))),
+                   F.array().cast("array<struct<to:int,sums:boolean>>")))
+    rows = sliced.withColumn("_sent", F.explode(sent)).select(
+        *profile.columns, "_place", F.col("_sent.to").alias("_to"),
+        F.when(F.col("_sent.sums"), F.col("_summary")).alias("_summary"))
+    whole = Window.partitionBy(*keys, "_to")
+    earlier = F.when(F.col("_summary.slice") < F.col("_to"), F.col("_summary.n"))
+    rows = rows.withColumns({
+        "_lo": F.min("_summary.lo").over(whole), "_hi": F.max("_summary.hi").over(whole),
+        "_n": F.sum("_summary.n").over(whole).cast("int"),
+        "_j": (F.coalesce(F.sum(earlier).over(whole), F.lit(0)) + F.col("_place") - 1).cast("int"),
+        **{c: F.sum(f"_summary.t{i}").over(whole) for i, c in enumerate(summed)}})
+    return rows.filter(F.col("_summary").isNull()).drop("_summary", "_place", "_to")
 
 
 def _step() -> Column:
@@ -66,30 +97,27 @@ def smoothing_grid(profile: DataFrame, keys: list[str], x: str = "serve_speed",
                    out: str = "serve_velocity") -> DataFrame:
     """Even grid of ``n`` points per group from its lowest to highest ``x``.
 
-    The point of rank ``r`` among the group's ``n`` distinct speeds yields
-    grid index ``j = r - 1``; a group with one speed gets the single point
-    ``lo``.
+    Each of the group's ``n`` distinct speeds yields one grid index ``j``; a
+    group with one speed gets the single point ``lo``.
     """
     bounded = _with_bounds(profile.select(*keys, x), keys, x)
-    j = (F.col("_r") - 1).cast("int")
-    return bounded.select(*keys, j.alias("j"), _grid_value(j).alias(out))
+    return bounded.select(*keys, F.col("_j").alias("j"), _grid_value(F.col("_j")).alias(out))
 
 
 def kernel_smooth(profile: DataFrame, keys: list[str], rates: dict[str, str],
                   bandwidth: float | str, x: str = "serve_speed",
-                  out: str = "serve_velocity", carry: list[str] | None = None) -> DataFrame:
+                  out: str = "serve_velocity", totals: list[str] | None = None) -> DataFrame:
     """Smooth each ``rates`` column (input name -> output name) per group.
 
     ``bandwidth`` is a number, or the name of a column of ``profile`` that
-    is constant within each group (as for per-request slices).  ``carry``
-    names further per-group constants to keep.  Returns one row per grid
-    point: ``keys``, ``j``, ``out``, the carried columns and the smoothed
-    rates.
+    is constant within each group (as for per-request slices).  ``totals``
+    names further columns to sum over the group.  Returns one row per grid
+    point: ``keys``, ``j``, ``out``, the totals and the smoothed rates.
     """
     ys = list(rates)
-    kept = list(carry or [])
+    kept = list(totals or [])
     cols = [*keys, x, *ys] + ([bandwidth] if isinstance(bandwidth, str) else []) + kept
-    bounded = _with_bounds(profile.select(*cols), keys, x)
+    bounded = _with_bounds(profile.select(*cols), keys, x, kept)
 
     sigma = F.lit(KERNEL_SCALE) * _bandwidth(bandwidth)
     reach = F.lit(REACH_SIGMAS) * sigma
@@ -108,7 +136,7 @@ def kernel_smooth(profile: DataFrame, keys: list[str], rates: dict[str, str],
         F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<int>")))
     tagged = F.concat(
         F.transform(reachable, lambda j: F.struct(j.alias("j"), F.lit(True).alias("c"))),
-        F.array(F.struct((F.col("_r") - 1).cast("int").alias("j"), F.lit(False).alias("c"))))
+        F.array(F.struct(F.col("_j").alias("j"), F.lit(False).alias("c"))))
     pairs = bounded.select(*keys, x, *ys, *kept, "_lo", "_hi", "_n",
                            sigma.alias("_sigma"), reach.alias("_reach"),
                            F.explode(tagged).alias("_t"))

@@ -126,13 +126,11 @@ def sorted_speed_profile(spark: SparkSession, root: str) -> DataFrame:
 def optimal_speed_by_type(spark: SparkSession, root: str) -> DataFrame:
     """Best smoothed speed for every (player, serve type) pair.
 
-    The pair's serve count is summed from its profile with a window in the
-    smoother's own partitioning, so the log is read once.
+    The smoother sums the pair's serves from its profile, so the log is read once.
     """
     keys = ["server", "serve_type"]
     profile = profile_of(clean_serves(spark, root), keys, CURRENT.weights)
-    profile = profile.withColumn("serves", F.sum("serves").over(Window.partitionBy(*keys)))
-    curves = kernel_smooth(profile, keys, CURVE_RATES, CURRENT.bandwidth, carry=["serves"])
+    curves = kernel_smooth(profile, keys, CURVE_RATES, CURRENT.bandwidth, totals=["serves"])
     return best_two(curves, keys, with_second=False, carry=["serves"])
 
 
@@ -186,8 +184,7 @@ def roster_optimal_speeds(spark: SparkSession, root: str) -> DataFrame:
 def _best_of_log(clean: DataFrame, preset: Preset, name: str) -> DataFrame:
     """Serves, best speed and its probability per player, in columns starting with ``name``."""
     profile = profile_of(clean, ["server"], preset.weights)
-    profile = profile.withColumn("serves", F.sum("serves").over(Window.partitionBy("server")))
-    curves = kernel_smooth(profile, ["server"], CURVE_RATES, preset.bandwidth, carry=["serves"])
+    curves = kernel_smooth(profile, ["server"], CURVE_RATES, preset.bandwidth, totals=["serves"])
     best = best_two(curves, ["server"], with_second=False, carry=["serves"])
     return best.select("server", F.col("serves").alias(f"{name}_serves"),
                        F.col("optimal_serve_velocity").alias(f"{name}_velocity"),
