@@ -1,7 +1,9 @@
 """Gaussian LASSO path with K-fold cross-validation from per-fold moments.
 
-One distributed pass computes, for every fold, the count, sums, cross
-products and squared sums of the design rows and the response.  Those
+One aggregation computes, for every fold, the count, sums, cross products
+and squared sums of the design rows and the response.  It adds up products of
+the entries that a sparse row has, so the work of a row depends on its number
+of factors, not on their levels.  Those
 moments determine every fold's training fit (total minus the fold) and its
 held-out squared error exactly, so the whole path for all folds is solved
 on the driver from p x p matrices by covariance-form coordinate descent; no
@@ -18,28 +20,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from rallyscope.models.sums import sum_by_key
 
 PATH_LENGTH = 100
 # Convergence: largest squared coefficient step relative to the response variance.
 CD_TOLERANCE = 1e-7
 CD_MAX_SWEEPS = 100000
 
-MOMENT_SCHEMA = T.StructType([
-    T.StructField("fold", T.IntegerType()),
-    T.StructField("n", T.DoubleType()),
-    T.StructField("sx", T.ArrayType(T.DoubleType())),
-    T.StructField("sy", T.DoubleType()),
-    T.StructField("sxx", T.ArrayType(T.DoubleType())),
-    T.StructField("sxy", T.ArrayType(T.DoubleType())),
-    T.StructField("syy", T.DoubleType()),
-])
-
 
 @dataclass
 class Moments:
@@ -59,29 +47,34 @@ class Moments:
                        self.sxy + o.sxy, self.syy + o.syy)
 
 
-def fold_moments(rows: DataFrame, features: str = "features", label: str = "label",
-                 fold: str = "fold") -> dict[int, Moments]:
-    """Per-fold moments of (features, label), taken over distinct rows and their counts."""
-    def partial(batches):
-        acc: dict[int, list] = {}
-        for pdf in batches:
-            for f, g in pdf.groupby("fold"):
-                x = np.stack(g["features"].to_numpy()).astype(float)
-                y = g["label"].to_numpy(dtype=float)
-                n = g["count"].to_numpy(dtype=float)
-                m = [n.sum(), n @ x, n @ y, x.T @ (x * n[:, None]), x.T @ (n * y), n @ (y * y)]
-                acc[f] = [a + b for a, b in zip(acc[f], m)] if f in acc else m
-        if acc:
-            yield pd.DataFrame([(int(f), *(v.ravel().tolist() if v.ndim else float(v) for v in m))
-                                for f, m in acc.items()], columns=MOMENT_SCHEMA.fieldNames())
-
-    cells = rows.groupBy(F.col(fold).cast("int").alias("fold"), F.col(features).alias("features"),
-                         F.col(label).cast("double").alias("label")).count()
+def fold_moments(rows: DataFrame) -> dict[int, Moments]:
+    """Per-fold moments of ``features`` and ``label``, taken over distinct rows and their counts.
+
+    ``features`` are sparse: a struct of ``size``, ``indices`` and ``values``.  A
+    constant and the label join each row's entries as columns -2 and -1, so sums and
+    counts are products of two entries as well.
+    """
+    cells = rows.groupBy(F.col("fold").cast("int").alias("fold"), "features",
+                         F.col("label").cast("double").alias("label")).count()
+
+    def entry(at, value):
+        return F.struct(at.cast("int").alias("at"), value.alias("value"))
+
+    entries = F.concat(
+        F.array(entry(F.lit(-2), F.lit(1.0)), entry(F.lit(-1), F.col("label"))),
+        F.transform("features.indices", lambda at, i: entry(at, F.get("features.values", i))))
+    pairs = (cells.select("fold", "count", F.col("features.size").alias("size"), entries.alias("entries"))
+             .select("*", F.explode("entries").alias("a"))
+             .select("fold", "count", "size", "a", F.explode("entries").alias("b"))
+             .filter(F.col("a.at") <= F.col("b.at")))
+    sums = pairs.groupBy("fold", F.col("a.at").alias("a"), F.col("b.at").alias("b")).agg(
+        F.max("size").alias("size"), F.sum(F.col("count") * F.col("a.value") * F.col("b.value")).alias("total"))
     out: dict[int, Moments] = {}
-    for r in sum_by_key(cells.mapInPandas(partial, MOMENT_SCHEMA)).collect():
-        p = len(r["sx"])
-        out[r["fold"]] = Moments(r["n"], np.array(r["sx"]), r["sy"],
-                                 np.array(r["sxx"]).reshape(p, p), np.array(r["sxy"]), r["syy"])
+    for fold, own in sums.toPandas().groupby("fold"):
+        m = np.zeros((own["size"].iloc[0] + 2,) * 2)
+        a, b = own["a"].to_numpy() + 2, own["b"].to_numpy() + 2
+        m[a, b] = m[b, a] = own["total"].to_numpy()
+        out[int(fold)] = Moments(m[0, 0], m[0, 2:], m[0, 1], m[2:, 2:], m[1, 2:], m[1, 1])
     return out
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rallyscope.functions.parsing import parse_flag, parse_number, parse_whole
 from rallyscope.operators.cleaning import clean_legacy, keep_servers, legacy_typed, quarantine
-from rallyscope.operators.features import level_table
+from rallyscope.operators.features import level_number, level_table
 from rallyscope.operators.reshape import to_long
 from rallyscope.operators.sampling import exact_sample_flag, ordered_row_ids
 from rallyscope.operators.smoothing import CURVE_RATES, kernel_smooth
@@ -159,16 +159,25 @@ def complete_factors(frame: DataFrame) -> DataFrame:
 
 def design_rows(frame: DataFrame, columns: list[tuple[str, str, str | None]],
                 factors: list[str], numeric: list[str]) -> DataFrame:
-    """One-hot feature arrays for the complete rows of ``frame``."""
+    """Sparse one-hot ``features`` for the complete rows of ``frame``.
+
+    They hold the number of design columns (``size``), the ``indices`` of those that
+    a row uses, counted from 0, and their ``values``.
+    """
     typed = frame.withColumns({c: parse_number(c) for c in numeric})
     complete = typed.dropna(subset=factors + numeric)
-    feats = []
-    for _, col, level in columns:
-        if level is None:
-            feats.append(F.col(col).cast("double"))
-        else:
-            feats.append(F.when(F.col(col).cast("string") == level, 1.0).otherwise(0.0))
-    return complete.withColumn("features", F.array(*feats))
+    indices, values = [], []
+    for col in factors + numeric:
+        own = [(i, level) for i, (_, c, level) in enumerate(columns) if c == col]
+        if not own:
+            continue
+        start = own[0][0]
+        at = F.lit(start) if col in numeric else level_number(col, [level for _, level in own]) + start
+        indices.append(at)
+        values.append(F.col(col) if col in numeric else F.when(at.isNotNull(), 1.0))
+    return complete.withColumn("features", F.struct(
+        F.lit(len(columns)).alias("size"), F.array_compact(F.array(*indices)).alias("indices"),
+        F.array_compact(F.array(*values)).alias("values")))
 
 
 def design_matrix(spark: SparkSession, root: str) -> DataFrame:

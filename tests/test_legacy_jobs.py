@@ -58,14 +58,26 @@ def test_split_size_uses_double_arithmetic(spark):
 
 def test_design_matrix_shape(spark, small_root):
     dm = legacy.design_matrix(spark, small_root)
-    sizes = {r[0] for r in dm.select(F.size("features")).distinct().collect()}
-    assert len(sizes) == 1
+    assert dm.select("features.size").distinct().count() == 1
     # Every one-hot group of a factor other than the first has at most one 1.
     first = dm.first()
     assert first["label"] in (0.0, 1.0)
     assert set(r["split"] for r in dm.select("split").distinct().collect()) <= {"train", "test"}
 
 
+def test_design_rows_hold_only_the_columns_they_use(spark):
+    frame = spark.createDataFrame(
+        [("7", "b", "x", "60.5"), ("9", "a", "x", "0"), ("7", "c", "x", None)],
+        "server string, zone string, lone string, speed string")
+    levels = [("server", "7", 1), ("server", "9", 2), ("zone", "a", 1), ("zone", "b", 2), ("zone", "c", 3),
+              ("lone", "x", 1)]
+    factors = ["server", "zone", "lone"]
+    columns = legacy.design_columns(levels, factors, ["speed"])
+    assert [name for name, _, _ in columns] == ["server7", "server9", "zoneb", "zonec", "speed"]
+    rows = legacy.design_rows(frame, columns, factors, ["speed"]).orderBy("server").collect()
+    assert [tuple(r["features"]) for r in rows] == [(5, [0, 2, 4], [1.0, 1.0, 60.5]), (5, [1, 4], [1.0, 0.0])]
+
+
 def test_clean_and_quarantined_legacy_rows_cover_the_sheet(spark, odd_root):
     total = legacy.legacy_log(spark, odd_root).count()
     kept = legacy.clean_legacy_serves(spark, odd_root).count()

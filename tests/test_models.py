@@ -113,8 +113,9 @@ def test_backward_stepwise_drops_noise_and_keeps_signal(spark):
 
 def _moments_of(spark, x, y, folds):
     rows = spark.createDataFrame(
-        [(int(f), [float(v) for v in xi], float(yi)) for f, xi, yi in zip(folds, x, y)],
-        "fold int, features array<double>, label double")
+        [(int(f), (len(xi), np.flatnonzero(xi).tolist(), xi[xi != 0].tolist()), float(yi))
+         for f, xi, yi in zip(folds, x, y)],
+        "fold int, features struct<size:int,indices:array<int>,values:array<double>>, label double")
     return lasso.fold_moments(rows)
 
 
@@ -152,6 +153,20 @@ def test_held_out_error_from_moments_matches_rows(spark):
     assert cv.nonzero[0] == 0 and cv.nonzero[-1] >= 2
 
 
+def test_moments_are_those_of_the_dense_rows(spark):
+    rng = np.random.default_rng(7)
+    x = rng.integers(0, 2, size=(200, 6)) * rng.integers(1, 4, size=(200, 6)).astype(float)
+    x[:, 2] = 0.0
+    y = rng.integers(0, 2, 200).astype(float)
+    folds = np.arange(200) % 2
+    for fold, m in _moments_of(spark, x, y, folds).items():
+        own, won = x[folds == fold], y[folds == fold]
+        assert (m.n, m.sy, m.syy) == (len(won), won.sum(), won @ won)
+        assert m.sx.tolist() == own.sum(axis=0).tolist()
+        assert m.sxy.tolist() == (own.T @ won).tolist()
+        assert m.sxx.tolist() == (own.T @ own).tolist()
+
+
 def test_point_win_queries_run_on_odd_rows(spark, odd_root):
     from rallyscope.plans import models
     coefs = models.point_win_glm(spark, odd_root)
