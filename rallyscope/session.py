@@ -44,14 +44,17 @@ def build_session(master: str = "local[*]", app_name: str = "rallyscope",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
-    This is ``spark.checkpoint.dir`` as the cluster sets it.  When a session
-    has none (a bare local session), a folder under the SQL warehouse - the
-    place the session already writes managed tables - is set instead.
+    This is ``spark.checkpoint.dir`` as the cluster sets it.  When a local
+    session has none, a folder under the SQL warehouse - the place the session
+    already writes managed tables - is set instead.  On a cluster that folder may
+    exist on one machine only, so a missing setting is an error there.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         path = f"{warehouse.rstrip('/')}/_checkpoints"
         spark.conf.set("spark.checkpoint.dir", path)
