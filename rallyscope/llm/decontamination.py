@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from rallyscope.llm.storage import free_name, read_table, text_function
+from rallyscope.llm.storage import free_name, read_table, staged, text_function
 
 WINDOW_WORDS = 10
 #: Distinct windows searched in one pass over the corpus; more take more passes.
@@ -181,11 +181,16 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
 
     A NULL or empty text has no words.  Items without words, text or id are
     passed over; repeated items count once.  With no items nothing is found.
-    The windows are sent to every executor, ``per_pass`` at a time.
+    The windows are sent to every executor, ``per_pass`` at a time.  What a pass
+    finds is written before the next one starts, so that no task holds the windows
+    of two passes, however large the benchmark.
     """
     found = docs
     parts = []
     for windows in window_sets(benchmark, item_id_col, item_text_col, window, per_pass):
+        if parts:
+            found = staged(found, "passages")
+            held.unpersist()
         parts.append(free_name(found, "part"))
         held = docs.sparkSession.sparkContext.broadcast(windows)
         search = text_function(lambda held=held: _search_texts(held.value), FOUND)

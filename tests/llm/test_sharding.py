@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from rallyscope.llm.sharding import shard_documents
+from rallyscope.llm.sharding import KEY_HIGH, KEY_LOW, find_boundaries, shard_documents
 
 SCHEMA = "doc_id long, text string, Size string, _key long"
 
@@ -42,6 +42,26 @@ def test_boundaries_meet_the_tolerance(spark):
     assert max(sums) - min(sums) <= 2 * (0.001 * sum(sums) / 8 + 51)
 
 
+def test_boundaries_hold_the_exact_bytes_below_them(spark):
+    """Random keys, a key that a third of all rows share, and keys at both ends."""
+    rng = random.Random(8)
+    rows = [(rng.randrange(KEY_LOW, KEY_HIGH), rng.randint(1, 90)) for _ in range(1000)]
+    rows += [(12345, 40)] * 500 + [(KEY_LOW, 7), (KEY_HIGH - 1, 9)]
+    keys = spark.createDataFrame(rows, "key long, size long").repartition(6)
+    total = sum(size for _, size in rows)
+    cuts, below = find_boundaries(keys, 5, 0.01, total, len(rows), [0])
+    for k, counts in below.items():
+        if k < KEY_HIGH:
+            sizes = [size for key, size in rows if key < k]
+            assert counts == (sum(sizes), len(sizes))
+    assert cuts == sorted(cuts) and len(cuts) == 4
+    every = sorted({key for key, _ in rows})
+    bytes_below = [sum(size for key, size in rows if key < k) for k in every] + [total]
+    for j, cut in enumerate(cuts, start=1):
+        nearest = min(abs(b - total * j / 5) for b in bytes_below)
+        assert abs(below[cut][0] - total * j / 5) <= max(nearest, 0.01 * total / 5)
+
+
 def test_fewer_rows_than_shards_and_none(spark):
     docs = spark.createDataFrame([(1, "a"), (2, "b")], "doc_id long, text string")
     assert sorted(r.doc_id for r in shard_documents(docs).collect()) == [1, 2]
