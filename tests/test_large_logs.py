@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rallyscope.operators import dedupe
-from rallyscope.plans import serves
+from rallyscope.plans import serves, streams
 from rallyscope.sources.tables import SERVE_LOG
 from tests.oracle import rows_of_spark
 
@@ -34,3 +34,9 @@ def test_latest_rows_of_a_large_log_lie_in_many_tasks(spark, log_root, monkeypat
     latest = serves.latest_serves(spark, log_root)
     assert latest.count() == 2000 and latest.filter("server <> '7'").count() == 2000
     assert _most_rows_in_a_task(latest) <= 100
+
+
+def test_stream_latest_serves_of_a_large_log_lie_in_many_tasks(spark, log_root, monkeypatch):
+    monkeypatch.setattr(dedupe, "ROWS_PER_TASK", 50)
+    kept = streams.stream_latest_serves(spark, log_root)
+    assert kept.count() == 2000 and _most_rows_in_a_task(kept) <= 100
