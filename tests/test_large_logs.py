@@ -40,3 +40,9 @@ def test_stream_latest_serves_of_a_large_log_lie_in_many_tasks(spark, log_root,
     monkeypatch.setattr(dedupe, "ROWS_PER_TASK", 50)
     kept = streams.stream_latest_serves(spark, log_root)
     assert kept.count() == 2000 and _most_rows_in_a_task(kept) <= 100
+
+
+def test_clean_serves_of_a_large_log_lie_in_many_tasks(spark, log_root, monkeypatch):
+    monkeypatch.setattr(dedupe, "ROWS_PER_TASK", 100)
+    clean = serves.clean_serves(spark, log_root)
+    assert clean.count() == 1000 and _most_rows_in_a_task(clean) <= 100
