@@ -52,3 +52,9 @@ def test_stream_clean_serves_of_a_large_log_lie_in_many_tasks(spark, log_root, m
     monkeypatch.setattr(dedupe, "ROWS_PER_TASK", 50)
     kept = streams.stream_clean_serves(spark, log_root)
     assert kept.count() == 1000 and _most_rows_in_a_task(kept) <= 100
+
+
+def test_stream_quarantine_serves_of_a_large_log_lie_in_many_tasks(spark, log_root, monkeypatch):
+    monkeypatch.setattr(dedupe, "ROWS_PER_TASK", 50)
+    kept = streams.stream_quarantine_serves(spark, log_root)
+    assert kept.count() == 1000 and _most_rows_in_a_task(kept) <= 100
