@@ -58,3 +58,12 @@ def test_stream_quarantine_serves_of_a_large_log_lie_in_many_tasks(spark, log_ro
     monkeypatch.setattr(dedupe, "ROWS_PER_TASK", 50)
     kept = streams.stream_quarantine_serves(spark, log_root)
     assert kept.count() == 1000 and _most_rows_in_a_task(kept) <= 100
+
+
+def test_validation_and_cleaning_agree_on_a_large_log(spark, log_root, monkeypatch):
+    jobs = [serves.clean_serves, serves.validate_serve_log]
+    small = [rows_of_spark(job(spark, log_root)) for job in jobs]
+    monkeypatch.setattr(dedupe, "ROWS_PER_TASK", 100)
+    assert [rows_of_spark(job(spark, log_root)) for job in jobs] == small
+    plan = serves.validate_serve_log(spark, log_root)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(serve_id" in plan and ", 60), REPARTITION_BY_NUM" in plan
