@@ -36,6 +36,14 @@ def test_latest_rows_of_a_large_log_lie_in_many_tasks(spark, log_root, monkeypat
     assert _most_rows_in_a_task(latest) <= 100
 
 
+def test_distinct_values_of_a_large_log_are_dealt_out(spark, log_root, monkeypatch):
+    monkeypatch.setattr(dedupe, "ROWS_PER_TASK", 100)
+    counts = serves.distinct_counts(spark, log_root)
+    assert {r.column_name: r.distinct_values for r in counts.collect()}["serve_id"] == 2000
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(column_name" in plan and ", 180), REPARTITION_BY_NUM" in plan
+
+
 def test_stream_latest_serves_of_a_large_log_lie_in_many_tasks(spark, log_root, monkeypatch):
     monkeypatch.setattr(dedupe, "ROWS_PER_TASK", 50)
     kept = streams.stream_latest_serves(spark, log_root)
@@ -61,7 +69,7 @@ def test_stream_quarantine_serves_of_a_large_log_lie_in_many_tasks(spark, log_ro
 
 
 def test_validation_and_cleaning_agree_on_a_large_log(spark, log_root, monkeypatch):
-    jobs = [serves.clean_serves, serves.validate_serve_log]
+    jobs = [serves.clean_serves, serves.validate_serve_log, serves.distinct_counts]
     small = [rows_of_spark(job(spark, log_root)) for job in jobs]
     monkeypatch.setattr(dedupe, "ROWS_PER_TASK", 100)
     assert [rows_of_spark(job(spark, log_root)) for job in jobs] == small
