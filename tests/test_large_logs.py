@@ -75,3 +75,13 @@ def test_validation_and_cleaning_agree_on_a_large_log(spark, log_root, monkeypat
     assert [rows_of_spark(job(spark, log_root)) for job in jobs] == small
     plan = serves.validate_serve_log(spark, log_root)._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(serve_id" in plan and ", 60), REPARTITION_BY_NUM" in plan
+
+
+@pytest.mark.parametrize("job, rows_per_task", [
+    (serves.distinct_counts, 20),
+    (streams.stream_latest_serves, 5),
+])
+def test_a_very_large_log_is_dealt_out_without_sorting_file_splits(spark, log_root, monkeypatch, job, rows_per_task):
+    monkeypatch.setattr(dedupe, "ROWS_PER_TASK", rows_per_task)
+    plan = job(spark, log_root)._jdf.queryExecution().executedPlan().toString()
+    assert ", 200), REPARTITION_BY_NUM" in plan
