@@ -82,6 +82,7 @@ def test_validation_and_cleaning_agree_on_a_large_log(spark, log_root, monkeypat
     (serves.clean_serves, 20),
     (streams.stream_clean_serves, 5),
     (streams.stream_quarantine_serves, 5),
+    (serves.validate_serve_log, 20),
     (streams.stream_latest_serves, 5),
 ])
 def test_a_very_large_log_is_dealt_out_without_sorting_file_splits(spark, log_root, monkeypatch, job, rows_per_task):
